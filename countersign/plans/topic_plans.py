@@ -127,3 +127,6 @@ def append_to_log(spark: SparkSession, folder: str) -> DataFrame:
     return append_to_log_of(spark, log, regenerated, f"{work}/regenerated")
 
 
+
+
+SCAN_TOPIC_SQL = "SELECT frame_id, partition_id, log_offset, ts, key, value FROM raw_frames"

@@ -23,6 +23,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Generated methods above HotSpot's 8000-byte JIT limit run interpreted;
+    # past this size Spark splits the code into JIT-able functions instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -48,63 +48,79 @@ _MAX_MILLIS = (1 << 63) // 1000
 
 # ---------------------------------------------------------------- encoding
 
-def _varint_bytes(v: Column) -> Column:
-    """Minimal-length base-128 varint of a long; negatives as 64-bit two's complement."""
-    n = F.when(v < 0, F.lit(10))
-    for k in range(1, 9):
-        n = n.when(v < F.lit(1 << (7 * k)), F.lit(k))
-    n = n.otherwise(F.lit(9))
-    groups = F.slice(F.array(*[
-        F.shiftrightunsigned(v, 7 * k).bitwiseAND(F.lit(127))
-        .bitwiseOR(F.when(F.lit(k) < n - 1, F.lit(128)).otherwise(F.lit(0)))
-        for k in range(10)]), 1, n)
-    return F.unhex(F.concat_ws("", F.transform(groups, lambda b: F.lpad(F.hex(b), 2, "0"))))
+def _byte_count_sql(v: str) -> str:
+    """SQL for the length of the varint of long column ``v``: 1 to 9, 10 for negatives."""
+    cases = " ".join(f"WHEN {v} < {1 << (7 * k)} THEN {k}" for k in range(1, 9))
+    return f"CASE WHEN {v} < 0 THEN 10 {cases} ELSE 9 END"
 
 
-def _tag(field: int, wire: int) -> Column:
-    return F.unhex(F.lit(f"{(field << 3) | wire:02X}"))
+def _varint_sql(v: str, n: str, max_bytes: int = 10) -> str:
+    """SQL for the varint bytes of long column ``v`` whose byte count is column ``n``.
 
+    Byte ``i`` is bits ``7i..7i+6`` of ``v`` (unsigned shift) with the
+    continuation bit set on all but the last.  The bytes are packed into
+    longs of at most five bytes each, written as fixed-width hex and turned
+    into binary, so the whole varint is integer arithmetic plus ``unhex``.
+    ``max_bytes`` bounds the length when the value range is known (string
+    lengths fit in five bytes), which keeps the generated code small.
+    """
+    def byte(i: int) -> str:
+        return f"((shiftrightunsigned({v}, {7 * i}) & 127) | (CASE WHEN {i} < {n} - 1 THEN 128 ELSE 0 END))"
 
-def _empty() -> Column:
-    return F.lit(bytearray())
-
+    lo_n = f"least({n}, 5)" if max_bytes > 5 else n
+    lo = " | ".join(f"(CASE WHEN {i} < {n} THEN shiftleft({byte(i)}, 8 * ({lo_n} - 1 - {i})) ELSE 0 END)"
+                    for i in range(min(5, max_bytes)))
+    lo_bytes = f"unhex(lpad(hex({lo}), 2 * {lo_n}, '0'))"
+    if max_bytes <= 5:
+        return lo_bytes
+    hi = " | ".join(f"(CASE WHEN {i} < {n} THEN shiftleft({byte(i)}, 8 * ({n} - 1 - {i})) ELSE 0 END)"
+                    for i in range(5, max_bytes))
+    return f"concat({lo_bytes}, CASE WHEN {n} > 5 THEN unhex(lpad(hex({hi}), 2 * ({n} - 5), '0')) ELSE X'' END)"
 
-def _string_field(field: int, c: Column) -> Column:
-    data = F.encode(c, "UTF-8")
-    return F.when(c.isNull() | (c == ""), _empty()).otherwise(
-        F.concat(_tag(field, 2), _varint_bytes(F.length(data).cast("long")), data))
 
+def _tag_hex(field: int, wire: int) -> str:
+    return f"X'{(field << 3) | wire:02X}'"
 
-def _varint_field(field: int, v: Column) -> Column:
-    v = v.cast("long")
-    return F.when(v.isNull() | (v == 0), _empty()).otherwise(F.concat(_tag(field, 0), _varint_bytes(v)))
 
+def encode_messages(log: DataFrame) -> DataFrame:
+    """``(msg_id, key, value)`` per report; the key is the client id as UTF-8 bytes.
 
-def encode_value(df: DataFrame) -> Column:
-    """The encoded report of each row: fields in ascending number, each at most once,
-    omitted when null, empty or 0; the time is ``ts`` in epoch milliseconds rounded down."""
+    Fields are written in ascending number, each at most once, and omitted
+    when null, empty or 0; the time is ``ts`` in epoch milliseconds rounded
+    down.  Computed in two projections: the integers to encode (values and
+    byte counts) first, then the bytes, so each varint's byte count is
+    computed once.
+    """
     micros = F.unix_micros("ts")
-    millis = (micros - F.pmod(micros, F.lit(1000))) / F.lit(1000)
-    kind = F.when(F.col("client_type") == "PRODUCER", F.lit(1)).when(
-        F.col("client_type") == "CONSUMER", F.lit(2)).otherwise(F.lit(0))
-    parts = [
-        _string_field(1, F.col("cluster_id")),
-        _string_field(2, F.col("cluster_name")),
-        _varint_field(3, kind),
-        _string_field(4, F.col("topic")),
-        _string_field(5, F.col("group_id")),
-        _string_field(6, F.col("client_id")),
-        _string_field(7, F.col("session")),
-        _varint_field(8, F.col("msg_count")),
-        _varint_field(9, millis),
-        _varint_field(10, F.col("partition_id")),
-    ]
-    return F.concat(*parts)
-
-
-def encode_messages(log: DataFrame) -> DataFrame:
-    """``(msg_id, key, value)`` per report; the key is the client id as UTF-8 bytes."""
-    return log.select("msg_id", F.encode("client_id", "UTF-8").alias("key"), encode_value(log).alias("value"))
+    kind = (F.when(F.col("client_type") == "PRODUCER", F.lit(1))
+            .when(F.col("client_type") == "CONSUMER", F.lit(2)).otherwise(F.lit(0)))
+    ints = {8: F.col("msg_count").cast("long"),
+            9: ((micros - F.pmod(micros, F.lit(1000))) / F.lit(1000)).cast("long"),
+            10: F.col("partition_id").cast("long")}
+    cols = [F.col("msg_id"), F.encode("client_id", "UTF-8").alias("key")]
+    for field, name in STRING_FIELDS.items():
+        data = F.encode(F.col(name), "UTF-8")
+        cols.append(F.when(F.col(name).isNull() | (F.col(name) == ""), F.lit(None)).otherwise(data)
+                    .alias(f"_s{field}"))
+    for field, value in ints.items():
+        cols.append(F.when(value == 0, F.lit(None)).otherwise(value).alias(f"_v{field}"))
+    cols.append(kind.alias("_k3"))
+    staged = log.select(*cols)
+    staged = staged.select("*",
+                           *[F.expr(_byte_count_sql(f"length(_s{f})")).alias(f"_n{f}") for f in STRING_FIELDS],
+                           *[F.expr(_byte_count_sql(f"_v{f}")).alias(f"_n{f}") for f in ints])
+    parts = []
+    for field in range(1, 11):
+        if field in STRING_FIELDS:
+            # Spark strings are shorter than 2^31 bytes: five varint bytes at most.
+            body = f"concat({_tag_hex(field, 2)}, {_varint_sql(f'length(_s{field})', f'_n{field}', 5)}, _s{field})"
+            parts.append(f"coalesce(CASE WHEN _s{field} IS NOT NULL THEN {body} END, X'')")
+        elif field == 3:
+            parts.append("CASE _k3 WHEN 1 THEN X'1801' WHEN 2 THEN X'1802' ELSE X'' END")
+        else:
+            body = f"concat({_tag_hex(field, 0)}, {_varint_sql(f'_v{field}', f'_n{field}')})"
+            parts.append(f"coalesce(CASE WHEN _v{field} IS NOT NULL THEN {body} END, X'')")
+    return staged.select("msg_id", "key", F.expr(f"concat({', '.join(parts)})").alias("value"))
 
 
 # ---------------------------------------------------------------- decoding
