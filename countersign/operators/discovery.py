@@ -60,7 +60,8 @@ def new_clients(log: DataFrame) -> DataFrame:
 
 def bounded_stop(log: DataFrame, first: DataFrame, idle_seconds: float | None,
                  limit_seconds: float | None, order_col: str = "msg_id",
-                 time_col: str = "arrival_ts", tiebreak_col: str | None = None) -> tuple | None:
+                 time_col: str = "arrival_ts", tiebreak_col: str | None = None,
+                 carry: dict | None = None) -> tuple | None:
     """The row that stops a time-bounded discovery, as ``(order, tiebreak)`` or None.
 
     Rows are taken in (``order_col``, ``tiebreak_col``) order and ``time_col``
@@ -69,6 +70,11 @@ def bounded_stop(log: DataFrame, first: DataFrame, idle_seconds: float | None,
     more than ``idle`` after the last reset or more than ``limit`` after the
     start (strictly); the stopping row itself counts.
 
+    ``first`` holds the first sightings of the clients new in ``log``.  A
+    stream passes ``carry`` (``start_us`` and ``reset_us`` from earlier
+    micro-batches) so the rows before this batch's first new client use the
+    clock state carried in.
+
     Plan: the first sightings (one row per client, small) cut the order into
     intervals in which one client is the newest.  The intervals are spread
     over equal-width buckets of the order column and broadcast; each log row
@@ -81,36 +87,43 @@ def bounded_stop(log: DataFrame, first: DataFrame, idle_seconds: float | None,
     tb = F.col(tiebreak_col) if tiebreak_col else F.lit(0).cast("long")
     rows = log.where(F.col(order_col).isNotNull()).select(
         F.col(order_col).alias("_o"), tb.alias("_b"), F.col(time_col).alias("_t"))
-    # Every row belongs to a client, so the first sightings also bound the log.
-    bounds = first.agg(F.min("first_id").alias("lo"), F.max("last_id").alias("hi"),
-                       F.unix_micros(F.min_by("first_seen", F.struct("first_id", "first_tiebreak")))
-                       .alias("start_us"),
-                       F.count(F.lit(1)).alias("n")).collect()[0]
-    if bounds["lo"] is None:
+    span = rows.agg(F.min("_o").alias("lo"), F.max("_o").alias("hi"),
+                    F.unix_micros(F.min_by("_t", F.struct("_o", "_b"))).alias("start_us")).collect()[0]
+    if span["lo"] is None:
         return None
-    lo, hi, n_clients = int(bounds["lo"]), int(bounds["hi"]), int(bounds["n"])
-    buckets = max(64, 4 * n_clients)
+    lo, hi = int(span["lo"]), int(span["hi"])
+    if carry is None:
+        start_us = int(span["start_us"])
+        intervals = first.select("first_id", "first_tiebreak", F.col("first_seen").alias("reset"))
+    else:
+        start_us = int(carry["start_us"])
+        # The rows before the first new client run on the clock carried in.
+        head = first.sparkSession.createDataFrame(
+            [(lo - 1, -(1 << 62), int(carry["reset_us"]))], "first_id long, first_tiebreak long, reset_us long")
+        intervals = head.select("first_id", "first_tiebreak", F.timestamp_micros("reset_us").alias("reset")).unionByName(
+            first.select("first_id", "first_tiebreak", F.col("first_seen").alias("reset")))
+    n_intervals = intervals.count()
+    buckets = max(64, 4 * n_intervals)
     width = max(1, (hi - lo) // buckets + 1)
 
     def bucket_of(c):
-        return F.floor((c - F.lit(lo)) / F.lit(width)).cast("long")
+        return F.floor((F.greatest(c, F.lit(lo)) - F.lit(lo)) / F.lit(width)).cast("long")
 
     w = Window.orderBy("first_id", "first_tiebreak")
-    nxt_o = F.lead("first_id").over(w)
-    nxt_b = F.lead("first_tiebreak").over(w)
-    intervals = (first.select("first_id", "first_tiebreak", F.col("first_seen").alias("reset"))
-                 .withColumn("end_id", nxt_o).withColumn("end_tiebreak", nxt_b)
+    intervals = (intervals
+                 .withColumn("end_id", F.lead("first_id").over(w))
+                 .withColumn("end_tiebreak", F.lead("first_tiebreak").over(w))
                  .withColumn("bucket", F.explode(F.sequence(
                      bucket_of(F.col("first_id")),
-                     bucket_of(F.coalesce(F.col("end_id"), F.lit(hi)))))))
-    # At most clients + buckets rows: about five rows per client.
+                     bucket_of(F.least(F.coalesce(F.col("end_id"), F.lit(hi)), F.lit(hi)))))))
+    # At most intervals + buckets rows: about five rows per client.
     intervals = bounded_broadcast(intervals)
     t_us = F.unix_micros("_t")
     conds = []
     if idle_seconds is not None:
         conds.append(t_us - F.unix_micros("reset") > F.lit(int(idle_seconds * MICROS_PER_SECOND)))
     if limit_seconds is not None:
-        conds.append(t_us - F.lit(int(bounds["start_us"])) > F.lit(int(limit_seconds * MICROS_PER_SECOND)))
+        conds.append(t_us - F.lit(start_us) > F.lit(int(limit_seconds * MICROS_PER_SECOND)))
     stop_cond = conds[0] if len(conds) == 1 else (conds[0] | conds[1])
     pos = F.struct("_o", "_b")
     after_start = pos >= F.struct(F.col("first_id").alias("_o"), F.col("first_tiebreak").alias("_b"))

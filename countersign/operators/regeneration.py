@@ -105,14 +105,20 @@ def rewrite(matched: DataFrame, salt: str = "") -> DataFrame:
                           *[values[c].alias(c) if c in values else F.col(c) for c in LOG_COLUMNS])
 
 
-def regenerate_all(log: DataFrame, roles: DataFrame, mappings: DataFrame, salt: str = "") -> DataFrame:
+def regenerate_all(log: DataFrame, roles: DataFrame, mappings: DataFrame, salt: str = "",
+                   row_uid=None) -> DataFrame:
     """Run every monitor of ``roles`` over one pass of ``log``.
 
     Output is the multiset union of rewritten source and sink reports over all
     monitors; a client that is both source and sink yields two rows per
     report, repeated log rows stay repeated and unmatched rows yield nothing.
+    ``row_uid`` numbers the log rows for fresh sessions; by default the
+    position-based ``monotonically_increasing_id`` (stable when a task is
+    re-run over the same input split).  Streaming plans, which cannot use
+    it, pass ``uuid()``.
     """
-    with_uid = log.withColumn("_uid", F.monotonically_increasing_id())
+    uid = F.monotonically_increasing_id() if row_uid is None else row_uid
+    with_uid = log.withColumn("_uid", uid)
     matched = map_topic(match_roles(with_uid, roles), mappings)
     return rewrite(matched, salt).select(*REGENERATED_COLUMNS)
 
