@@ -92,6 +92,8 @@ _REGEN = f"WITH {MONITOR_TABLES_CTE}, {KEYED_LOG_CTE}, {REGENERATED_CTE}"
 
 RECONCILE_HOURLY_SQL = _REGEN + _RECONCILE.format(ws=hour_start("ts"), where="")
 
+DELIVERY_ALERTS_SQL = f"SELECT * FROM ({RECONCILE_HOURLY_SQL}) WHERE status <> 'ok'"
+
 REPLICATION_AUDIT_SQL = _REGEN + _RECONCILE.format(
     ws=hour_start("ts", 86400), where="WHERE monitor = 'replication-core'")
 

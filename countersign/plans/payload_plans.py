@@ -93,3 +93,20 @@ FROM payload_records GROUP BY ALL
 """
 
 SCAN_TEXT_TOPIC_SQL = "SELECT record_id, ts, topic, key, value FROM payload_records"
+
+
+def payload_split_run(spark: SparkSession, folder: str, work: str | None = None,
+                      max_files_per_trigger: int | None = None, seed: int = 42):
+    """Run the splitting app over the text topic; returns ``(routes, reports)``."""
+    from countersign.streaming.split_app import run_split_app
+
+    work = work or new_work_folder(spark, "split-app")
+    stream = stream_table(spark, folder, "payload_records", max_files_per_trigger)
+    return run_split_app(spark, stream, payload(spark, folder), work, seed)
+
+
+def payload_split(spark: SparkSession, folder: str, work: str | None = None,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """The demo splitting app: every record written once to one output topic, both sides metered."""
+    routes, _ = payload_split_run(spark, folder, work, max_files_per_trigger)
+    return routes

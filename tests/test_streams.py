@@ -102,3 +102,15 @@ def test_stream_group_consumption(spark, small, tmp_path):
     got, dst = _restartable(spark, tmp_path, small, "monitoring_log", "msg_id",
                             stream_plans.stream_group_consumption)
     _same(got, delivery_plans.group_consumption(spark, dst))
+
+
+def test_payload_split_routes_and_meters(spark, small, tmp_path):
+    got, dst = _restartable(spark, tmp_path, small, "payload_records", "record_id", payload_plans.payload_split)
+    records = spark.read.parquet(f"{dst}/payload_records.parquet")
+    assert got.count() == records.count() == got.select("record_id").distinct().count()
+    _same(got.drop("topic"), payload_plans.write_routes(spark, dst).drop("topic"))
+    routes, reports = payload_plans.payload_split_run(spark, dst)
+    per = {(r["window_start"], r["client_type"], r["topic"]): r["msg_count"] for r in reports.collect()}
+    for (ws, kind, topic), n in per.items():
+        if kind == "CONSUMER":
+            assert n == per.get((ws, "PRODUCER", topic + "-left"), 0) + per.get((ws, "PRODUCER", topic + "-right"), 0)
