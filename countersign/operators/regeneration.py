@@ -16,55 +16,58 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countersign.functions.broadcast import bounded_broadcast
+from countersign.functions.broadcast import broadcast_if
 from countersign.functions.columns import as_text
 from countersign.schema import LOG_COLUMNS, REGENERATED_COLUMNS
 
 _ROLE_KEY = ["_r_cluster", "_r_type", "_r_topic"]
 
 
-def _roles_side(roles: DataFrame, role: str | None = None) -> DataFrame:
+def _roles_side(roles: DataFrame, role: str | None = None, small: bool | None = None) -> DataFrame:
     r = roles if role is None else roles.where(F.col("role") == role)
     r = r.select("monitor", "role",
                  F.col("cluster_id").alias("_r_cluster"),
                  F.col("client_type").alias("_r_type"),
-                 F.col("topic").alias("_r_topic")).distinct()
-    return bounded_broadcast(r)
+                 F.col("topic").alias("_r_topic"))
+    return broadcast_if(r, small)
 
 
-def match_roles(log: DataFrame, roles: DataFrame, role: str | None = None) -> DataFrame:
+def match_roles(log: DataFrame, roles: DataFrame, role: str | None = None, small: bool | None = None) -> DataFrame:
     """Log rows joined to every (monitor, role) whose selector they match.
 
     Matching is exact on cluster_id, client_type and topic with nulls read as
-    empty, using the topic before any mapping.  Roles are distinct, so a
-    selector listed twice still yields one row.
+    empty, using the topic before any mapping.  ``roles`` must be distinct
+    (as :func:`~countersign.operators.monitors.expand_roles` and
+    ``assign_roles`` return them), so a selector listed twice yields one row.
+    ``small`` says whether the roles were proven broadcastable (see
+    :func:`~countersign.functions.broadcast.broadcast_if`).
     """
-    r = _roles_side(roles, role)
+    r = _roles_side(roles, role, small)
     cond = ((as_text(log["cluster_id"]) == r["_r_cluster"])
             & (as_text(log["client_type"]) == r["_r_type"])
             & (as_text(log["topic"]) == r["_r_topic"]))
     return log.join(r, cond, "inner").drop(*_ROLE_KEY)
 
 
-def select_role(log: DataFrame, roles: DataFrame, role: str) -> DataFrame:
+def select_role(log: DataFrame, roles: DataFrame, role: str, small: bool | None = None) -> DataFrame:
     """Reports of each monitor's clients of ``role``, unchanged, with the monitor."""
     cols = [c for c in LOG_COLUMNS if c in log.columns]
-    return match_roles(log, roles, role).select("monitor", *cols)
+    return match_roles(log, roles, role, small).select("monitor", *cols)
 
 
-def select_sources(log: DataFrame, roles: DataFrame) -> DataFrame:
-    return select_role(log, roles, "source")
+def select_sources(log: DataFrame, roles: DataFrame, small: bool | None = None) -> DataFrame:
+    return select_role(log, roles, "source", small)
 
 
-def select_sinks(log: DataFrame, roles: DataFrame) -> DataFrame:
-    return select_role(log, roles, "sink")
+def select_sinks(log: DataFrame, roles: DataFrame, small: bool | None = None) -> DataFrame:
+    return select_role(log, roles, "sink", small)
 
 
-def map_topic(df: DataFrame, mappings: DataFrame) -> DataFrame:
+def map_topic(df: DataFrame, mappings: DataFrame, small: bool | None = None) -> DataFrame:
     """Add ``mapped_topic``: the monitor's mapping of the topic, applied once."""
-    m = bounded_broadcast(mappings.select(
+    m = broadcast_if(mappings.select(
         F.col("monitor").alias("_m_monitor"), F.col("from_topic").alias("_m_from"),
-        F.col("to_topic").alias("_m_to")))
+        F.col("to_topic").alias("_m_to")), small)
     joined = df.join(m, (df["monitor"] == m["_m_monitor"]) & (as_text(df["topic"]) == m["_m_from"]), "left")
     return joined.withColumn("mapped_topic", F.coalesce(F.col("_m_to"), as_text("topic"))).drop(
         "_m_monitor", "_m_from", "_m_to")
@@ -106,7 +109,7 @@ def rewrite(matched: DataFrame, salt: str = "") -> DataFrame:
 
 
 def regenerate_all(log: DataFrame, roles: DataFrame, mappings: DataFrame, salt: str = "",
-                   row_uid=None) -> DataFrame:
+                   row_uid=None, small: bool | None = None) -> DataFrame:
     """Run every monitor of ``roles`` over one pass of ``log``.
 
     Output is the multiset union of rewritten source and sink reports over all
@@ -119,14 +122,15 @@ def regenerate_all(log: DataFrame, roles: DataFrame, mappings: DataFrame, salt:
     """
     uid = F.monotonically_increasing_id() if row_uid is None else row_uid
     with_uid = log.withColumn("_uid", uid)
-    matched = map_topic(match_roles(with_uid, roles), mappings)
+    matched = map_topic(match_roles(with_uid, roles, small=small), mappings, small)
     return rewrite(matched, salt).select(*REGENERATED_COLUMNS)
 
 
-def as_role(log: DataFrame, roles: DataFrame, mappings: DataFrame, role: str, salt: str = "") -> DataFrame:
+def as_role(log: DataFrame, roles: DataFrame, mappings: DataFrame, role: str, salt: str = "",
+            small: bool | None = None) -> DataFrame:
     """Rewrite only the ``role`` side: ``source`` for as_source, ``sink`` for as_sink."""
     with_uid = log.withColumn("_uid", F.monotonically_increasing_id())
-    matched = map_topic(match_roles(with_uid, roles, role), mappings)
+    matched = map_topic(match_roles(with_uid, roles, role, small), mappings, small)
     return rewrite(matched, salt).drop("role")
 
 

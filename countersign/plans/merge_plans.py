@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countersign.functions.broadcast import config_is_small
 from countersign.functions.columns import client_label, delivery_status, utc_day, window_start
 from countersign.operators import regeneration as R
 from countersign.operators.monitors import expand_mappings, expand_roles
@@ -102,7 +103,7 @@ RESULTS_SCHEMA = ("monitor string, topic string, window_start timestamp, expecte
 
 
 def apply_results_batch(spark: SparkSession, table: str, batch: DataFrame, day, roles: DataFrame,
-                        mappings: DataFrame, window_seconds: int = HOUR) -> None:
+                        mappings: DataFrame, window_seconds: int = HOUR, small: bool | None = None) -> None:
     """Apply one daily batch to the hourly reconcile results.
 
     The batch's regenerated reports are reduced to per-window partial sums
@@ -111,7 +112,7 @@ def apply_results_batch(spark: SparkSession, table: str, batch: DataFrame, day,
     all batches, and the result table is rewritten only for the days of the
     touched windows (dynamic partition overwrite).
     """
-    regenerated = R.regenerate_all(batch, roles, mappings)
+    regenerated = R.regenerate_all(batch, roles, mappings, small=small)
     partial = regenerated.groupBy("monitor", "topic", window_start("ts", window_seconds).alias("window_start")).agg(
         F.coalesce(F.sum(F.when(F.col("role") == "source", F.col("msg_count"))), F.lit(0)).cast("long").alias("expected"),
         F.coalesce(F.sum(F.when(F.col("role") == "sink", F.col("msg_count"))), F.lit(0)).cast("long").alias("actual"))
@@ -136,9 +137,10 @@ def delivery_results_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly reconcile results kept current batch by batch as late reports arrive."""
     log, specs = inputs.log(spark, folder), inputs.specs(spark, folder)
     roles, mappings = expand_roles(specs).cache(), expand_mappings(specs).cache()
+    small = config_is_small(specs)
     table = new_work_folder(spark, "delivery-results")
     for day in batch_dates(log):
-        apply_results_batch(spark, table, daily_batch(log, day), day, roles, mappings)
+        apply_results_batch(spark, table, daily_batch(log, day), day, roles, mappings, small=small)
     results = spark.read.schema(RESULTS_SCHEMA).option("basePath", f"{table}/results").parquet(f"{table}/results")
     return results.drop("window_day")
 
@@ -152,7 +154,8 @@ def backfill_monitor(spark: SparkSession, table: str, log: DataFrame, specs: Dat
     appended, so other monitors are untouched and a rerun adds nothing.
     """
     s = specs.where(F.col("monitor") == monitor)
-    fresh = R.regenerate_all(log, expand_roles(s), expand_mappings(s)).dropDuplicates(["monitor", "role", "msg_id"])
+    fresh = R.regenerate_all(log, expand_roles(s), expand_mappings(s), small=config_is_small(s)).dropDuplicates(
+        ["monitor", "role", "msg_id"])
     existing = (spark.read.parquet(table).where(F.col("monitor") == monitor)
                 .select("monitor", "role", "msg_id"))
     new_rows = fresh.join(existing, ["monitor", "role", "msg_id"], "left_anti")
@@ -164,11 +167,11 @@ def regeneration_backfill(spark: SparkSession, folder: str, monitor: str = "hot-
     log, specs = inputs.log(spark, folder), inputs.specs(spark, folder)
     table = new_work_folder(spark, "regenerated")
     others = specs.where(F.col("monitor") != monitor)
-    start = R.regenerate_all(log, expand_roles(others), expand_mappings(others)).dropDuplicates(
-        ["monitor", "role", "msg_id"])
+    start = R.regenerate_all(log, expand_roles(others), expand_mappings(others),
+                             small=config_is_small(others)).dropDuplicates(["monitor", "role", "msg_id"])
     start.select(*REGENERATED_COLUMNS).write.partitionBy("monitor").parquet(table)
     backfill_monitor(spark, table, log, specs, monitor)
-    like = R.regenerate_all(log.limit(0), expand_roles(specs.limit(0)), expand_mappings(specs.limit(0)))
+    like = R.regenerate_all(log.limit(0), expand_roles(specs.limit(0)), expand_mappings(specs.limit(0)), small=False)
     return spark.read.schema(like.schema).parquet(table).select(*REGENERATED_COLUMNS)
 
 

@@ -12,6 +12,7 @@ from countersign.plans import inputs
 from countersign.plans.topic_plans import append_to_log_of
 from countersign.schema import LOG_COLUMNS, REGENERATED_COLUMNS
 from countersign.session import new_work_folder
+from countersign.functions.broadcast import config_is_small
 from countersign.sources.sinks import write_table
 from countersign.sources.tables import read_table
 from countersign.sources.topics import stream_table
@@ -91,10 +92,11 @@ def regenerate_stream(log_stream: DataFrame, specs: DataFrame, work: str) -> Non
     """
     spark = specs.sparkSession
     tables = setup_monitors(specs, f"{work}/setup")
-    roles, mappings = tables["roles"], tables["mappings"]
+    roles, mappings = tables["roles"].cache(), tables["mappings"].cache()
+    small = config_is_small(specs)
 
     def regenerate_batch(batch: DataFrame, batch_id: int) -> None:
-        out = R.regenerate_all(batch, roles, mappings, salt=f"batch{batch_id}")
+        out = R.regenerate_all(batch, roles, mappings, salt=f"batch{batch_id}", small=small)
         write_batch(out, f"{work}/regenerated", batch_id)
         written = spark.read.parquet(f"{work}/regenerated/batch={batch_id}")
         # New ids above the batch's own; the batch id keeps batches apart.
@@ -115,6 +117,7 @@ def monitor_regeneration(spark: SparkSession, folder: str, work: str | None = No
     specs = inputs.specs(spark, folder)
     log_stream = stream_table(spark, folder, "monitoring_log", max_files_per_trigger)
     regenerate_stream(log_stream, specs, work)
-    like = R.regenerate_all(inputs.log(spark, folder).limit(0), spark.createDataFrame([], M.expand_roles(specs).schema),
-                            spark.createDataFrame([], EMPTY_MAPPINGS))
+    no_roles = spark.createDataFrame([], M.expand_roles(specs).schema)
+    like = R.regenerate_all(inputs.log(spark, folder).limit(0), no_roles,
+                            spark.createDataFrame([], EMPTY_MAPPINGS), small=False)
     return read_batches(spark, f"{work}/regenerated", schema=like.schema)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countersign.functions.broadcast import bounded_broadcast
+from countersign.functions.broadcast import bounded_broadcast, config_is_small
 from countersign.operators import regeneration as R
 from countersign.operators.monitors import expand_mappings, expand_roles
 from countersign.plans import inputs
@@ -15,12 +15,14 @@ from countersign.schema import LOG_COLUMNS, REGENERATED_COLUMNS
 
 def select_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Reports of each monitor's source clients, unchanged, with the monitor."""
-    return R.select_sources(inputs.log(spark, folder), inputs.roles(spark, folder))
+    specs = inputs.specs(spark, folder)
+    return R.select_sources(inputs.log(spark, folder), expand_roles(specs), config_is_small(specs))
 
 
 def select_sinks(spark: SparkSession, folder: str) -> DataFrame:
     """Reports of each monitor's sink clients, unchanged, with the monitor."""
-    return R.select_sinks(inputs.log(spark, folder), inputs.roles(spark, folder))
+    specs = inputs.specs(spark, folder)
+    return R.select_sinks(inputs.log(spark, folder), expand_roles(specs), config_is_small(specs))
 
 
 def map_topic(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,23 +33,29 @@ def map_topic(spark: SparkSession, folder: str) -> DataFrame:
     # sides are reduced first: distinct topics of the log and the monitor
     # names of the (configuration-sized) specs, which are broadcast.
     pairs = topics.crossJoin(bounded_broadcast(monitors))
-    return R.map_topic(pairs, inputs.mappings(spark, folder)).select("monitor", "topic", "mapped_topic")
+    specs = inputs.specs(spark, folder)
+    return R.map_topic(pairs, expand_mappings(specs), config_is_small(specs)).select(
+        "monitor", "topic", "mapped_topic")
 
 
 def as_source(spark: SparkSession, folder: str) -> DataFrame:
     """Source reports rewritten as expected traffic under the monitor's name."""
     s = inputs.specs(spark, folder)
-    return R.as_role(inputs.log(spark, folder), expand_roles(s), expand_mappings(s), "source")
+    return R.as_role(inputs.log(spark, folder), expand_roles(s), expand_mappings(s), "source",
+                     small=config_is_small(s))
 
 
 def as_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Sink reports rewritten as actual traffic under the monitor's name."""
     s = inputs.specs(spark, folder)
-    return R.as_role(inputs.log(spark, folder), expand_roles(s), expand_mappings(s), "sink")
+    return R.as_role(inputs.log(spark, folder), expand_roles(s), expand_mappings(s), "sink",
+                     small=config_is_small(s))
 
 
 def regenerate_all_of(log: DataFrame, specs: DataFrame, salt: str = "") -> DataFrame:
-    return R.regenerate_all(log, expand_roles(specs), expand_mappings(specs), salt)
+    """Every monitor of ``specs`` over ``log``; the specs are checked once to be broadcastable."""
+    return R.regenerate_all(log, expand_roles(specs), expand_mappings(specs), salt,
+                            small=config_is_small(specs))
 
 
 def regenerate_all(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,11 +81,12 @@ def chained_regeneration_of(log: DataFrame, specs: DataFrame, max_passes: int =
     log rows.  Each pass is checkpointed, which fixes its session ids and
     cuts the lineage, and an empty pass ends the loop.
     """
-    roles, mappings = expand_roles(specs), expand_mappings(specs)
+    roles, mappings = expand_roles(specs).cache(), expand_mappings(specs).cache()
+    small = config_is_small(specs)
     current = log.select(*LOG_COLUMNS)
     passes = []
     for n in range(1, max_passes + 1):
-        out = R.regenerate_all(current, roles, mappings, salt=f"pass{n}").checkpoint()
+        out = R.regenerate_all(current, roles, mappings, salt=f"pass{n}", small=small).checkpoint()
         if out.limit(1).count() == 0:
             break
         passes.append(out.select(F.lit(n).alias("pass"), *REGENERATED_COLUMNS))

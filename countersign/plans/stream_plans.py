@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countersign.functions.broadcast import config_is_small
 from countersign.functions.columns import as_text
 from countersign.operators import discovery as D
 from countersign.operators.monitors import expand_mappings, expand_roles
@@ -91,9 +92,10 @@ def _reconcile_run(spark: SparkSession, folder: str, work: str, max_files_per_tr
                    watermark: str, alerts_only: bool) -> DataFrame:
     specs = inputs.specs(spark, folder)
     roles, mappings = expand_roles(specs).cache(), expand_mappings(specs).cache()
+    small = config_is_small(specs)
     stream = stream_table(spark, folder, "monitoring_log", max_files_per_trigger)
-    live = W.reconcile_stream(stream, roles, mappings, watermark=watermark)
-    batch = W.reconcile_stream(inputs.log(spark, folder), roles, mappings, watermark=watermark)
+    live = W.reconcile_stream(stream, roles, mappings, watermark=watermark, small=small)
+    batch = W.reconcile_stream(inputs.log(spark, folder), roles, mappings, watermark=watermark, small=small)
     if alerts_only:
         live, batch = live.where(F.col("status") != "ok"), batch.where(F.col("status") != "ok")
     out = f"{work}/results"

@@ -9,6 +9,7 @@ from countersign.operators import discovery as D
 from countersign.plans import inputs
 from countersign.operators.monitors import expand_mappings, safe_roles, expand_roles
 from countersign.operators import regeneration as R
+from countersign.functions.broadcast import config_is_small
 from countersign.schema import DECODED_SCHEMA, LOG_COLUMNS, RAW_FRAMES_SCHEMA
 from countersign.session import new_work_folder
 from countersign.sources import codec
@@ -122,7 +123,8 @@ def append_to_log_of(spark: SparkSession, log: DataFrame, regenerated: DataFrame
 def append_to_log(spark: SparkSession, folder: str) -> DataFrame:
     """Regenerated reports (loop-risk selectors left out) appended to the log."""
     log, specs = inputs.log(spark, folder), inputs.specs(spark, folder)
-    regenerated = R.regenerate_all(log, safe_roles(expand_roles(specs), specs), expand_mappings(specs))
+    regenerated = R.regenerate_all(log, safe_roles(expand_roles(specs), specs), expand_mappings(specs),
+                                   small=config_is_small(specs))
     work = new_work_folder(spark, "appended")
     return append_to_log_of(spark, log, regenerated, f"{work}/regenerated")
 

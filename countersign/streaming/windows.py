@@ -115,14 +115,14 @@ def run_meter(spark: SparkSession, stream: DataFrame, batch: DataFrame, work: st
 
 
 def reconcile_stream(log: DataFrame, roles: DataFrame, mappings: DataFrame, width: str = HOUR,
-                     watermark: str = "72 hours") -> DataFrame:
+                     watermark: str = "72 hours", small: bool | None = None) -> DataFrame:
     """Live expected-versus-actual per monitor, topic and hour.
 
     Regeneration is a stateless join with the static roles, so no report is
     dropped for age there; only the windowed count uses the watermark.
     """
     regenerated = R.regenerate_all(log.withWatermark("ts", watermark), roles, mappings,
-                                   row_uid=F.expr("uuid()"))
+                                   row_uid=F.expr("uuid()"), small=small)
     per = regenerated.groupBy("monitor", "topic", F.window("ts", width)).agg(
         F.coalesce(F.sum(F.when(F.col("role") == "source", F.col("msg_count"))), F.lit(0)).cast("long").alias("expected"),
         F.coalesce(F.sum(F.when(F.col("role") == "sink", F.col("msg_count"))), F.lit(0)).cast("long").alias("actual"))
