@@ -9,11 +9,13 @@ the jobs apply them in date order, as a daily scheduler would.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countersign.functions.broadcast import config_is_small
-from countersign.functions.columns import client_label, delivery_status, utc_day, window_start
+from countersign.functions.columns import MICROS_PER_DAY, client_label, delivery_status, utc_day, window_start
 from countersign.operators import regeneration as R
 from countersign.operators.monitors import expand_mappings, expand_roles
 from countersign.operators.accounting import HOUR
@@ -34,7 +36,17 @@ def batch_dates(log: DataFrame) -> list:
 
 
 def daily_batch(log: DataFrame, day) -> DataFrame:
-    return log.where(utc_day("arrival_ts") == F.lit(day))
+    """The log rows that arrived on UTC date ``day``.
+
+    Written as a range on ``arrival_ts`` so the predicate reaches the Parquet
+    scan (row-group statistics, and partition pruning when the log is stored
+    by arrival date) instead of evaluating a date function on every row.
+    """
+    start = dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc)
+    lo = int(start.timestamp()) * 1_000_000
+    hi = lo + MICROS_PER_DAY
+    return log.where((F.col("arrival_ts") >= F.timestamp_micros(F.lit(lo)))
+                     & (F.col("arrival_ts") < F.timestamp_micros(F.lit(hi))))
 
 
 # ------------------------------------------------------------ client inventory
