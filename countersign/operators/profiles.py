@@ -29,14 +29,18 @@ def client_activity(log: DataFrame) -> DataFrame:
 def idle_clients(log: DataFrame, idle_seconds: float = 6 * 3600) -> DataFrame:
     """Clients whose last report is more than ``idle`` before the log's end.
 
-    The log's end is the largest last report over all clients, taken with a
-    window over the per-client table (one row per client).
+    The log's end is the largest last report over all clients: the
+    per-client table (one row per client) is checkpointed, so the log is
+    read once, and its maximum reaches the driver as one number.
     """
-    last = _keyed(log).groupBy(*KEY).agg(F.max("ts").alias("last_ts"))
-    with_end = last.withColumn("_end", F.max("last_ts").over(Window.partitionBy()))
-    idle_us = F.unix_micros("_end") - F.unix_micros("last_ts")
-    return (with_end.where(idle_us > F.lit(int(idle_seconds * 1_000_000)))
-            .select(*KEY, "last_ts", whole_seconds_between("last_ts", "_end").alias("idle_s")))
+    last = _keyed(log).groupBy(*KEY).agg(F.max("ts").alias("last_ts")).checkpoint()
+    end_us = last.agg(F.unix_micros(F.max("last_ts"))).collect()[0][0]
+    if end_us is None:
+        return last.select(*KEY, "last_ts", F.lit(None).cast("long").alias("idle_s"))
+    end = F.timestamp_micros(F.lit(end_us))
+    idle_us = F.lit(end_us) - F.unix_micros("last_ts")
+    return (last.where(idle_us > F.lit(int(idle_seconds * 1_000_000)))
+            .select(*KEY, "last_ts", whole_seconds_between(F.col("last_ts"), end).alias("idle_s")))
 
 
 def client_churn(log: DataFrame) -> DataFrame:

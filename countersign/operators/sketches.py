@@ -7,7 +7,7 @@ per task and ship only fixed-size sketches through the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countersign.functions.columns import as_text, utc_day
@@ -38,10 +38,12 @@ def approx_count_percentiles(log: DataFrame, accuracy: int = PERCENTILE_ACCURACY
 def approx_top_topics(log: DataFrame, share: float = 0.01) -> DataFrame:
     """Topics carrying at least ``share`` of all records, with their totals.
 
-    One partial aggregate per topic; the grand total is a window over the
-    per-topic table, which has one row per topic.
+    One pass: a partial aggregate per topic (the totals are exact, well
+    inside the allowed error).  The grand total is summed from the
+    per-topic table, which is checkpointed so the log is read once, and
+    reaches the driver as a single number.
     """
-    per = log.groupBy(as_text("topic").alias("topic")).agg(F.sum("msg_count").alias("est_total"))
-    per = per.withColumn("_all", F.sum("est_total").over(Window.partitionBy()))
-    return (per.where(F.col("est_total") >= F.col("_all") * F.lit(share))
-            .select("topic", F.col("est_total").cast("long").alias("est_total")))
+    per = (log.groupBy(as_text("topic").alias("topic"))
+           .agg(F.sum("msg_count").cast("long").alias("est_total")).checkpoint())
+    total = per.agg(F.sum("est_total")).collect()[0][0] or 0
+    return per.where(F.col("est_total") >= F.lit(float(total) * share)).select("topic", "est_total")
