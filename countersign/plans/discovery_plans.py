@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from countersign.operators import discovery as D
 from countersign.plans import inputs
-from countersign.plans.sql_snippets import KEYED_LOG_CTE, MONITOR_TABLES_CTE
 from countersign.sources.tables import read_table
 
 

@@ -29,7 +29,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -152,59 +152,70 @@ def decode_report(buf: bytes) -> dict:
     """Decode one value into report fields; raises :class:`Undecodable`.
 
     Unknown fields with a valid wire type are skipped and a repeated field
-    keeps its last value.
+    keeps its last value.  Written for speed: one-byte tags and varints
+    (the common case) are read inline.
     """
-    out = {"cluster_id": "", "cluster_name": "", "client_type": "", "topic": "", "group_id": "",
-           "client_id": "", "session": "", "msg_count": 0, "millis": 0, "partition_id": 0}
+    strings = ["", "", "", "", "", "", "", ""]  # indexed by field number 1..7 (3 unused)
+    ints = [0, 0, 0, 0, 0, 0, 0, 0, 0, 0, 0]    # indexed by field number 3, 8, 9, 10
     pos, n = 0, len(buf)
     while pos < n:
-        tag, pos = _read_varint(buf, pos)
+        b = buf[pos]
+        if b < 0x80:
+            tag = b
+            pos += 1
+        else:
+            tag, pos = _read_varint(buf, pos)
         field, wire = tag >> 3, tag & 7
         if field < 1:
             raise Undecodable("field number 0")
         if wire == 0:
-            value, pos = _read_varint(buf, pos)
-        elif wire == 1:
-            if pos + 8 > n:
-                raise Undecodable("truncated fixed64")
-            pos += 8
-            value = None
-        elif wire == 5:
-            if pos + 4 > n:
-                raise Undecodable("truncated fixed32")
-            pos += 4
-            value = None
+            if pos < n and buf[pos] < 0x80:
+                value = buf[pos]
+                pos += 1
+            else:
+                value, pos = _read_varint(buf, pos)
+            if field in _STRING_SLOTS:
+                raise Undecodable(f"field {field} is not length-delimited")
+            if field in _INT_SLOTS:
+                ints[field] = value
         elif wire == 2:
-            length, pos = _read_varint(buf, pos)
-            if length > n - pos:
+            if pos < n and buf[pos] < 0x80:
+                length = buf[pos]
+                pos += 1
+            else:
+                length, pos = _read_varint(buf, pos)
+            end = pos + length
+            if end > n:
                 raise Undecodable("length past the end")
-            value = buf[pos:pos + length]
-            pos += length
+            if field in _STRING_SLOTS:
+                try:
+                    strings[field] = buf[pos:end].decode("utf-8")
+                except UnicodeDecodeError as e:
+                    raise Undecodable("invalid UTF-8") from e
+            elif field in _INT_SLOTS:
+                raise Undecodable(f"field {field} is not a varint")
+            pos = end
+        elif wire == 1 or wire == 5:
+            pos += 8 if wire == 1 else 4
+            if pos > n:
+                raise Undecodable("truncated fixed-width field")
+            if field in _STRING_SLOTS or field in _INT_SLOTS:
+                raise Undecodable(f"field {field} has the wrong wire type")
         else:
             raise Undecodable(f"wire type {wire}")
-        if field in STRING_FIELDS:
-            if wire != 2:
-                raise Undecodable(f"field {field} is not length-delimited")
-            try:
-                out[STRING_FIELDS[field]] = value.decode("utf-8")
-            except UnicodeDecodeError as e:
-                raise Undecodable("invalid UTF-8") from e
-        elif field in VARINT_FIELDS:
-            if wire != 0:
-                raise Undecodable(f"field {field} is not a varint")
-            if field == 3:
-                if value not in (0, 1, 2):
-                    raise Undecodable("unknown client type")
-                out["client_type"] = CLIENT_TYPES.get(value, "")
-            elif field == 8:
-                out["msg_count"] = _signed(value, 64)
-            elif field == 9:
-                out["millis"] = _signed(value, 64)
-            else:
-                out["partition_id"] = _signed(value, 32)
-    if abs(out["millis"]) >= _MAX_MILLIS:
+    kind = ints[3]
+    if kind > 2:
+        raise Undecodable("unknown client type")
+    millis = _signed(ints[9], 64)
+    if abs(millis) >= _MAX_MILLIS:
         raise Undecodable("report time out of range")
-    return out
+    return {"cluster_id": strings[1], "cluster_name": strings[2], "client_type": CLIENT_TYPES.get(kind, ""),
+            "topic": strings[4], "group_id": strings[5], "client_id": strings[6], "session": strings[7],
+            "msg_count": _signed(ints[8], 64), "millis": millis, "partition_id": _signed(ints[10], 32)}
+
+
+_STRING_SLOTS = frozenset(STRING_FIELDS)
+_INT_SLOTS = frozenset(VARINT_FIELDS)
 
 
 #: Decoded columns plus the decoding error (null when the value decoded).

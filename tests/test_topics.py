@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from countersign.plans import topic_plans as P
-from countersign.schema import RAW_FRAMES_SCHEMA
 from countersign.sources import codec
 from tests.conftest import duck_rows, spark_rows
 
