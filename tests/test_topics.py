@@ -122,3 +122,54 @@ def test_client_discovery_writes_inventory(spark, small):
     assert rows
     stops = {r["stop_frame_id"] for r in rows}
     assert len(stops) == 1
+
+
+def _reference_encode(row):
+    """Straightforward encoder: fields in ascending order, omitted when null, empty or 0."""
+    out = b""
+    for n, name in ((1, "cluster_id"), (2, "cluster_name")):
+        if row[name]:
+            out += _s(n, row[name])
+    kind = {"PRODUCER": 1, "CONSUMER": 2}.get(row["client_type"], 0)
+    if kind:
+        out += _field(3, 0, _varint(kind))
+    for n, name in ((4, "topic"), (5, "group_id"), (6, "client_id"), (7, "session")):
+        if row[name]:
+            out += _s(n, row[name])
+    millis = None
+    if row["ts"] is not None:
+        micros = (row["ts"] - __import__("datetime").datetime(1970, 1, 1)) // __import__("datetime").timedelta(microseconds=1)
+        millis = micros // 1000
+    for n, v in ((8, row["msg_count"]), (9, millis), (10, row["partition_id"])):
+        if v:
+            out += _field(n, 0, _varint(v))
+    return out
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_encoding_matches_a_reference_encoder(spark, request, which):
+    folder = request.getfixturevalue(which)
+    log = spark.read.parquet(f"{folder}/monitoring_log.parquet")
+    got = {}
+    for r in P.codec.encode_messages(log).collect():
+        got.setdefault(r["msg_id"], set()).add(bytes(r["value"]))
+    for row in log.collect():
+        assert _reference_encode(row.asDict()) in got[row["msg_id"]]
+
+
+def test_encoding_edge_values(spark):
+    import datetime as dt
+    from countersign.schema import LOG_SCHEMA
+    # Made-up reports exercising long strings, big and negative counts and an epoch time.
+    rows = [
+        (1, dt.datetime(1970, 1, 1), None, "c" * 300, "", "PRODUCER", "t", -1, None, "ü" * 70, None, 1 << 62, 0),
+        (2, dt.datetime(2026, 3, 1, 0, 0, 0, 999), None, None, None, "OTHER", "", 0, "g", None, "s", -5, None),
+        (3, dt.datetime(1969, 12, 31, 23, 59, 59, 999500), None, "c", "n", "CONSUMER", "x", 2**31 - 1, "", "", "",
+         127, 0),
+    ]
+    log = spark.createDataFrame(rows, LOG_SCHEMA)
+    got = {r["msg_id"]: bytes(r["value"]) for r in P.codec.encode_messages(log).collect()}
+    for row in log.collect():
+        assert got[row["msg_id"]] == _reference_encode(row.asDict())
+        decoded = codec.decode_report(got[row["msg_id"]])
+        assert decoded["msg_count"] == (row["msg_count"] or 0)
