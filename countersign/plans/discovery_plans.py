@@ -109,3 +109,9 @@ WITH clients AS ({DISTINCT_CLIENTS_SQL})
 SELECT DISTINCT ch.monitor, ch.role, c.cluster_id, c.client_type, c.topic
 FROM monitor_choices ch JOIN clients c ON c.label = ch.label
 """
+
+IGNORED_CHOICES_SQL = f"""
+WITH clients AS ({DISTINCT_CLIENTS_SQL})
+SELECT ch.monitor, ch.role, ch.label
+FROM monitor_choices ch WHERE NOT EXISTS (SELECT 1 FROM clients c WHERE c.label = ch.label)
+"""

@@ -20,10 +20,14 @@ def payload(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "payload_records")
 
 
-def scan_text_topic(spark: SparkSession, folder: str) -> DataFrame:
-    """The text topic read as a stream from its start, values as text, read back."""
-    work = new_work_folder(spark, "text-topic")
-    stream = as_text_topic(stream_table(spark, folder, "payload_records"))
+def scan_text_topic(spark: SparkSession, folder: str, work: str | None = None,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """The text topic read as a stream from its start, values as text, read back.
+
+    A restart with the same ``work`` folder resumes after the last file read.
+    """
+    work = work or new_work_folder(spark, "text-topic")
+    stream = as_text_topic(stream_table(spark, folder, "payload_records", max_files_per_trigger))
     run_available(stream.writeStream.format("parquet"), f"{work}/checkpoint", path=f"{work}/records")
     return spark.read.schema(stream.schema).parquet(f"{work}/records")
 

@@ -23,14 +23,15 @@ def frames(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "raw_frames")
 
 
-def scan_topic(spark: SparkSession, folder: str) -> DataFrame:
+def scan_topic(spark: SparkSession, folder: str, work: str | None = None,
+               max_files_per_trigger: int | None = None) -> DataFrame:
     """The raw topic read as a stream from its start, undecoded, read back.
 
     The file sink and the source checkpoint give exactly-once output: a
-    restart resumes after the last file read.
+    restart with the same ``work`` folder resumes after the last file read.
     """
-    work = new_work_folder(spark, "raw-topic")
-    stream = stream_table(spark, folder, "raw_frames")
+    work = work or new_work_folder(spark, "raw-topic")
+    stream = stream_table(spark, folder, "raw_frames", max_files_per_trigger)
     run_available(stream.writeStream.format("parquet"), f"{work}/checkpoint", path=f"{work}/frames")
     return spark.read.schema(RAW_FRAMES_SCHEMA).parquet(f"{work}/frames")
 
@@ -41,7 +42,7 @@ def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Frames that do not decode, with the reason."""
+    """Frames that do not decode: frame id, partition, offset, original value and the reason."""
     return codec.rejected(codec.decode_frames(frames(spark, folder)))
 
 
@@ -70,10 +71,11 @@ def ingest_stream(spark: SparkSession, raw_stream: DataFrame, work: str) -> None
     run_available(raw_stream.writeStream.foreachBatch(ingest_batch), f"{work}/checkpoint")
 
 
-def monitoring_ingest(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+def monitoring_ingest(spark: SparkSession, folder: str, work: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest the raw monitoring topic into typed reports, quarantining bad records."""
     work = work or new_work_folder(spark, "ingest")
-    ingest_stream(spark, stream_table(spark, folder, "raw_frames"), work)
+    ingest_stream(spark, stream_table(spark, folder, "raw_frames", max_files_per_trigger), work)
     return read_batches(spark, f"{work}/reports", schema=DECODED_SCHEMA)
 
 

@@ -19,3 +19,9 @@ CASES = [
 def test_matches_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_same_rows(job(spark, folder), folder, sql)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_ignored_choices(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same_rows(P.ignored_choices(spark, folder), folder, P.IGNORED_CHOICES_SQL)

@@ -8,7 +8,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from countersign.plans import delivery_plans, discovery_plans, payload_plans, regeneration_plans, stream_plans
+from countersign.plans import (
+    delivery_plans, discovery_plans, payload_plans, regeneration_plans, stream_plans, topic_plans,
+)
 from countersign.session import new_work_folder
 from tests.conftest import spark_rows
 
@@ -114,3 +116,18 @@ def test_payload_split_routes_and_meters(spark, small, tmp_path):
     for (ws, kind, topic), n in per.items():
         if kind == "CONSUMER":
             assert n == per.get((ws, "PRODUCER", topic + "-left"), 0) + per.get((ws, "PRODUCER", topic + "-right"), 0)
+
+
+def test_scan_topic_resumes(spark, small, tmp_path):
+    got, dst = _restartable(spark, tmp_path, small, "raw_frames", "frame_id", topic_plans.scan_topic)
+    _same(got, spark.read.parquet(f"{dst}/raw_frames.parquet"))
+
+
+def test_scan_text_topic_resumes(spark, small, tmp_path):
+    got, dst = _restartable(spark, tmp_path, small, "payload_records", "record_id", payload_plans.scan_text_topic)
+    _same(got, spark.read.parquet(f"{dst}/payload_records.parquet"))
+
+
+def test_monitoring_ingest_resumes(spark, small, tmp_path):
+    got, dst = _restartable(spark, tmp_path, small, "raw_frames", "frame_id", topic_plans.monitoring_ingest)
+    _same(got, topic_plans.decode_messages(spark, dst))
