@@ -88,8 +88,9 @@ def merge_inventory(spark: SparkSession, table: str, version: int, batch: DataFr
         (F.coalesce("c.reports", F.lit(0)) + F.coalesce("n.reports", F.lit(0))).alias("reports"),
         (F.coalesce("c.records", F.lit(0)) + F.coalesce("n.records", F.lit(0))).alias("records"),
         F.least("c.first_batch", "n.first_batch").alias("first_batch"))
-    merged.write.parquet(f"{table}/v={version + 1}/clients")
-    spark.createDataFrame([(d,) for d in sorted(applied | {day})], "day date").write.parquet(
+    # A failed attempt may leave a partial version folder; a retry replaces it.
+    merged.write.mode("overwrite").parquet(f"{table}/v={version + 1}/clients")
+    spark.createDataFrame([(d,) for d in sorted(applied | {day})], "day date").write.mode("overwrite").parquet(
         f"{table}/v={version + 1}/applied")
     return version + 1
 

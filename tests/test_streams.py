@@ -66,14 +66,16 @@ def _same(a, b, cols=None):
     assert Counter(spark_rows(a.select(*cols))) == Counter(spark_rows(b.select(*cols)))
 
 
-def test_stream_new_clients(spark, small, tmp_path):
-    got, dst = _restartable(spark, tmp_path, small, "monitoring_log", "msg_id", stream_plans.stream_new_clients)
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_stream_new_clients(spark, request, which, tmp_path):
+    got, dst = _restartable(spark, tmp_path, request.getfixturevalue(which), "monitoring_log", "msg_id", stream_plans.stream_new_clients)
     _same(got, discovery_plans.new_clients(spark, dst))
 
 
-@pytest.mark.parametrize("idle,limit", [(30, 120), (6 * 3600, 72 * 3600), (None, None)])
-def test_stream_bounded_discovery(spark, small, tmp_path, idle, limit):
-    got, dst = _restartable(spark, tmp_path, small, "monitoring_log", "msg_id",
+@pytest.mark.parametrize("idle,limit,which", [(30, 120, "small"), (6 * 3600, 72 * 3600, "small"),
+                                              (None, None, "small"), (30, 120, "odd"), (3600, 12 * 3600, "odd")])
+def test_stream_bounded_discovery(spark, request, tmp_path, idle, limit, which):
+    got, dst = _restartable(spark, tmp_path, request.getfixturevalue(which), "monitoring_log", "msg_id",
                             stream_plans.stream_bounded_discovery, idle_seconds=idle, limit_seconds=limit)
     want = discovery_plans.bounded_discovery(spark, dst, idle, limit)
     _same(got, want, want.columns)
@@ -90,8 +92,9 @@ def test_stream_meter_traffic(spark, small, tmp_path):
     _same(got, payload_plans.meter_traffic(spark, dst))
 
 
-def test_stream_reconcile(spark, small, tmp_path):
-    got, dst = _restartable(spark, tmp_path, small, "monitoring_log", "msg_id", stream_plans.stream_reconcile)
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_stream_reconcile(spark, request, which, tmp_path):
+    got, dst = _restartable(spark, tmp_path, request.getfixturevalue(which), "monitoring_log", "msg_id", stream_plans.stream_reconcile)
     _same(got, delivery_plans.reconcile(spark, dst))
 
 
