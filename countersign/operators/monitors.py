@@ -150,10 +150,12 @@ def topic_lineage(mappings: DataFrame, max_hops: int | None = None) -> DataFrame
         F.array_contains("visited", F.col("current")).alias("done"),
         F.array_contains("visited", F.col("current")).alias("cyclic"))
     finished = None
+    cached = []
     limit = max_hops if max_hops is not None else 10_000
     for step_no in range(limit):
         # Cut the plan every few steps so a long chain does not grow it unboundedly.
         walks = walks.checkpoint() if step_no % 8 == 7 else walks.cache()
+        cached.append(walks)
         open_walks = walks.where(~F.col("done"))
         closed = walks.where(F.col("done"))
         finished = closed if finished is None else finished.unionByName(closed)
@@ -172,8 +174,11 @@ def topic_lineage(mappings: DataFrame, max_hops: int | None = None) -> DataFrame
              .otherwise(F.col("hops") + 1).alias("hops"),
             (F.col("edge_to").isNull() | revisit).alias("done"),
             (F.col("edge_to").isNotNull() & revisit).alias("cyclic"))
-    return finished.select("monitor", "from_topic", F.col("current").alias("final_topic"),
-                           F.col("hops").cast("int").alias("hops"), "cyclic")
+    result = finished.select("monitor", "from_topic", F.col("current").alias("final_topic"),
+                             F.col("hops").cast("int").alias("hops"), "cyclic").checkpoint()
+    for df in cached:
+        df.unpersist()
+    return result
 
 
 def map_topics_once(selectors: DataFrame, mappings: DataFrame, topic_col: str = "topic") -> DataFrame:

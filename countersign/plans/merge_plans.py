@@ -154,6 +154,8 @@ def delivery_results_merge(spark: SparkSession, folder: str) -> DataFrame:
     table = new_work_folder(spark, "delivery-results")
     for day in batch_dates(log):
         apply_results_batch(spark, table, daily_batch(log, day), day, roles, mappings, small=small)
+    roles.unpersist()
+    mappings.unpersist()
     results = spark.read.schema(RESULTS_SCHEMA).option("basePath", f"{table}/results").parquet(f"{table}/results")
     return results.drop("window_day")
 

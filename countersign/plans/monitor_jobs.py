@@ -108,6 +108,8 @@ def regenerate_stream(log_stream: DataFrame, specs: DataFrame, work: str) -> Non
         write_batch(appended.select(*LOG_COLUMNS), f"{work}/appended", batch_id)
 
     run_available(log_stream.writeStream.foreachBatch(regenerate_batch), f"{work}/checkpoint")
+    roles.unpersist()
+    mappings.unpersist()
 
 
 def monitor_regeneration(spark: SparkSession, folder: str, work: str | None = None,

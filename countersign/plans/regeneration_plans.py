@@ -91,6 +91,8 @@ def chained_regeneration_of(log: DataFrame, specs: DataFrame, max_passes: int =
             break
         passes.append(out.select(F.lit(n).alias("pass"), *REGENERATED_COLUMNS))
         current = R.log_columns(out)
+    roles.unpersist()
+    mappings.unpersist()
     if not passes:
         return regenerate_all_of(log.limit(0), specs).select(F.lit(1).alias("pass"), *REGENERATED_COLUMNS)
     result = passes[0]

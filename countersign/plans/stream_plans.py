@@ -62,6 +62,7 @@ def match_counts_stream(spark: SparkSession, log_stream: DataFrame, roles: DataF
         joined.write.mode("overwrite").parquet(out)
 
     run_available(per_client.writeStream.outputMode("complete").foreachBatch(per_batch), f"{work}/checkpoint")
+    roles.unpersist()
     schema = "monitor string, role string, cluster_id string, client_type string, topic string, reports long, records long"
     try:
         return spark.read.schema(schema).parquet(out)
@@ -102,6 +103,8 @@ def _reconcile_run(spark: SparkSession, folder: str, work: str, max_files_per_tr
     q = run_available(live.writeStream.format("parquet").outputMode("append"), f"{work}/checkpoint", path=out)
     W.record_drops(spark, q, f"{work}/dropped")
     W.drain(spark, q, batch, out)
+    roles.unpersist()
+    mappings.unpersist()
     return W.read_windows(spark, out, live.schema)
 
 
