@@ -124,7 +124,7 @@ def test_client_discovery_writes_inventory(spark, small):
     assert len(stops) == 1
 
 
-def _reference_encode(row):
+def _plain_encode(row):
     """Straightforward encoder: fields in ascending order, omitted when null, empty or 0."""
     out = b""
     for n, name in ((1, "cluster_id"), (2, "cluster_name")):
@@ -147,14 +147,14 @@ def _reference_encode(row):
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_encoding_matches_a_reference_encoder(spark, request, which):
+def test_encoding_matches_a_plain_encoder(spark, request, which):
     folder = request.getfixturevalue(which)
     log = spark.read.parquet(f"{folder}/monitoring_log.parquet")
     got = {}
     for r in P.codec.encode_messages(log).collect():
         got.setdefault(r["msg_id"], set()).add(bytes(r["value"]))
     for row in log.collect():
-        assert _reference_encode(row.asDict()) in got[row["msg_id"]]
+        assert _plain_encode(row.asDict()) in got[row["msg_id"]]
 
 
 def test_encoding_edge_values(spark):
@@ -170,6 +170,6 @@ def test_encoding_edge_values(spark):
     log = spark.createDataFrame(rows, LOG_SCHEMA)
     got = {r["msg_id"]: bytes(r["value"]) for r in P.codec.encode_messages(log).collect()}
     for row in log.collect():
-        assert got[row["msg_id"]] == _reference_encode(row.asDict())
+        assert got[row["msg_id"]] == _plain_encode(row.asDict())
         decoded = codec.decode_report(got[row["msg_id"]])
         assert decoded["msg_count"] == (row["msg_count"] or 0)
