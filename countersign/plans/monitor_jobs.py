@@ -13,6 +13,8 @@ from countersign.plans.topic_plans import append_to_log_of
 from countersign.schema import LOG_COLUMNS, REGENERATED_COLUMNS
 from countersign.session import new_work_folder
 from countersign.functions.broadcast import config_is_small
+from countersign.plans.discovery_plans import ASSIGN_ROLES_SQL
+from countersign.plans.sql_snippets import KEYED_LOG_CTE, REGENERATED_CTE
 from countersign.sources.sinks import write_table
 from countersign.sources.tables import read_table
 from countersign.sources.topics import stream_table
@@ -123,3 +125,13 @@ def monitor_regeneration(spark: SparkSession, folder: str, work: str | None = No
     like = R.regenerate_all(inputs.log(spark, folder).limit(0), no_roles,
                             spark.createDataFrame([], EMPTY_MAPPINGS), small=False)
     return read_batches(spark, f"{work}/regenerated", schema=like.schema)
+
+
+#: Launched monitors' reports without sessions: roles from the form choices
+#: over every discovered client, no topic mappings.
+MONITOR_LAUNCH_WITHOUT_SESSION_SQL = f"""
+WITH roles AS ({ASSIGN_ROLES_SQL}),
+mappings AS (SELECT '' AS monitor, '' AS from_topic, '' AS to_topic WHERE false),
+{KEYED_LOG_CTE}, {REGENERATED_CTE}
+SELECT * FROM regenerated
+"""

@@ -100,3 +100,11 @@ def test_regeneration_backfill(spark, request, which):
     cols = [c for c in df.columns if c != "session"]
     assert_same_rows(df, folder, merge_plans.REGENERATION_BACKFILL_WITHOUT_SESSION_SQL, cols)
     assert df.count() == df.select("monitor", "role", "msg_id").distinct().count()
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_monitor_launch_matches_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    out = monitor_jobs.monitor_launch(spark, folder)
+    cols = [c for c in out.columns if c != "session"]
+    assert_same_rows(out, folder, monitor_jobs.MONITOR_LAUNCH_WITHOUT_SESSION_SQL, cols)

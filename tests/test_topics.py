@@ -173,3 +173,40 @@ def test_encoding_edge_values(spark):
         assert got[row["msg_id"]] == _plain_encode(row.asDict())
         decoded = codec.decode_report(got[row["msg_id"]])
         assert decoded["msg_count"] == (row["msg_count"] or 0)
+
+
+def _sequential_discovery(records, idle_s, limit_s):
+    """Plain loop over (ts, frame_id, key) records in order, as the discovery run reads them."""
+    found, start, reset, stop = {}, None, None, None
+    for ts, fid, key in records:
+        if start is None:
+            start = ts
+        if key not in found:
+            found[key] = (fid, ts)
+            reset = ts
+        if (ts - reset).total_seconds() > idle_s or (ts - start).total_seconds() > limit_s:
+            stop = fid
+            break
+    return found, stop
+
+
+@pytest.mark.parametrize("idle,limit", [(30, 120), (3600, 6 * 3600), (6 * 3600, 72 * 3600)])
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_client_discovery_matches_a_plain_loop(spark, request, which, idle, limit):
+    import pyarrow.parquet as pq
+
+    folder = request.getfixturevalue(which)
+    table = pq.read_table(f"{folder}/raw_frames.parquet").to_pylist()
+    records = []
+    for row in table:
+        try:
+            r = codec.decode_report(row["value"])
+        except codec.Undecodable:
+            continue
+        ts = row["ts"].astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
+        records.append((ts, row["frame_id"], (r["cluster_id"], r["client_type"], r["topic"])))
+    records.sort(key=lambda x: (x[0], x[1]))
+    found, stop = _sequential_discovery(records, idle, limit)
+    got = P.client_discovery(spark, folder, idle, limit).collect()
+    assert {(r.cluster_id, r.client_type, r.topic): (r.first_frame_id, r.first_seen) for r in got} == found
+    assert {r.stop_frame_id for r in got} == {stop}
