@@ -50,3 +50,32 @@ def as_text_topic(records: DataFrame) -> DataFrame:
     if isinstance(records.schema["value"].dataType, T.BinaryType):
         value = F.make_valid_utf8(value.cast("string"))
     return records.select("record_id", "ts", "topic", "key", value.alias("value"))
+
+
+def kafka_topic_stream(spark: SparkSession, servers: str, topic: str,
+                       starting_offsets: str = "earliest") -> DataFrame:
+    """A Kafka topic as a stream with the raw-topic columns.
+
+    ``frame_id`` packs the partition into the top bits and the offset into
+    the lower 40, which keeps it unique per record.  Needs Spark's Kafka
+    connector on the classpath.
+    """
+    raw = (spark.readStream.format("kafka")
+           .option("kafka.bootstrap.servers", servers)
+           .option("subscribe", topic)
+           .option("startingOffsets", starting_offsets)
+           .load())
+    return raw.select(
+        (F.shiftleft(F.col("partition").cast("long"), 40) + F.col("offset")).alias("frame_id"),
+        F.col("partition").alias("partition_id"), F.col("offset").alias("log_offset"),
+        F.col("timestamp").alias("ts"), "key", "value")
+
+
+def kafka_write(df: DataFrame, servers: str, topic: str | None = None):
+    """A stream writer sending ``key``/``value`` (and ``topic`` per row when
+    ``topic`` is None) to Kafka; the caller adds a checkpoint and starts it."""
+    writer = df.select(*[c for c in ("topic", "key", "value") if c in df.columns]).writeStream.format("kafka") \
+        .option("kafka.bootstrap.servers", servers)
+    if topic is not None:
+        writer = writer.option("topic", topic)
+    return writer
