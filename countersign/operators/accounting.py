@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from countersign.functions.columns import (
-    MICROS_PER_HOUR, as_text, delivery_status, utc_day, window_start,
+    as_text, delivery_status, utc_day, window_start,
 )
 
 HOUR = 3600
@@ -154,6 +154,3 @@ def replication_delivery(log: DataFrame, standby_cluster_id: str, suffix: str =
             .select("topic", "expected", "actual", (F.col("actual") - F.col("expected")).alias("delta"))
             .withColumn("status", delivery_status("delta")))
 
-
-def hours_between(start_col: str, end_col: str):
-    return (F.unix_micros(end_col) - F.unix_micros(start_col)) / F.lit(MICROS_PER_HOUR)

@@ -29,10 +29,6 @@ from countersign.streaming.runner import run_available
 HOUR = "1 hour"
 
 
-def _window_start(width: str):
-    return F.window("ts", width).start
-
-
 def final_watermark(q: StreamingQuery) -> dt.datetime | None:
     """The event-time watermark after the last micro-batch of ``q``, or None."""
     for progress in reversed(q.recentProgress or []):
