@@ -49,16 +49,23 @@ def topic_throughput(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def standby_cluster_ids(log: DataFrame, cluster_name: str) -> list[str]:
-    """Cluster ids reported under ``cluster_name`` (a handful at most)."""
+    """Cluster ids reported under ``cluster_name``, sorted.
+
+    One distinct aggregate; its result is bounded by the number of clusters.
+    """
     rows = (log.where(F.col("cluster_name") == cluster_name)
             .select(F.coalesce("cluster_id", F.lit("")).alias("c")).where(F.col("c") != "")
-            .distinct().limit(1000).collect())
+            .distinct().collect())
     return sorted(r["c"] for r in rows)
 
 
 def replication_delivery(spark: SparkSession, folder: str, standby_cluster_name: str = "dr-standby",
                          suffix: str = ".replica") -> DataFrame:
-    """Origin producers versus the replicator on the standby cluster, whole log."""
+    """Origin producers versus the replicator on the standby cluster, whole log.
+
+    The standby cluster is the one reported under ``standby_cluster_name``
+    (the smallest id if several are).
+    """
     log = inputs.log(spark, folder)
     ids = standby_cluster_ids(log, standby_cluster_name)
     if not ids:
