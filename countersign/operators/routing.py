@@ -53,9 +53,14 @@ def meter(records: DataFrame, cluster_id: str = "lab", client_type: str = "CONSU
 
 
 def reports_as_log(reports: DataFrame, client_id: str = "splitter") -> DataFrame:
-    """Metered reports shaped as monitoring-log rows, timed at their window start."""
+    """Metered reports shaped as monitoring-log rows, timed at their window start.
+
+    The record id is a 64-bit hash of the report's client and window, so a
+    report written again (a replayed batch) keeps its id.
+    """
     return reports.select(
-        F.lit(None).cast("long").alias("msg_id"), F.col("window_start").alias("ts"),
+        F.xxhash64("cluster_id", "client_type", "topic", "window_start").alias("msg_id"),
+        F.col("window_start").alias("ts"),
         F.col("window_start").alias("arrival_ts"), "cluster_id", F.col("cluster_id").alias("cluster_name"),
         "client_type", "topic", F.lit(0).alias("partition_id"), F.lit("").alias("group_id"),
         F.lit(client_id).alias("client_id"), F.lit(None).cast("string").alias("session"),

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from countersign.functions.columns import as_text, delivery_status
 from countersign.operators import regeneration as R
 from countersign.operators import routing as X
-from countersign.streaming.runner import run_available
+from countersign.streaming.runner import read_batches, run_available, write_batch
 
 HOUR = "1 hour"
 
@@ -101,13 +101,30 @@ def meter_stream(records: DataFrame, cluster_id: str = "lab", client_type: str =
 
 def run_meter(spark: SparkSession, stream: DataFrame, batch: DataFrame, work: str,
               cluster_id: str = "lab", client_type: str = "CONSUMER", watermark: str = "10 minutes") -> DataFrame:
-    """Run :func:`meter_stream` into ``<work>/reports``, drain it, and return all reports."""
-    out = f"{work}/reports"
+    """Meter a record stream into ``<work>/reports`` and append the reports to the
+    monitoring log ``<work>/monitoring_log``; returns all reports.
+
+    Each micro-batch's closed windows are written to both tables under the
+    batch id, so a replayed batch replaces its own output.  At the end of a
+    bounded run the still-open windows are drained into both as well.
+    """
+    out, log_out = f"{work}/reports", f"{work}/monitoring_log"
+
+    def per_batch(closed: DataFrame, batch_id: int) -> None:
+        closed = closed.persist()
+        write_batch(closed, out, batch_id)
+        write_batch(X.reports_as_log(closed), log_out, batch_id)
+        closed.unpersist()
+
     q = run_available(meter_stream(stream, cluster_id, client_type, watermark=watermark)
-                      .writeStream.format("parquet").outputMode("append"), f"{work}/checkpoint", path=out)
+                      .writeStream.outputMode("append").foreachBatch(per_batch), f"{work}/checkpoint")
     record_drops(spark, q, f"{work}/dropped")
     drain(spark, q, X.meter(batch, cluster_id, client_type), out)
-    return read_windows(spark, out, X.meter(batch.limit(0), cluster_id, client_type).schema)
+    drained = spark.read.parquet(drained_path(out))
+    X.reports_as_log(drained).write.mode("overwrite").parquet(drained_path(log_out))
+    schema = X.meter(batch.limit(0), cluster_id, client_type).schema
+    emitted = read_batches(spark, out, schema=schema)
+    return emitted.unionByName(spark.read.schema(schema).parquet(drained_path(out)))
 
 
 def reconcile_stream(log: DataFrame, roles: DataFrame, mappings: DataFrame, width: str = HOUR,

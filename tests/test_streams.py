@@ -134,3 +134,17 @@ def test_scan_text_topic_resumes(spark, small, tmp_path):
 def test_monitoring_ingest_resumes(spark, small, tmp_path):
     got, dst = _restartable(spark, tmp_path, small, "raw_frames", "frame_id", topic_plans.monitoring_ingest)
     _same(got, topic_plans.decode_messages(spark, dst))
+
+
+def test_metered_reports_are_appended_to_a_log(spark, small):
+    work = new_work_folder(spark, "meter-log")
+    reports = stream_plans.stream_meter_traffic(spark, small, work=work)
+    from countersign.schema import LOG_COLUMNS
+    from countersign.streaming.runner import read_batches
+    from countersign.streaming.windows import drained_path
+
+    log = read_batches(spark, f"{work}/monitoring_log").unionByName(
+        spark.read.parquet(drained_path(f"{work}/monitoring_log")))
+    assert log.columns == LOG_COLUMNS
+    assert log.count() == reports.count() == log.select("msg_id").distinct().count()
+    assert log.agg(F.sum("msg_count")).first()[0] == reports.agg(F.sum("msg_count")).first()[0]
