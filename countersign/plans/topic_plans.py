@@ -36,14 +36,32 @@ def scan_topic(spark: SparkSession, folder: str, work: str | None = None,
     return spark.read.schema(RAW_FRAMES_SCHEMA).parquet(f"{work}/frames")
 
 
+def decode_to_tables(frames_df: DataFrame, work: str) -> tuple[DataFrame, DataFrame]:
+    """Decode every frame once and write reports and rejects in one write.
+
+    The decoder's output is written partitioned by whether the frame
+    decoded, so ``<work>/decoded=true`` holds the typed reports and
+    ``<work>/decoded=false`` the rejects with their frame id, position,
+    original value and reason.  Returns ``(reports, rejects)`` read back.
+    """
+    spark = frames_df.sparkSession
+    out = codec.decode_frames(frames_df).withColumn("decoded", F.col("error").isNull())
+    write_table(out, work, partition_by=["decoded"])
+    written = spark.read.schema(out.schema).parquet(work)
+    return (codec.decoded_only(written.where(F.col("decoded"))),
+            codec.rejected(written.where(~F.col("decoded"))))
+
+
 def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed reports of every frame that decodes."""
-    return codec.decoded_only(codec.decode_frames(frames(spark, folder)))
+    """Typed reports of every frame that decodes; undecodable frames go to a rejects table."""
+    reports, _ = decode_to_tables(frames(spark, folder), new_work_folder(spark, "decoded"))
+    return reports
 
 
 def decode_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Frames that do not decode: frame id, partition, offset, original value and the reason."""
-    return codec.rejected(codec.decode_frames(frames(spark, folder)))
+    _, rejects = decode_to_tables(frames(spark, folder), new_work_folder(spark, "decoded"))
+    return rejects
 
 
 def encode_messages(spark: SparkSession, folder: str) -> DataFrame:
