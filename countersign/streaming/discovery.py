@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countersign.operators import discovery as D
-from countersign.streaming.runner import read_batches, run_available, write_batch
+from countersign.streaming.runner import continuous_trigger, read_batches, run_available, write_batch
 
 INVENTORY_SCHEMA = ("cluster_id string, client_type string, topic string, label string, "
                     "first_msg_id long, first_seen timestamp")
@@ -109,8 +109,13 @@ def bounded_discovery_stream(spark: SparkSession, log_stream: DataFrame, work: s
         if stop is not None:
             stopped.set()
 
-    q = log_stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{work}/checkpoint") \
-        .trigger(availableNow=True).start()
+    writer = log_stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{work}/checkpoint")
+    interval = continuous_trigger(spark)
+    if interval:
+        # A live run: poll on the trigger until discovery stops or the wall clock runs out.
+        q = writer.trigger(processingTime=interval).start()
+    else:
+        q = writer.trigger(availableNow=True).start()
     waited = 0.0
     while q.isActive and not stopped.is_set() and (wall_clock_s is None or waited < wall_clock_s):
         q.awaitTermination(0.5)

@@ -15,10 +15,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
+#: Session setting that turns the live jobs into continuously running queries:
+#: a processing-time trigger interval such as ``"1 minute"``.  Unset, every
+#: live job processes what is available and stops (resumable from its
+#: checkpoint), which is how scheduled runs and tests use them.
+TRIGGER_CONF = "spark.countersign.stream.trigger"
+#: With a continuous trigger, how long a run lasts before it stops (seconds).
+RUN_SECONDS_CONF = "spark.countersign.stream.runSeconds"
+
+
+def continuous_trigger(spark: SparkSession | None = None) -> str | None:
+    """The processing-time trigger set for live jobs, or None for bounded runs."""
+    spark = spark or SparkSession.getActiveSession()
+    value = spark.conf.get(TRIGGER_CONF, None) if spark is not None else None
+    return value or None
+
+
 def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = None,
                   path: str | None = None) -> StreamingQuery:
-    """Process everything available now, then stop (resumable from ``checkpoint``)."""
-    writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    """Run a streaming query from ``checkpoint``.
+
+    By default it processes everything available now and stops.  With
+    :data:`TRIGGER_CONF` set it runs on that processing-time trigger until
+    :data:`RUN_SECONDS_CONF` (or ``timeout_s``) elapses, then stops; a later
+    run resumes from the checkpoint.
+    """
+    spark = SparkSession.getActiveSession()
+    interval = continuous_trigger(spark)
+    writer = writer.option("checkpointLocation", checkpoint)
+    if interval:
+        writer = writer.trigger(processingTime=interval)
+        run_for = spark.conf.get(RUN_SECONDS_CONF, None)
+        timeout_s = float(run_for) if run_for else timeout_s
+    else:
+        writer = writer.trigger(availableNow=True)
     q = writer.start(path) if path else writer.start()
     finished = q.awaitTermination(timeout_s) if timeout_s else q.awaitTermination()
     if finished is False:

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from countersign.functions.columns import as_text, delivery_status
 from countersign.operators import regeneration as R
 from countersign.operators import routing as X
-from countersign.streaming.runner import read_batches, run_available, write_batch
+from countersign.streaming.runner import continuous_trigger, read_batches, run_available, write_batch
 
 HOUR = "1 hour"
 
@@ -65,8 +65,14 @@ def drain(spark: SparkSession, q: StreamingQuery, batch_result: DataFrame, out:
     ``batch_result`` is the same aggregation computed in batch over the same
     input, with a ``window_start`` column; windows ending after the final
     watermark are the ones the stream never emitted.  They replace any
-    earlier drain, since a resumed run emits some of them itself.
+    earlier drain, since a resumed run emits some of them itself.  A
+    continuously running job (see :data:`~countersign.streaming.runner.TRIGGER_CONF`)
+    is not drained: its open windows stay in the checkpointed state and close
+    as the watermark passes them.
     """
+    if continuous_trigger(spark):
+        spark.createDataFrame([], batch_result.schema).write.mode("overwrite").parquet(drained_path(out))
+        return
     mark = final_watermark(q)
     end_us = F.unix_micros("window_start") + F.lit(window_width_seconds * 1_000_000)
     rest = batch_result
@@ -120,9 +126,9 @@ def run_meter(spark: SparkSession, stream: DataFrame, batch: DataFrame, work: st
                       .writeStream.outputMode("append").foreachBatch(per_batch), f"{work}/checkpoint")
     record_drops(spark, q, f"{work}/dropped")
     drain(spark, q, X.meter(batch, cluster_id, client_type), out)
-    drained = spark.read.parquet(drained_path(out))
-    X.reports_as_log(drained).write.mode("overwrite").parquet(drained_path(log_out))
     schema = X.meter(batch.limit(0), cluster_id, client_type).schema
+    drained = spark.read.schema(schema).parquet(drained_path(out))
+    X.reports_as_log(drained).write.mode("overwrite").parquet(drained_path(log_out))
     emitted = read_batches(spark, out, schema=schema)
     return emitted.unionByName(spark.read.schema(schema).parquet(drained_path(out)))
 
