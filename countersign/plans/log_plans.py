@@ -8,6 +8,7 @@ from countersign.operators import log_quality as Q
 from countersign.operators import profiles as C
 from countersign.operators import sketches as S
 from countersign.plans import inputs
+from countersign.functions.columns import utc_day
 from countersign.plans.sql_snippets import utc_date
 from countersign.sources.sinks import write_and_read
 
@@ -23,8 +24,16 @@ def retry_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The log without redeliveries and retries, written as a table."""
-    return write_and_read(spark, Q.deduplicated_log(inputs.log(spark, folder)), "deduplicated-log")
+    """The log without redeliveries and retries, written as a table.
+
+    The table is partitioned by the UTC day of ``ts`` so later jobs over a
+    time range read only their days; the partition column is not part of
+    the returned rows.
+    """
+    clean = Q.deduplicated_log(inputs.log(spark, folder))
+    written = write_and_read(spark, clean.withColumn("report_day", utc_day("ts")), "deduplicated-log",
+                             partition_by=["report_day"])
+    return written.drop("report_day")
 
 
 def late_arrivals(spark: SparkSession, folder: str, threshold_seconds: float = 600) -> DataFrame:
