@@ -53,6 +53,9 @@ def daily_batch(log: DataFrame, day) -> DataFrame:
 
 INVENTORY_SCHEMA = ("cluster_id string, client_type string, topic string, label string, first_seen timestamp, "
                     "last_seen timestamp, reports long, records long, first_batch date")
+#: The stored table also keeps, per client, the batch dates merged into it.
+STORED_INVENTORY_SCHEMA = INVENTORY_SCHEMA + ", batches array<date>"
+INVENTORY_COLUMNS = [c.split()[0] for c in INVENTORY_SCHEMA.split(", ")]
 
 
 def _batch_clients(batch: DataFrame, day) -> DataFrame:
@@ -66,35 +69,45 @@ def _batch_clients(batch: DataFrame, day) -> DataFrame:
 def merge_inventory(spark: SparkSession, table: str, version: int, batch: DataFrame, day) -> int:
     """Merge one daily batch into the inventory; returns the new version number.
 
-    Each version is a folder ``v=<n>`` and a ledger of applied dates rides
-    along, so merging a batch that was already applied writes nothing.
-    Existing clients are updated (times widened, counts added) and new ones
-    inserted by one full outer join on the client key.
+    Each version is a folder ``v=<n>`` written by one job: the previous
+    version full-outer-joined with the batch's per-client aggregate on the
+    client key, so existing clients are updated (times widened, counts added)
+    and new ones inserted.  Every client row carries the batch dates merged
+    into it; a client whose row already holds ``day`` keeps its values, so
+    merging a batch again leaves the table unchanged.
     """
-    applied = set()
-    current = spark.createDataFrame([], INVENTORY_SCHEMA)
     if version > 0:
-        current = spark.read.schema(INVENTORY_SCHEMA).parquet(f"{table}/v={version}/clients")
-        applied = {r["day"] for r in spark.read.parquet(f"{table}/v={version}/applied").collect()}
-    if day in applied:
-        return version
-    new = _batch_clients(batch, day)
-    c, n = current.alias("c"), new.alias("n")
+        current = spark.read.schema(STORED_INVENTORY_SCHEMA).parquet(f"{table}/v={version}")
+    else:
+        current = spark.createDataFrame([], STORED_INVENTORY_SCHEMA)
+    c, n = current.alias("c"), _batch_clients(batch, day).alias("n")
+    seen = F.coalesce(F.array_contains("c.batches", F.lit(day)), F.lit(False))
+    fresh = F.col("n.reports").isNotNull() & ~seen
+
+    def add(name):
+        return F.coalesce(F.col(f"c.{name}"), F.lit(0)) + F.when(fresh, F.col(f"n.{name}")).otherwise(F.lit(0))
+
     merged = c.join(n, KEY, "full").select(
         *KEY,
         F.coalesce("c.label", "n.label").alias("label"),
-        F.least("c.first_seen", "n.first_seen").alias("first_seen"),
-        F.greatest("c.last_seen", "n.last_seen").alias("last_seen"),
-        (F.coalesce("c.reports", F.lit(0)) + F.coalesce("n.reports", F.lit(0))).alias("reports"),
-        (F.coalesce("c.records", F.lit(0)) + F.coalesce("n.records", F.lit(0))).alias("records"),
-        F.least("c.first_batch", "n.first_batch").alias("first_batch"))
+        F.when(fresh, F.least("c.first_seen", "n.first_seen")).otherwise(F.col("c.first_seen")).alias("first_seen"),
+        F.when(fresh, F.greatest("c.last_seen", "n.last_seen")).otherwise(F.col("c.last_seen")).alias("last_seen"),
+        add("reports").alias("reports"),
+        add("records").alias("records"),
+        F.when(fresh, F.least("c.first_batch", "n.first_batch")).otherwise(F.col("c.first_batch")).alias("first_batch"),
+        F.when(fresh, F.array_union(F.coalesce("c.batches", F.array().cast("array<date>")), F.array(F.lit(day))))
+         .otherwise(F.col("c.batches")).alias("batches"))
     # A failed attempt may leave a partial version folder; a retry replaces it.
-    merged.write.mode("overwrite").parquet(f"{table}/v={version + 1}/clients")
-    spark.createDataFrame([(d,) for d in sorted(applied | {day})], "day date").write.mode("overwrite").parquet(
-        f"{table}/v={version + 1}/applied")
+    merged.write.mode("overwrite").parquet(f"{table}/v={version + 1}")
     return version + 1
 
 
+def read_inventory(spark: SparkSession, table: str, version: int) -> DataFrame:
+    if version == 0:
+        return spark.createDataFrame([], INVENTORY_SCHEMA)
+    return spark.read.schema(STORED_INVENTORY_SCHEMA).parquet(f"{table}/v={version}").select(*INVENTORY_COLUMNS)
+
+
 def inventory_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The client inventory after merging every daily batch, in date order."""
     log = inputs.log(spark, folder)
@@ -102,9 +115,7 @@ def inventory_upsert(spark: SparkSession, folder: str) -> DataFrame:
     version = 0
     for day in batch_dates(log):
         version = merge_inventory(spark, table, version, daily_batch(log, day), day)
-    if version == 0:
-        return spark.createDataFrame([], INVENTORY_SCHEMA)
-    return spark.read.schema(INVENTORY_SCHEMA).parquet(f"{table}/v={version}/clients")
+    return read_inventory(spark, table, version)
 
 
 # ------------------------------------------------------ reconcile result upserts

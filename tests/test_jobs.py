@@ -81,9 +81,13 @@ def test_inventory_merge_is_idempotent(spark, small):
     log = inputs.log(spark, small)
     days = merge_plans.batch_dates(log)
     table = new_work_folder(spark, "inventory-twice")
-    v = merge_plans.merge_inventory(spark, table, 0, merge_plans.daily_batch(log, days[0]), days[0])
-    v2 = merge_plans.merge_inventory(spark, table, v, merge_plans.daily_batch(log, days[0]), days[0])
-    assert v2 == v
+    v = 0
+    for day in days[:3]:
+        v = merge_plans.merge_inventory(spark, table, v, merge_plans.daily_batch(log, day), day)
+    before = Counter(spark_rows(merge_plans.read_inventory(spark, table, v)))
+    for day in (days[1], days[0]):
+        v = merge_plans.merge_inventory(spark, table, v, merge_plans.daily_batch(log, day), day)
+    assert Counter(spark_rows(merge_plans.read_inventory(spark, table, v))) == before
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])
