@@ -14,7 +14,7 @@ from countersign.schema import LOG_COLUMNS, REGENERATED_COLUMNS
 from countersign.session import new_work_folder
 from countersign.functions.broadcast import config_is_small
 from countersign.plans.discovery_plans import ASSIGN_ROLES_SQL
-from countersign.plans.sql_snippets import KEYED_LOG_CTE, REGENERATED_CTE
+from countersign.plans.sql_snippets import KEYED_LOG_CTE, MONITOR_TABLES_CTE, REGENERATED_CTE
 from countersign.sources.sinks import write_table
 from countersign.sources.tables import read_table
 from countersign.sources.topics import stream_table
@@ -135,3 +135,20 @@ mappings AS (SELECT '' AS monitor, '' AS from_topic, '' AS to_topic WHERE false)
 {KEYED_LOG_CTE}, {REGENERATED_CTE}
 SELECT * FROM regenerated
 """
+
+MONITOR_SETUP_SQL = f"""
+WITH {MONITOR_TABLES_CTE},
+looping AS (SELECT * FROM roles WHERE cluster_id IN (SELECT monitor FROM monitor_specs)),
+safe AS (SELECT * FROM roles WHERE cluster_id NOT IN (SELECT monitor FROM monitor_specs)),
+rejects AS (
+  SELECT monitor FROM selector_parts WHERE len(parts) < 3
+  UNION ALL SELECT monitor FROM mapping_parts WHERE len(parts) < 2
+)
+SELECT s.monitor,
+       CAST((SELECT count(*) FROM safe x WHERE x.monitor = s.monitor AND x.role = 'source') AS INTEGER) AS sources,
+       CAST((SELECT count(*) FROM safe x WHERE x.monitor = s.monitor AND x.role = 'sink') AS INTEGER) AS sinks,
+       CAST((SELECT count(*) FROM mappings x WHERE x.monitor = s.monitor) AS INTEGER) AS mappings,
+       CAST((SELECT count(*) FROM rejects x WHERE x.monitor = s.monitor) AS INTEGER) AS malformed,
+       CAST((SELECT count(*) FROM looping x WHERE x.monitor = s.monitor) AS INTEGER) AS looping
+FROM monitor_specs s
+"""

@@ -112,3 +112,9 @@ def test_monitor_launch_matches_sql(spark, request, which):
     out = monitor_jobs.monitor_launch(spark, folder)
     cols = [c for c in out.columns if c != "session"]
     assert_same_rows(out, folder, monitor_jobs.MONITOR_LAUNCH_WITHOUT_SESSION_SQL, cols)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_monitor_setup_matches_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same_rows(monitor_jobs.monitor_setup(spark, folder), folder, monitor_jobs.MONITOR_SETUP_SQL)
