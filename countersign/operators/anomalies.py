@@ -33,7 +33,8 @@ def hourly_topic_volumes(log: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("client_type") == "PRODUCER", F.col("msg_count"))), F.lit(0))
         .cast("long").alias("produced"),
         F.coalesce(F.sum(F.when(F.col("client_type") == "CONSUMER", F.col("msg_count"))), F.lit(0))
-        .cast("long").alias("consumed"))
+        .cast("long").alias("consumed")).checkpoint()
+    # The hourly table is materialized once; the span and the grid come from it, not from the log.
     span = per.groupBy("cluster_id", "topic").agg(F.min("window_start").alias("lo"),
                                                   F.max("window_start").alias("hi"))
     grid = span.select("cluster_id", "topic", F.explode(
