@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -142,10 +143,13 @@ def apply_results_batch(spark: SparkSession, table: str, batch: DataFrame, day,
         F.coalesce(F.sum(F.when(F.col("role") == "sink", F.col("msg_count"))), F.lit(0)).cast("long").alias("actual"))
     partial.write.mode("overwrite").parquet(f"{table}/partials/batch={day.isoformat()}")
     partials = spark.read.schema(PARTIALS_SCHEMA).option("basePath", f"{table}/partials").parquet(f"{table}/partials")
-    touched_days = (spark.read.parquet(f"{table}/partials/batch={day.isoformat()}")
-                    .select(utc_day("window_start").alias("window_day")).distinct())
+    # The days this batch touched: a short list of dates, bounded by the calendar.
+    touched_days = [r[0] for r in spark.read.schema(partial.schema).parquet(f"{table}/partials/batch={day.isoformat()}")
+                    .select(utc_day("window_start")).distinct().collect()]
+    if not touched_days:
+        return
     recomputed = (partials.withColumn("window_day", utc_day("window_start"))
-                  .join(F.broadcast(touched_days), "window_day", "left_semi")
+                  .where(F.col("window_day").isin(touched_days))
                   .groupBy("monitor", "topic", "window_start", "window_day")
                   .agg(F.sum("expected").cast("long").alias("expected"), F.sum("actual").cast("long").alias("actual"),
                        F.countDistinct("batch").cast("int").alias("revisions")))
@@ -167,7 +171,12 @@ def delivery_results_merge(spark: SparkSession, folder: str) -> DataFrame:
         apply_results_batch(spark, table, daily_batch(log, day), day, roles, mappings, small=small)
     roles.unpersist()
     mappings.unpersist()
-    results = spark.read.schema(RESULTS_SCHEMA).option("basePath", f"{table}/results").parquet(f"{table}/results")
+    try:
+        results = spark.read.schema(RESULTS_SCHEMA).option("basePath", f"{table}/results").parquet(f"{table}/results")
+    except AnalysisException as e:  # no batch regenerated anything
+        if "PATH_NOT_FOUND" not in str(e):
+            raise
+        results = spark.createDataFrame([], RESULTS_SCHEMA)
     return results.drop("window_day")
 
 
