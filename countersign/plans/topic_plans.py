@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countersign.functions.broadcast import config_is_small
 from countersign.operators import discovery as D
-from countersign.plans import inputs
-from countersign.operators.monitors import expand_mappings, safe_roles, expand_roles
 from countersign.operators import regeneration as R
-from countersign.functions.broadcast import config_is_small
+from countersign.operators.monitors import expand_mappings, expand_roles, safe_roles
+from countersign.plans import inputs
 from countersign.schema import DECODED_SCHEMA, LOG_COLUMNS, RAW_FRAMES_SCHEMA
 from countersign.session import new_work_folder
 from countersign.sources import codec
