@@ -19,13 +19,16 @@ from countersign.schema import LOG_COLUMNS
 REPORT_COLUMNS = [c for c in LOG_COLUMNS if c not in ("msg_id", "arrival_ts")]
 
 
-def distinct_records(log: DataFrame) -> DataFrame:
-    """One row per msg_id.
+def distinct_records(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per msg_id, with ``columns`` (all log columns by default).
 
-    Rows sharing a msg_id are identical, so a distinct over all columns keeps
-    each once; it runs as a partial aggregate, absorbing heavy redelivery.
+    Rows sharing a msg_id are identical, so a distinct over the msg_id and
+    the needed columns keeps each record once; projecting first keeps the
+    shuffle to those columns, and the distinct runs as a partial aggregate,
+    absorbing heavy redelivery.
     """
-    return log.select(*LOG_COLUMNS).distinct()
+    cols = LOG_COLUMNS if columns is None else ["msg_id", *[c for c in columns if c != "msg_id"]]
+    return log.select(*cols).distinct()
 
 
 def duplicate_messages(log: DataFrame) -> DataFrame:
@@ -37,7 +40,7 @@ def duplicate_messages(log: DataFrame) -> DataFrame:
 
 def retry_reports(log: DataFrame) -> DataFrame:
     """Reports sent again under a different msg_id, one row per group of retries."""
-    groups = (distinct_records(log).groupBy(*REPORT_COLUMNS)
+    groups = (distinct_records(log, REPORT_COLUMNS).groupBy(*REPORT_COLUMNS)
               .agg(F.min("msg_id").alias("first_msg_id"), F.count(F.lit(1)).alias("copies")))
     return groups.where(F.col("copies") >= 2).select(
         "first_msg_id", "copies", "cluster_id", "client_type", "topic", "msg_count")

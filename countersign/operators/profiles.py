@@ -17,7 +17,8 @@ def _keyed(log: DataFrame) -> DataFrame:
 
 def client_activity(log: DataFrame) -> DataFrame:
     """Reports, records, first and last time, and reporting processes per client."""
-    return _keyed(distinct_records(log)).groupBy(*KEY).agg(
+    needed = [*KEY, "msg_count", "ts", "session", "client_id"]
+    return _keyed(distinct_records(log, needed)).groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("reports"),
         F.sum("msg_count").cast("long").alias("records"),
         F.min("ts").alias("first_ts"),

@@ -30,7 +30,7 @@ def approx_distinct_clients(log: DataFrame, rsd: float = DISTINCT_RSD) -> DataFr
 def approx_count_percentiles(log: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
     """Approximate median, 90th and 99th percentile of msg_count per topic."""
     q = F.percentile_approx("msg_count", [0.5, 0.9, 0.99], accuracy)
-    per = (distinct_records(log).groupBy(as_text("topic").alias("topic")).agg(q.alias("_q")))
+    per = (distinct_records(log, ["topic", "msg_count"]).groupBy(as_text("topic").alias("topic")).agg(q.alias("_q")))
     return per.select("topic", *[F.col("_q")[i].cast("long").alias(n)
                                  for i, n in enumerate(["p50", "p90", "p99"])])
 
