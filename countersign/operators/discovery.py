@@ -87,8 +87,15 @@ def bounded_stop(log: DataFrame, first: DataFrame, idle_seconds: float | None,
     tb = F.col(tiebreak_col) if tiebreak_col else F.lit(0).cast("long")
     rows = log.where(F.col(order_col).isNotNull()).select(
         F.col(order_col).alias("_o"), tb.alias("_b"), F.col(time_col).alias("_t"))
-    span = rows.agg(F.min("_o").alias("lo"), F.max("_o").alias("hi"),
-                    F.unix_micros(F.min_by("_t", F.struct("_o", "_b"))).alias("start_us")).collect()[0]
+    if carry is None:
+        # Every row belongs to a client, so the first sightings bound the log:
+        # no extra pass over it.
+        span = first.agg(F.min("first_id").alias("lo"), F.max("last_id").alias("hi"),
+                         F.unix_micros(F.min_by("first_seen", F.struct("first_id", "first_tiebreak")))
+                         .alias("start_us")).collect()[0]
+    else:
+        span = rows.agg(F.min("_o").alias("lo"), F.max("_o").alias("hi"),
+                        F.unix_micros(F.min_by("_t", F.struct("_o", "_b"))).alias("start_us")).collect()[0]
     if span["lo"] is None:
         return None
     lo, hi = int(span["lo"]), int(span["hi"])

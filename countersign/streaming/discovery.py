@@ -33,9 +33,11 @@ def _known_before(spark: SparkSession, table: str, batch_id: int) -> DataFrame:
     return df.where(F.col("batch") < batch_id).drop("batch")
 
 
-def _new_in_batch(spark: SparkSession, batch: DataFrame, table: str, batch_id: int) -> DataFrame:
+def _new_in_batch(spark: SparkSession, batch: DataFrame, table: str, batch_id: int,
+                  keep_last: bool = False) -> DataFrame:
+    extra = ["last_id"] if keep_last else []
     first = D.first_sightings(batch).select(*D.KEY, "label", F.col("first_id").alias("first_msg_id"),
-                                            "first_seen")
+                                            "first_seen", *extra)
     known = _known_before(spark, table, batch_id).select(*D.KEY)
     return first.join(known, D.KEY, "left_anti")
 
@@ -89,12 +91,12 @@ def bounded_discovery_stream(spark: SparkSession, log_stream: DataFrame, work: s
         if state is not None and state.get("stop_msg_id") is not None:
             stopped.set()
             return
-        new = _new_in_batch(spark, batch, table, batch_id).cache()
+        new = _new_in_batch(spark, batch, table, batch_id, keep_last=True).cache()
         first = new.select(*D.KEY, "label", F.col("first_msg_id").alias("first_id"),
-                           F.lit(0).cast("long").alias("first_tiebreak"), "first_seen",
-                           F.col("first_msg_id").alias("last_id"))
+                           F.lit(0).cast("long").alias("first_tiebreak"), "first_seen", "last_id")
         stop = D.bounded_stop(batch, first, idle_seconds, limit_seconds, carry=state)
         kept = new if stop is None else new.where(F.col("first_msg_id") <= F.lit(stop[0]))
+        kept = kept.drop("last_id")
         write_batch(kept, table, batch_id)
         latest = kept.agg(F.unix_micros(F.max_by("first_seen", "first_msg_id")).alias("r"),
                           F.unix_micros(F.min_by("first_seen", "first_msg_id")).alias("s")).collect()[0]
