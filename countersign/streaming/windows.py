@@ -48,8 +48,12 @@ def dropped_rows(q: StreamingQuery) -> int:
 
 
 def record_drops(spark: SparkSession, q: StreamingQuery, path: str) -> None:
-    """Side output: the number of rows dropped as too late, as a one-row table."""
-    spark.createDataFrame([(dropped_rows(q),)], "dropped_rows long").write.mode("overwrite").parquet(path)
+    """Side output: rows dropped as too late in this run, appended as ``(run_id, dropped_rows)``.
+
+    A resumed query appends its own row, so the total over runs is the sum.
+    """
+    spark.createDataFrame([(str(q.runId), dropped_rows(q))], "run_id string, dropped_rows long") \
+        .write.mode("append").parquet(path)
 
 
 def drained_path(out: str) -> str:

@@ -148,3 +148,38 @@ def test_metered_reports_are_appended_to_a_log(spark, small):
     assert log.columns == LOG_COLUMNS
     assert log.count() == reports.count() == log.select("msg_id").distinct().count()
     assert log.agg(F.sum("msg_count")).first()[0] == reports.agg(F.sum("msg_count")).first()[0]
+
+
+def test_late_rows_are_dropped_and_counted(spark, tmp_path):
+    import datetime as dt
+
+    from countersign.schema import LOG_SCHEMA, MONITOR_SPECS_SCHEMA
+
+    # Made-up reports: a monitor on one producer; the last report arrives long after the watermark passed it.
+    t0 = dt.datetime(2026, 3, 1)
+    dst = str(tmp_path / "tables")
+    spark.createDataFrame([("m", "east:PRODUCER:t", "", None)], MONITOR_SPECS_SCHEMA) \
+        .write.parquet(f"{dst}/monitor_specs.parquet")
+
+    def report(msg_id, hours):
+        ts = t0 + dt.timedelta(hours=hours)
+        return (msg_id, ts, ts, "east", "east", "PRODUCER", "t", 0, "", "p", "s", 5, 1)
+
+    # Spark judges lateness against the watermark of the previous micro-batch, so the
+    # late report comes two micro-batches after the one that moved the watermark.
+    chunks = [[report(1, 0), report(2, 10)], [report(3, 11)], [report(4, 1)]]
+    base = 1_700_000_000
+    for i, rows in enumerate(chunks):
+        tmp = f"{dst}/_tmp{i}"
+        spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.parquet(tmp)
+        (data,) = glob.glob(f"{tmp}/part-*.parquet")
+        os.makedirs(f"{dst}/monitoring_log.parquet", exist_ok=True)
+        target = f"{dst}/monitoring_log.parquet/chunk-{i}.parquet"
+        shutil.copy(data, target)
+        os.utime(target, (base + i, base + i))
+    work = new_work_folder(spark, "late-rows")
+    out = stream_plans.stream_reconcile(spark, dst, work=work, max_files_per_trigger=1, watermark="1 hour")
+    got = sorted((r.window_start.hour, r.expected) for r in out.collect())
+    assert got == [(0, 5), (10, 5), (11, 5)]
+    dropped = spark.read.parquet(f"{work}/dropped").agg(F.sum("dropped_rows")).first()[0]
+    assert dropped == 1
