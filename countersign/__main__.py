@@ -18,6 +18,7 @@ from countersign.session import build_session
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run the job and write its result."""
     parser = argparse.ArgumentParser(prog="countersign", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="plans module and function, e.g. delivery_plans.reconcile")
     parser.add_argument("folder", help="folder holding the tables as <name>.parquet")

@@ -15,6 +15,7 @@ from countersign.sources.sinks import write_and_read
 
 
 def reconcile_of(log: DataFrame, specs: DataFrame, window_seconds: int | None = A.HOUR) -> DataFrame:
+    """Regenerate every monitor of ``specs`` over ``log`` and reconcile per window (None: whole span)."""
     return A.reconcile(regenerate_all_of(log, specs), window_seconds)
 
 

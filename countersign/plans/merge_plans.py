@@ -104,6 +104,7 @@ def merge_inventory(spark: SparkSession, table: str, version: int, batch: DataFr
 
 
 def read_inventory(spark: SparkSession, table: str, version: int) -> DataFrame:
+    """The inventory as of ``version`` (empty before the first merge)."""
     if version == 0:
         return spark.createDataFrame([], INVENTORY_SCHEMA)
     return spark.read.schema(STORED_INVENTORY_SCHEMA).parquet(f"{table}/v={version}").select(*INVENTORY_COLUMNS)

@@ -17,6 +17,7 @@ from countersign.streaming.runner import run_available
 
 
 def payload(spark: SparkSession, folder: str) -> DataFrame:
+    """The text topic read by the splitting app."""
     return read_table(spark, folder, "payload_records")
 
 

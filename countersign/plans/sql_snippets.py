@@ -76,4 +76,5 @@ def hour_start(col: str, seconds: int = 3600) -> str:
 
 
 def utc_date(col: str) -> str:
+    """UTC calendar date of a timestamp with time zone."""
     return f"CAST(({col}) AT TIME ZONE 'UTC' AS DATE)"

@@ -20,6 +20,7 @@ from countersign.streaming.runner import read_batches, run_available, write_batc
 
 
 def frames(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw monitoring topic."""
     return read_table(spark, folder, "raw_frames")
 
 

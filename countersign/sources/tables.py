@@ -10,6 +10,7 @@ from countersign.schema import TABLE_SCHEMAS
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of table ``name`` in ``folder``."""
     return os.path.join(folder, f"{name}.parquet")
 
 
@@ -27,8 +28,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The monitoring log of ``folder``."""
     return read_table(spark, folder, "monitoring_log")
 
 
 def read_specs(spark: SparkSession, folder: str) -> DataFrame:
+    """The monitor definitions of ``folder``."""
     return read_table(spark, folder, "monitor_specs")

@@ -40,6 +40,7 @@ def stream_topic(spark: SparkSession, path: str, schema: T.StructType,
 
 def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Table ``name`` of ``folder`` read as a stream with its declared schema."""
     return stream_topic(spark, table_location(folder, name), TABLE_SCHEMAS[name], max_files_per_trigger)
 
 

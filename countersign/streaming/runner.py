@@ -59,6 +59,7 @@ def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: float |
 
 
 def batch_folder(table: str, batch_id: int) -> str:
+    """The folder holding one micro-batch's output of ``table``."""
     return os.path.join(table, f"batch={batch_id}")
 
 
