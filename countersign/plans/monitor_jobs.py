@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countersign.functions.broadcast import config_is_small
+from countersign.functions.ids import with_dense_ids
 from countersign.operators import discovery as D
 from countersign.operators import monitors as M
 from countersign.operators import regeneration as R
@@ -83,6 +85,17 @@ def monitor_launch(spark: SparkSession, folder: str) -> DataFrame:
     return launch_monitors(inputs.log(spark, folder), read_table(spark, folder, "monitor_choices"), work)
 
 
+def _last_appended_id(spark: SparkSession, table: str, batch_id: int) -> int | None:
+    """The largest msg_id appended by batches before ``batch_id`` (a replay ignores its own)."""
+    try:
+        df = spark.read.schema("msg_id long, batch long").option("basePath", table).parquet(table)
+    except AnalysisException as e:  # nothing appended yet
+        if "PATH_NOT_FOUND" not in str(e):
+            raise
+        return None
+    return df.where(F.col("batch") < batch_id).agg(F.max("msg_id")).collect()[0][0]
+
+
 def regenerate_stream(log_stream: DataFrame, specs: DataFrame, work: str) -> None:
     """Continuously regenerate every monitor over a log stream and write the output back.
 
@@ -101,12 +114,11 @@ def regenerate_stream(log_stream: DataFrame, specs: DataFrame, work: str) -> Non
         out = R.regenerate_all(batch, roles, mappings, salt=f"batch{batch_id}", small=small)
         write_batch(out, f"{work}/regenerated", batch_id)
         written = spark.read.parquet(f"{work}/regenerated/batch={batch_id}")
-        # New ids above the batch's own; the batch id keeps batches apart.
+        # New consecutive ids above every id read so far: the stream is in msg_id
+        # order and earlier batches' appended ids stay below this batch's rows.
         top = batch.agg(F.max("msg_id")).collect()[0][0]
-        appended = (R.log_columns(written)
-                    .withColumn("msg_id", F.lit((top or 0) + 1) + F.lit(batch_id << 40)
-                                + F.monotonically_increasing_id())
-                    .withColumn("arrival_ts", F.current_timestamp()))
+        base = max(top or 0, _last_appended_id(spark, f"{work}/appended", batch_id) or 0) + 1
+        appended = with_dense_ids(R.log_columns(written), base).withColumn("arrival_ts", F.current_timestamp())
         write_batch(appended.select(*LOG_COLUMNS), f"{work}/appended", batch_id)
 
     run_available(log_stream.writeStream.foreachBatch(regenerate_batch), f"{work}/checkpoint")

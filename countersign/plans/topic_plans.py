@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countersign.functions.broadcast import config_is_small
+from countersign.functions.ids import with_dense_ids
 from countersign.operators import discovery as D
 from countersign.operators import regeneration as R
 from countersign.operators.monitors import expand_mappings, expand_roles, safe_roles
@@ -117,14 +118,9 @@ def client_discovery(spark: SparkSession, folder: str, idle_seconds: float | Non
 
 
 def next_msg_ids(log: DataFrame, rows: DataFrame) -> DataFrame:
-    """Give ``rows`` new msg_ids, distinct and above every msg_id in ``log``.
-
-    ``monotonically_increasing_id`` numbers rows without a sort or shuffle;
-    the ids are unique, and offset by the log's largest id.
-    """
+    """Give ``rows`` new msg_ids: consecutive, distinct and above every msg_id in ``log``."""
     top = log.agg(F.max("msg_id")).collect()[0][0]
-    base = (top if top is not None else 0) + 1
-    return rows.withColumn("msg_id", F.lit(base) + F.monotonically_increasing_id())
+    return with_dense_ids(rows, (top if top is not None else 0) + 1)
 
 
 def append_to_log_of(spark: SparkSession, log: DataFrame, regenerated: DataFrame,

@@ -118,3 +118,26 @@ def test_monitor_launch_matches_sql(spark, request, which):
 def test_monitor_setup_matches_sql(spark, request, which):
     folder = request.getfixturevalue(which)
     assert_same_rows(monitor_jobs.monitor_setup(spark, folder), folder, monitor_jobs.MONITOR_SETUP_SQL)
+
+
+def test_dense_ids_are_consecutive(spark, small):
+    from countersign.functions.ids import with_dense_ids
+
+    rows = spark.read.parquet(f"{small}/monitoring_log.parquet").repartition(5)
+    ids = sorted(r.msg_id for r in with_dense_ids(rows.drop("msg_id"), 1000).select("msg_id").collect())
+    assert ids == list(range(1000, 1000 + rows.count()))
+
+
+def test_appended_ids_stay_above_the_log_across_batches(spark, small, tmp_path):
+    log = inputs.log(spark, small)
+    src = str(tmp_path / "log")
+    for i in range(3):
+        log.where(F.pmod(F.col("msg_id"), F.lit(3)) == i).write.parquet(f"{src}/part{i}")
+    work = new_work_folder(spark, "regen-ids")
+    stream = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", 1).parquet(f"{src}/part*")
+    monitor_jobs.regenerate_stream(stream, inputs.specs(spark, small), work)
+    from countersign.streaming.runner import read_batches
+    appended = read_batches(spark, f"{work}/appended")
+    top = log.agg(F.max("msg_id")).first()[0]
+    assert appended.where(F.col("msg_id") <= top).count() == 0
+    assert appended.select("msg_id").distinct().count() == appended.count() > 0
