@@ -142,11 +142,13 @@ def apply_results_batch(spark: SparkSession, table: str, batch: DataFrame, day,
     partial = regenerated.groupBy("monitor", "topic", window_start("ts", window_seconds).alias("window_start")).agg(
         F.coalesce(F.sum(F.when(F.col("role") == "source", F.col("msg_count"))), F.lit(0)).cast("long").alias("expected"),
         F.coalesce(F.sum(F.when(F.col("role") == "sink", F.col("msg_count"))), F.lit(0)).cast("long").alias("actual"))
+    # The partial is a small aggregate: keep it while it is written and its days are read.
+    partial = partial.persist()
     partial.write.mode("overwrite").parquet(f"{table}/partials/batch={day.isoformat()}")
-    partials = spark.read.schema(PARTIALS_SCHEMA).option("basePath", f"{table}/partials").parquet(f"{table}/partials")
     # The days this batch touched: a short list of dates, bounded by the calendar.
-    touched_days = [r[0] for r in spark.read.schema(partial.schema).parquet(f"{table}/partials/batch={day.isoformat()}")
-                    .select(utc_day("window_start")).distinct().collect()]
+    touched_days = [r[0] for r in partial.select(utc_day("window_start")).distinct().collect()]
+    partial.unpersist()
+    partials = spark.read.schema(PARTIALS_SCHEMA).option("basePath", f"{table}/partials").parquet(f"{table}/partials")
     if not touched_days:
         return
     recomputed = (partials.withColumn("window_day", utc_day("window_start"))
