@@ -233,45 +233,46 @@ _ARROW_SCHEMA = pa.schema([
     ("frame_partition", pa.int32()), ("frame_offset", pa.int64()), ("raw_value", pa.binary()),
 ])
 
-_PASSED = ("frame_id", "arrival_ts", "error", "frame_partition", "frame_offset", "raw_value")
+
+
+_REPORT_FIELDS = ("cluster_id", "cluster_name", "client_type", "topic", "partition_id", "group_id",
+                  "client_id", "session", "msg_count")
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = [f.name for f in _ARROW_SCHEMA]
+    """Decode Arrow batches of frames; id, arrival time and position pass through as Arrow columns."""
     for batch in batches:
-        ids = batch.column("frame_id").to_pylist()
-        arrivals = batch.column("ts").cast(pa.int64()).to_pylist()
         values = batch.column("value").to_pylist()
-        partitions = batch.column("partition_id").to_pylist()
-        offsets = batch.column("log_offset").to_pylist()
-        cols = {k: [] for k in names}
-        for fid, arrival, value, part, offset in zip(ids, arrivals, values, partitions, offsets):
+        cols = {k: [] for k in (*_REPORT_FIELDS, "ts", "error", "raw_value")}
+        for value in values:
             try:
                 if value is None:
                     raise Undecodable("null value")
                 r = decode_report(value)
-                err = None
             except Undecodable as e:
-                r, err = None, str(e)
-            cols["frame_id"].append(fid)
-            cols["arrival_ts"].append(arrival)
-            cols["error"].append(err)
-            cols["frame_partition"].append(part)
-            cols["frame_offset"].append(offset)
-            # The original bytes travel on only for records that failed.
-            cols["raw_value"].append(value if r is None else None)
-            if r is None:
-                for k in names:
-                    if k not in _PASSED:
-                        cols[k].append(None)
-            else:
-                cols["ts"].append(r["millis"] * 1000)
-                for k in ("cluster_id", "cluster_name", "client_type", "topic", "partition_id", "group_id",
-                          "client_id", "session", "msg_count"):
-                    cols[k].append(r[k])
+                for k in _REPORT_FIELDS:
+                    cols[k].append(None)
+                cols["ts"].append(None)
+                cols["error"].append(str(e))
+                # The original bytes travel on only for records that failed.
+                cols["raw_value"].append(value)
+                continue
+            for k in _REPORT_FIELDS:
+                cols[k].append(r[k])
+            cols["ts"].append(r["millis"] * 1000)
+            cols["error"].append(None)
+            cols["raw_value"].append(None)
+        passed = {
+            "frame_id": batch.column("frame_id"),
+            "arrival_ts": batch.column("ts").cast(pa.timestamp("us", tz="UTC")),
+            "frame_partition": batch.column("partition_id"),
+            "frame_offset": batch.column("log_offset"),
+        }
         arrays = []
         for f in _ARROW_SCHEMA:
-            if pa.types.is_timestamp(f.type):
+            if f.name in passed:
+                arrays.append(passed[f.name].cast(f.type))
+            elif pa.types.is_timestamp(f.type):
                 arrays.append(pa.array(cols[f.name], pa.int64()).cast(f.type))
             else:
                 arrays.append(pa.array(cols[f.name], f.type))
