@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countersign.llm.tables import stored, text_or_empty
+from countersign.llm.tables import few, stored, text_or_empty
 
 REMAINDER_BITS = 32
 #: Documents that one block of the fingerprint range may hold on average.
@@ -89,8 +89,8 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
                                  F.unhex(F.sha2(text, 256)).alias("digest")), "text-digests")
     blocks = max(256, digests.count() // BLOCK_DOCUMENTS)
     same = ["fingerprint", "n_bytes", "digest"]
-    groups = (digests.join(repeated_fingerprints(digests, blocks), "fingerprint", "left_semi")
-              .groupBy(same).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")))
+    groups = (digests.groupBy(same).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+              .join(repeated_fingerprints(digests, blocks), "fingerprint", "left_semi"))
     alone = F.col("group_size").isNull()
     keep_id = F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id"))
     return digests.join(stored(groups, "equal-texts"), same, "left").select(
@@ -104,8 +104,8 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
     Of rows that repeat text and ``doc_id``, one stays.
     """
     groups = stored(duplicate_groups(docs).where("group_size > 1"), "duplicates")
-    dropped = groups.where("NOT kept").select(F.col("doc_id").alias("dropped_id"), F.col("text_sha256").alias("dropped_text"))
-    digest = F.sha2(text_or_empty(), 256)
-    rest = docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["dropped_id"]) & (digest == dropped["dropped_text"]), "left_anti")
+    dropped = few(groups.where("NOT kept").select(F.xxhash64("doc_id", "text_sha256").alias("dropped")))
+    text_sha256 = F.sha2(text_or_empty(), 256)
+    rest = docs.join(dropped, F.xxhash64(docs["doc_id"], text_sha256) == F.col("dropped"), "left_anti")
     repeated = groups.where("kept").groupBy("doc_id", "text_sha256").count().where("count > 1")
     return rest if repeated.isEmpty() else rest.dropDuplicates(["doc_id", "text"])

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countersign.llm import exact, hosts, language, lines, mixing, packing, quality
+from countersign.llm import byte_repeats, exact, hosts, jaccard, language, lines, mixing, packing, passages, quality
 from countersign.llm.tables import documents
 
 
@@ -61,3 +61,22 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's lines, how many of them recur in other documents, and a digest of the rest."""
     found = lines.drop_repeated_lines(documents(spark, folder))
     return found.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of each document without the 400-byte strings that occur elsewhere too."""
+    found = byte_repeats.drop_repeated_bytes(documents(spark, folder))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of each document without the 35-word passages that occur elsewhere too."""
+    found = passages.drop_repeated_passages(documents(spark, folder))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate component of each document."""
+    return jaccard.similar_documents(documents(spark, folder))

@@ -14,6 +14,8 @@ from countersign.session import new_work_folder
 #: Text bytes handled at once by the numpy steps; several arrays of eight
 #: bytes per text byte are alive at a time.
 SLICE_BYTES = 1 << 20
+#: Rows of a narrow table that may be broadcast.
+FEW = 1 << 20
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,6 +34,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def few(keys: DataFrame) -> DataFrame:
+    """Send a narrow table of keys to all tasks if it has at most ``FEW`` rows; a longer one is joined by a shuffle."""
+    return F.broadcast(keys) if keys.count() <= FEW else keys
+
+
 def free_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, lengthened until no column of ``df`` has that name."""
     taken = {c.lower() for c in df.columns}
