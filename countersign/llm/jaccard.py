@@ -7,10 +7,10 @@ certainly similar; they form a group and are indexed once.  Groups that share
 index shingles are filtered by size and by how many they share; what passes is
 expanded to its members and verified on their texts.
 
-In a frequent shingle's list, groups are first compared only with the list's
-first group.  Then those still in different components are compared with each
-other, so that every link between components is found without all pairs inside
-them.
+Of the groups that share a shingle, each is first compared with a few chosen
+ones only, in several turns.  Then those still in different components are
+compared with each other, so that every link between components is found without
+all pairs inside them.
 """
 
 from __future__ import annotations
@@ -30,11 +30,13 @@ from countersign.llm.hashing import find_words, prefix_sums, run_hashes, span_ha
 from countersign.llm.tables import few, slices, stored, text_bytes
 
 #: Shingles that the global order puts last, at most; any choice gives the same result.
-FREQUENT = 1 << 17
+FREQUENT = 1 << 20
 #: Keys of shingles and groups in the index have so many bytes.  Equal keys by chance only add candidates.
 KEY_BYTES = 6
 #: Groups of one shingle in one task beyond which its list is spread over several tasks.
 LONG_LIST = 64
+#: Turns in which groups are compared with chosen ones, and how many each list chooses in a turn.
+TURNS, CHOSEN = 2, 4
 
 
 class Similarity(NamedTuple):
@@ -85,20 +87,19 @@ def shingles(texts: pa.Array, words: int, frequent: np.ndarray | None = None) ->
 def frequent_shingles(docs: DataFrame, words: int) -> np.ndarray:
     """The most frequent shingles in order of their hash, counted where a task sees them in several documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, rows = [], 0
+        held: list[np.ndarray] = []
 
         def often() -> pa.RecordBatch:
             values, times = np.unique(np.concatenate(held), return_counts=True)
-            seen = times >= max(4, rows // 500)
+            seen = times > 1
             return pa.RecordBatch.from_arrays([pa.array(values[seen].view(np.int64)), pa.array(times[seen])], names=["shingle", "n"])
 
         for batch in batches:
             for part in slices(batch):
                 held.append(shingles(part.column("text"), words).value)
-                rows += part.num_rows
-                if sum(map(len, held)) > 1 << 22:
+                if sum(map(len, held)) > 1 << 21:
                     yield often()
-                    held, rows = [], 0
+                    held = []
         if held:
             yield often()
 
@@ -144,7 +145,7 @@ def _unpack(held: bytes) -> np.ndarray:
 
 
 def _postings(docs: DataFrame, similarity: Similarity, frequent: Broadcast, parts: int) -> DataFrame:
-    """``shingle`` and ``group`` for all index shingles that more than one group has.
+    """``shingle``, ``group`` and ``place`` (the shingle's, in the group's order) for all index shingles that more than one group has.
 
     Tasks send their entries packed, by parts of the shingles' range.  Long
     lists are shared for certain; their entries are spread by group instead.
@@ -154,28 +155,29 @@ def _postings(docs: DataFrame, similarity: Similarity, frequent: Broadcast, part
 
         def packed() -> pa.RecordBatch:
             entries = np.concatenate(held, axis=1)
-            entries = entries[:, np.lexsort(entries[::-1])]
+            entries = entries[:, np.lexsort(entries[1::-1])]
             new = np.ones(entries.shape[1], bool)
-            new[1:] = (entries[:, 1:] != entries[:, :-1]).any(axis=0)
-            shingle, group = entries[:, new]
+            new[1:] = (entries[:2, 1:] != entries[:2, :-1]).any(axis=0)
+            shingle, group, place = entries[:, new]
             _, first, times = np.unique(shingle, return_index=True, return_counts=True)
             long = np.repeat(times > LONG_LIST, times)
             home = ~long
             home[first] = True
             part = np.concatenate([shingle[home] % np.uint64(parts), np.uint64(parts) + group[long] % np.uint64(parts)]).astype(np.int64)
-            shingle, group = (np.concatenate([x[home], x[long]]) for x in (shingle, group))
+            shingle, group, place = (np.concatenate([x[home], x[long]]) for x in (shingle, group, place))
             order = np.argsort(part, kind="stable")
             numbers, starts = np.unique(part[order], return_index=True)
             runs = np.split(order, starts[1:])
-            return pa.RecordBatch.from_arrays([pa.array(numbers), *(pa.array([_pack(x[r]) for r in runs], pa.binary()) for x in (shingle, group))],
-                                              names=["part", "shingles", "groups"])
+            return pa.RecordBatch.from_arrays([pa.array(numbers), *(pa.array([_pack(x[r]) for r in runs], pa.binary()) for x in (shingle, group)),
+                                               pa.array([place[r].astype(np.uint32).tobytes() for r in runs], pa.binary())], names=["part", "shingles", "groups", "places"])
 
         for batch in batches:
             for rows in slices(batch):
                 found = shingles(rows.column("text"), similarity.words, frequent.value)
                 sizes = np.diff(found.first)
-                indexed = np.arange(len(found.row)) - found.first[found.row] < similarity.prefix(sizes)[found.row]
-                held.append(np.stack([_short(found.value[indexed]), _groups(found, similarity)[1][found.row[indexed]]]))
+                place = np.arange(len(found.row)) - found.first[found.row]
+                indexed = place < similarity.prefix(sizes)[found.row]
+                held.append(np.stack([_short(found.value[indexed]), _groups(found, similarity)[1][found.row[indexed]], place[indexed].astype(np.uint64)]))
                 if sum(h.shape[1] for h in held) > 1 << 20:
                     yield packed()
                     held = []
@@ -184,29 +186,31 @@ def _postings(docs: DataFrame, similarity: Similarity, frequent: Broadcast, part
 
     def merge(runs: pd.DataFrame) -> pd.DataFrame:
         shingle, group = (np.concatenate([_unpack(x) for x in runs[c]]) for c in ("shingles", "groups"))
+        place = np.concatenate([np.frombuffer(x, np.uint32) for x in runs["places"]])
         if runs["part"].iloc[0] < parts:
             order = np.lexsort((group, shingle))
-            shingle, group = shingle[order], group[order]
+            shingle, group, place = shingle[order], group[order], place[order]
             more = np.zeros(len(shingle), bool)
             more[1:] = (shingle[1:] == shingle[:-1]) & (group[1:] != group[:-1])
             _, starts, times = np.unique(shingle, return_index=True, return_counts=True)
             shared = np.repeat(np.add.reduceat(more, starts) > 0, times) if len(starts) else more
             new = more | np.isin(np.arange(len(shingle)), starts)
-            shingle, group = shingle[shared & new], group[shared & new]
-        return pd.DataFrame({"shingle": shingle, "group": group})
+            shingle, group, place = (x[shared & new] for x in (shingle, group, place))
+        return pd.DataFrame({"shingle": shingle, "group": group, "place": place.astype(np.int64)})
 
-    packed = docs.select("text").mapInArrow(build, "part long, shingles binary, groups binary")
-    return packed.groupBy("part").applyInPandas(merge, "shingle long, group long").distinct()
+    packed = docs.select("text").mapInArrow(build, "part long, shingles binary, groups binary, places binary")
+    return packed.groupBy("part").applyInPandas(merge, "shingle long, group long, place long").dropDuplicates(["shingle", "group"])
 
 
-def _passing(shared: DataFrame, sizes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs of groups ``a``, ``b`` whose sizes and number of common index shingles allow a link."""
-    pairs = shared.groupBy("a", "b").agg(F.count("*").alias("common"))
-    for side in "ab":
-        pairs = pairs.join(sizes.select(F.col("group").alias(side), F.col("size").alias(f"size_{side}"), (F.col("size") - F.col("indexed")).alias(f"rest_{side}")), side)
-    most = F.col("common") + F.greatest("rest_a", "rest_b")
-    return pairs.where((100 * F.least("size_a", "size_b") >= similarity.percent * F.greatest("size_a", "size_b"))
-                       & ((100 + similarity.percent) * most >= similarity.percent * (F.col("size_a") + F.col("size_b")))).select("a", "b")
+def _may_link(one: Column | dict[str, Column], other: Column, percent: int) -> Column:
+    """Whether two groups can be similar if this shingle is the first that they share.
+
+    Sizes must be close, and from the shingle's place on, both need enough
+    shingles left.  Every similar pair passes at its first common shingle.
+    """
+    left = F.least(one["size"] - one["place"], other["size"] - other["place"])
+    return ((100 * F.least(one["size"], other["size"]) >= percent * F.greatest(one["size"], other["size"]))
+            & ((100 + percent) * left >= percent * (one["size"] + other["size"])))
 
 
 def _verified(pairs: DataFrame, members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -233,26 +237,44 @@ def _verified(pairs: DataFrame, members: DataFrame, texts: DataFrame, similarity
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long").distinct()
 
 
-def _first_round(postings: DataFrame) -> DataFrame:
-    """Each group with the first group of every list it is in."""
-    heads = stored(postings.groupBy("shingle").agg(F.min("group").alias("b")), "list-heads")
-    return postings.join(heads, "shingle").where("group <> b").select(F.col("group").alias("a"), "b")
+def _in_components(postings: DataFrame, components: DataFrame | None) -> DataFrame:
+    """The index with the ``component`` of each group, without lists that lie in one component."""
+    if components is None:
+        return postings.withColumn("component", F.col("group"))
+    known = postings.drop("component").join(components.withColumnRenamed("node", "group"), "group", "left")
+    known = stored(known.withColumn("component", F.coalesce("component", "group")), "list-components")
+    several = known.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return stored(known.join(stored(several.select("shingle"), "open-lists"), "shingle"), "open-entries")
+
+
+def _with_chosen(entries: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Each group with the groups that its lists choose, if they are in other components.
+
+    A list prefers groups that have the shingle early: few of their shingles are
+    rare, so they resemble the most others.
+    """
+    group = F.struct("group", "component", "size", "place")
+    least = [F.min_by(group, F.struct(F.col("place") * (512 + F.pmod(F.xxhash64("group", F.lit(CHOSEN * turn + k)), F.lit(512))), "group")) for k in range(CHOSEN)]
+    chosen = stored(entries.groupBy("shingle").agg(F.array_distinct(F.array(*least)).alias("chosen")), "chosen-groups")
+    own = {c: F.col(c) for c in ("size", "place")}
+    others = F.filter("chosen", lambda c: (c["component"] != F.col("component")) & _may_link(own, c, percent))
+    pairs = entries.join(chosen, "shingle").withColumn("other", F.explode(others))
+    return pairs.select(F.greatest("group", "other.group").alias("a"), F.least("group", "other.group").alias("b")).distinct()
 
 
-def _second_round(postings: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of groups in one list but in different components.
+def _between_components(entries: DataFrame, percent: int) -> DataFrame:
+    """All pairs of groups in one list but in different components.
 
     One group of each pair lies outside the component that holds most of the list.
     """
-    known = postings.join(components.withColumnRenamed("node", "group"), "group", "left").withColumn("component", F.coalesce("component", "group"))
-    known = stored(known, "list-components")
-    most = (known.groupBy("shingle", "component").count().groupBy("shingle")
-            .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("components")).where("components > 1"))
-    still = stored(known.join(stored(most, "open-lists"), "shingle"), "open-entries")
-    outside = still.where("component <> main").select("shingle", F.col("group").alias("a"), F.col("component").alias("of_a"))
-    inside = still.select("shingle", F.col("group").alias("b"), F.col("component").alias("of_b"), "main")
-    once = (F.col("of_b") == F.col("main")) | (F.col("a") > F.col("b"))
-    return outside.join(inside, "shingle").where((F.col("of_a") != F.col("of_b")) & once).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    most = (entries.groupBy("shingle", "component").count().groupBy("shingle")
+            .agg(F.max_by("component", F.struct("count", "component")).alias("main")))
+    entries = entries.join(stored(most, "main-components"), "shingle")
+    one, other = (F.struct("group", "component", "size", "place").alias(side) for side in ("one", "other"))
+    outside, inside = entries.where("component <> main").select("shingle", one), entries.select("shingle", "main", other)
+    once = (F.col("other.component") == F.col("main")) | (F.col("one.group") > F.col("other.group"))
+    pairs = outside.join(inside, "shingle").where((F.col("one.component") != F.col("other.component")) & once & _may_link(F.col("one"), F.col("other"), percent))
+    return pairs.select(F.greatest("one.group", "other.group").alias("a"), F.least("one.group", "other.group").alias("b")).distinct()
 
 
 def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -261,16 +283,18 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, similarity.words))
     sets = stored(_sets(docs, similarity, frequent), "shingle-sets")
     filled = sets.where("size > 0")
-    indexed = F.col("size") - F.ceil(F.col("size") * similarity.percent / 100) + 1
     members = stored(filled.groupBy("group", "whole", "size").agg(F.min("key").alias("key")), "groups")
-    sizes = members.groupBy("group").agg(F.max("size").alias("size")).withColumn("indexed", indexed)
-    entries = filled.agg(F.sum(indexed)).first()[0] or 0
-    postings = stored(_postings(docs, similarity, frequent, 64 + int(entries) // (1 << 20)), "postings")
-
-    leaders = members.groupBy("group").agg(F.min("key").alias("key"))
-    links = stored(_verified(_passing(_first_round(postings), sizes, similarity), leaders, docs, similarity), "links")
-    candidates = _passing(_second_round(postings, connected_components(links)), sizes, similarity)
-    links = links.unionByName(_verified(candidates, members, docs, similarity))
+    leaders = members.groupBy("group").agg(F.min("key").alias("key"), F.max("size").alias("size"))
+    parts = 64 + (filled.agg(F.sum("size")).first()[0] or 0) // (1 << 22)
+    postings = stored(_postings(docs, similarity, frequent, parts).join(leaders.drop("key"), "group"), "postings")
+    links, components, entries = None, None, postings
+    for turn in range(TURNS):
+        entries = _in_components(entries, components)
+        found = _verified(_with_chosen(entries, turn, similarity.percent), leaders, docs, similarity)
+        links = stored(found if links is None else links.unionByName(found), "similar-groups")
+        components = stored(connected_components(links), "components")
+    left = _between_components(_in_components(entries, components), similarity.percent)
+    links = links.unionByName(_verified(left, members, docs, similarity))
     components = stored(connected_components(links).withColumnRenamed("node", "group"), "components")
     own = F.when(F.col("size") > 0, F.coalesce("component", "group"))
     return stored(sets.join(components, "group", "left").select("doc_id", "key", "size", own.alias("component")), "document-components")
