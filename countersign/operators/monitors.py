@@ -14,6 +14,8 @@ of such mistakes).
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -151,8 +153,8 @@ def topic_lineage(mappings: DataFrame, max_hops: int | None = None) -> DataFrame
         F.array_contains("visited", F.col("current")).alias("cyclic"))
     finished = None
     cached = []
-    limit = max_hops if max_hops is not None else 10_000
-    for step_no in range(limit):
+    # Without a limit every walk still ends, since it stops at the first topic it revisits.
+    for step_no in range(max_hops) if max_hops is not None else itertools.count():
         # Cut the plan every few steps so a long chain does not grow it unboundedly.
         walks = walks.checkpoint() if step_no % 8 == 7 else walks.cache()
         cached.append(walks)

@@ -13,6 +13,8 @@ of the log.  Every monitor sees every row.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -117,6 +119,7 @@ def regenerate_all(log: DataFrame, roles: DataFrame, mappings: DataFrame, salt:
     Output is the multiset union of rewritten source and sink reports over all
     monitors; a client that is both source and sink yields two rows per
     report, repeated log rows stay repeated and unmatched rows yield nothing.
+    Sessions are fresh for every call, or for every ``salt`` if one is given.
     ``row_uid`` numbers the log rows for fresh sessions; by default the
     position-based ``monotonically_increasing_id`` (stable when a task is
     re-run over the same input split).  Streaming plans, which cannot use
@@ -125,7 +128,7 @@ def regenerate_all(log: DataFrame, roles: DataFrame, mappings: DataFrame, salt:
     uid = F.monotonically_increasing_id() if row_uid is None else row_uid
     with_uid = log.withColumn("_uid", uid)
     matched = map_topic(match_roles(with_uid, roles, small=small), mappings, small)
-    return rewrite(matched, salt).select(*REGENERATED_COLUMNS)
+    return rewrite(matched, salt or uuid.uuid4().hex).select(*REGENERATED_COLUMNS)
 
 
 def as_role(log: DataFrame, roles: DataFrame, mappings: DataFrame, role: str, salt: str = "",

@@ -61,14 +61,16 @@ def standby_cluster_ids(log: DataFrame, cluster_name: str) -> list[str]:
 
 
 def replication_delivery(spark: SparkSession, folder: str, standby_cluster_name: str = "dr-standby",
-                         suffix: str = ".replica") -> DataFrame:
+                         suffix: str = ".replica", standby_cluster_id: str | None = None) -> DataFrame:
     """Origin producers versus the replicator on the standby cluster, whole log.
 
-    The standby cluster is the one reported under ``standby_cluster_name``
-    (the smallest id if several are).
+    The standby cluster is the one reported under ``standby_cluster_name``; if
+    several share that name, ``standby_cluster_id`` must say which one.
     """
     log = inputs.log(spark, folder)
-    ids = standby_cluster_ids(log, standby_cluster_name)
+    ids = [standby_cluster_id] if standby_cluster_id else standby_cluster_ids(log, standby_cluster_name)
+    if len(ids) > 1:
+        raise ValueError(f"clusters {', '.join(ids)} share the name {standby_cluster_name}: pass standby_cluster_id")
     if not ids:
         return A.replication_delivery(log.limit(0), "", suffix)
     return A.replication_delivery(log, ids[0], suffix)

@@ -194,7 +194,7 @@ def backfill_monitor(spark: SparkSession, table: str, log: DataFrame, specs: Dat
     s = specs.where(F.col("monitor") == monitor)
     fresh = R.regenerate_all(log, expand_roles(s), expand_mappings(s), small=config_is_small(s)).dropDuplicates(
         ["monitor", "role", "msg_id"])
-    existing = (spark.read.parquet(table).where(F.col("monitor") == monitor)
+    existing = (spark.read.schema(fresh.schema).parquet(table).where(F.col("monitor") == monitor)
                 .select("monitor", "role", "msg_id"))
     new_rows = fresh.join(existing, ["monitor", "role", "msg_id"], "left_anti")
     new_rows.select(*REGENERATED_COLUMNS).write.mode("append").partitionBy("monitor").parquet(table)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,6 +68,9 @@ def launch_monitors(log: DataFrame, choices: DataFrame, work: str, idle_seconds:
         clients = D.bounded_discovery(log, idle_seconds, limit_seconds).select(*D.KEY)
     roles, ignored = D.assign_roles(clients, choices)
     write_table(ignored, f"{work}/ignored")
+    # A monitor must not read its own or another monitor's output.
+    names = choices.select(F.col("monitor").alias("name")).distinct()
+    roles = roles.join(names, F.col("cluster_id") == F.col("name"), "left_anti")
     write_table(roles, f"{work}/roles")
     roles = spark.read.schema(roles.schema).parquet(f"{work}/roles")
     mappings = spark.createDataFrame([], EMPTY_MAPPINGS)
@@ -85,15 +87,9 @@ def monitor_launch(spark: SparkSession, folder: str) -> DataFrame:
     return launch_monitors(inputs.log(spark, folder), read_table(spark, folder, "monitor_choices"), work)
 
 
-def _last_appended_id(spark: SparkSession, table: str, batch_id: int) -> int | None:
-    """The largest msg_id appended by batches before ``batch_id`` (a replay ignores its own)."""
-    try:
-        df = spark.read.schema("msg_id long, batch long").option("basePath", table).parquet(table)
-    except AnalysisException as e:  # nothing appended yet
-        if "PATH_NOT_FOUND" not in str(e):
-            raise
-        return None
-    return df.where(F.col("batch") < batch_id).agg(F.max("msg_id")).collect()[0][0]
+#: Ids of continuously appended reports: above any id that a broker gives, and
+#: one range for each micro-batch, so that a replay gives the same ids again.
+APPENDED_IDS, IDS_PER_BATCH = 1 << 62, 1 << 36
 
 
 def regenerate_stream(log_stream: DataFrame, specs: DataFrame, work: str) -> None:
@@ -111,13 +107,11 @@ def regenerate_stream(log_stream: DataFrame, specs: DataFrame, work: str) -> Non
     small = config_is_small(specs)
 
     def regenerate_batch(batch: DataFrame, batch_id: int) -> None:
-        out = R.regenerate_all(batch, roles, mappings, salt=f"batch{batch_id}", small=small)
+        out = R.regenerate_all(batch, roles, mappings, salt=f"{work}/{batch_id}", small=small)
         write_batch(out, f"{work}/regenerated", batch_id)
         written = spark.read.parquet(f"{work}/regenerated/batch={batch_id}")
-        # New consecutive ids above every id read so far: the stream is in msg_id
-        # order and earlier batches' appended ids stay below this batch's rows.
-        top = batch.agg(F.max("msg_id")).collect()[0][0]
-        base = max(top or 0, _last_appended_id(spark, f"{work}/appended", batch_id) or 0) + 1
+        top = batch.agg(F.max("msg_id")).collect()[0][0] or 0
+        base = max(top + 1, APPENDED_IDS + batch_id * IDS_PER_BATCH)
         appended = with_dense_ids(R.log_columns(written), base).withColumn("arrival_ts", F.current_timestamp())
         write_batch(appended.select(*LOG_COLUMNS), f"{work}/appended", batch_id)
 
@@ -142,7 +136,8 @@ def monitor_regeneration(spark: SparkSession, folder: str, work: str | None = No
 #: Launched monitors' reports without sessions: roles from the form choices
 #: over every discovered client, no topic mappings.
 MONITOR_LAUNCH_WITHOUT_SESSION_SQL = f"""
-WITH roles AS ({ASSIGN_ROLES_SQL}),
+WITH assigned AS ({ASSIGN_ROLES_SQL}),
+roles AS (SELECT * FROM assigned a WHERE NOT EXISTS (SELECT 1 FROM monitor_choices c WHERE c.monitor = a.cluster_id)),
 mappings AS (SELECT '' AS monitor, '' AS from_topic, '' AS to_topic WHERE false),
 {KEYED_LOG_CTE}, {REGENERATED_CTE}
 SELECT * FROM regenerated

@@ -107,7 +107,7 @@ def payload_split_run(spark: SparkSession, folder: str, work: str | None = None,
 
     work = work or new_work_folder(spark, "split-app")
     stream = stream_table(spark, folder, "payload_records", max_files_per_trigger)
-    return run_split_app(spark, stream, payload(spark, folder), work, seed)
+    return run_split_app(spark, stream, work, seed)
 
 
 def payload_split(spark: SparkSession, folder: str, work: str | None = None,

@@ -17,7 +17,6 @@ from countersign.operators import discovery as D
 from countersign.operators.monitors import expand_mappings, expand_roles
 from countersign.plans import inputs
 from countersign.session import new_work_folder
-from countersign.sources.tables import read_table
 from countersign.sources.topics import stream_table
 from countersign.streaming import discovery as SD
 from countersign.streaming import windows as W
@@ -86,7 +85,7 @@ def stream_meter_traffic(spark: SparkSession, folder: str, work: str | None = No
     """Hourly monitoring reports of the text topic, each window written once when closed."""
     work = work or new_work_folder(spark, "live-meter")
     stream = stream_table(spark, folder, "payload_records", max_files_per_trigger)
-    return W.run_meter(spark, stream, read_table(spark, folder, "payload_records"), work, watermark=watermark)
+    return W.run_meter(spark, stream, work, watermark=watermark)
 
 
 def _reconcile_run(spark: SparkSession, folder: str, work: str, max_files_per_trigger: int | None,
@@ -96,13 +95,12 @@ def _reconcile_run(spark: SparkSession, folder: str, work: str, max_files_per_tr
     small = config_is_small(specs)
     stream = stream_table(spark, folder, "monitoring_log", max_files_per_trigger)
     live = W.reconcile_stream(stream, roles, mappings, watermark=watermark, small=small)
-    batch = W.reconcile_stream(inputs.log(spark, folder), roles, mappings, watermark=watermark, small=small)
-    if alerts_only:
-        live, batch = live.where(F.col("status") != "ok"), batch.where(F.col("status") != "ok")
+    wanted = F.col("status") != "ok" if alerts_only else F.lit(True)
+    live = live.where(wanted)
     out = f"{work}/results"
     q = run_available(live.writeStream.format("parquet").outputMode("append"), f"{work}/checkpoint", path=out)
     W.record_drops(spark, q, f"{work}/dropped")
-    W.drain(spark, q, batch, out)
+    W.drain(spark, f"{work}/checkpoint", "expected:long,actual:long", lambda state: W.reconciled_windows(state).where(wanted), out)
     roles.unpersist()
     mappings.unpersist()
     return W.read_windows(spark, out, live.schema)
@@ -131,5 +129,5 @@ def stream_group_consumption(spark: SparkSession, folder: str, work: str | None
     out = f"{work}/parts"
     q = run_available(live.writeStream.format("parquet").outputMode("append"), f"{work}/checkpoint", path=out)
     W.record_drops(spark, q, f"{work}/dropped")
-    W.drain(spark, q, W.group_parts_stream(inputs.log(spark, folder), watermark=watermark), out)
+    W.drain(spark, f"{work}/checkpoint", "records:long", W.group_windows, out)
     return W.group_view(W.read_windows(spark, out, live.schema))

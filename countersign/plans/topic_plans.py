@@ -130,6 +130,7 @@ def append_to_log_of(spark: SparkSession, log: DataFrame, regenerated: DataFrame
     The originals are never rewritten: appended rows go to their own folder
     (a sibling of the log), get fresh msg_ids and the append time as
     arrival time, and a read of the log takes both folders together.
+    ``regenerated`` must be read from stored files.
     """
     rows = next_msg_ids(log, R.log_columns(regenerated)).withColumn("arrival_ts", F.current_timestamp())
     write_table(rows.select(*LOG_COLUMNS), appended_path, mode="append")
@@ -143,7 +144,9 @@ def append_to_log(spark: SparkSession, folder: str) -> DataFrame:
     regenerated = R.regenerate_all(log, safe_roles(expand_roles(specs), specs), expand_mappings(specs),
                                    small=config_is_small(specs))
     work = new_work_folder(spark, "appended")
-    return append_to_log_of(spark, log, regenerated, f"{work}/regenerated")
+    # Ids are given to the stored rows: two scans of files number them alike, two runs of a join may not.
+    written = write_and_read(spark, regenerated, "regenerated")
+    return append_to_log_of(spark, log, written, f"{work}/regenerated")
 
 
 

@@ -63,8 +63,8 @@ def bounded_discovery_stream(spark: SparkSession, log_stream: DataFrame, work: s
     the stopping row is searched with the clock carried from earlier batches
     (the start time and the last reset, kept in ``<work>/clock``); clients
     first seen after the stopping row are left out, and once a row stops
-    discovery the query stops and later rows add nothing.  The run also ends
-    after ``wall_clock_s`` seconds when the stream falls silent.
+    discovery the query stops and later rows add nothing.  A continuous run
+    also ends when no micro-batch finishes for ``wall_clock_s`` seconds.
     """
     table, clock_table = f"{work}/inventory", f"{work}/clock"
     clock_schema = "start_us long, reset_us long, stop_msg_id long"
@@ -106,7 +106,8 @@ def bounded_discovery_stream(spark: SparkSession, log_stream: DataFrame, work: s
             state["reset_us"] = latest["r"]
         if stop is not None:
             state["stop_msg_id"] = stop[0]
-        write_clock(batch_id, state)
+        if state["start_us"] is not None:  # the clock starts at the first report
+            write_clock(batch_id, state)
         new.unpersist()
         if stop is not None:
             stopped.set()
@@ -118,10 +119,11 @@ def bounded_discovery_stream(spark: SparkSession, log_stream: DataFrame, work: s
         q = writer.trigger(processingTime=interval).start()
     else:
         q = writer.trigger(availableNow=True).start()
-    waited = 0.0
-    while q.isActive and not stopped.is_set() and (wall_clock_s is None or waited < wall_clock_s):
+    waited, latest_batch = 0.0, None
+    while q.isActive and not stopped.is_set() and (not interval or wall_clock_s is None or waited < wall_clock_s):
         q.awaitTermination(0.5)
-        waited += 0.5
+        batch = (q.lastProgress or {}).get("batchId") if (q.lastProgress or {}).get("numInputRows") else latest_batch
+        waited, latest_batch = (waited + 0.5 if batch == latest_batch else 0.0), batch
     if q.isActive:
         q.stop()
     if q.exception() is not None:

@@ -28,11 +28,15 @@ def side_reports(sides: DataFrame, cluster_id: str = "lab", watermark: str = "10
     per = (sides.withWatermark("ts", watermark)
            .groupBy(F.window("ts", W.HOUR), "client_type", "topic")
            .agg(F.count(F.lit(1)).alias("msg_count"), F.sum(size).cast("long").alias("total_bytes")))
-    return per.select(F.col("window.start").alias("window_start"), F.lit(cluster_id).alias("cluster_id"),
-                      "client_type", "topic", "msg_count", "total_bytes")
+    return side_windows(per, cluster_id)
 
 
-def run_split_app(spark: SparkSession, stream: DataFrame, batch: DataFrame, work: str,
+def side_windows(counts: DataFrame, cluster_id: str = "lab") -> DataFrame:
+    return counts.select(F.col("window.start").alias("window_start"), F.lit(cluster_id).alias("cluster_id"),
+                         "client_type", "topic", "msg_count", "total_bytes")
+
+
+def run_split_app(spark: SparkSession, stream: DataFrame, work: str,
                   seed: int = 42, watermark: str = "10 minutes") -> tuple[DataFrame, DataFrame]:
     """Route a text-record stream into ``<work>/routes`` (one folder per output topic)
     and meter both sides into ``<work>/reports``.
@@ -49,8 +53,8 @@ def run_split_app(spark: SparkSession, stream: DataFrame, batch: DataFrame, work
                       .writeStream.format("parquet").outputMode("append"),
                       f"{work}/reports-checkpoint", path=reports_out)
     W.record_drops(spark, q, f"{work}/dropped")
-    W.drain(spark, q, side_reports(metered_sides(batch, seed)), reports_out)
-    reports = W.read_windows(spark, reports_out, side_reports(metered_sides(batch.limit(0), seed)).schema)
+    W.drain(spark, f"{work}/reports-checkpoint", "msg_count:long,total_bytes:long", side_windows, reports_out)
+    reports = W.read_windows(spark, reports_out, side_reports(metered_sides(stream, seed)).schema)
     written = spark.read.schema(ROUTES_SCHEMA).parquet(f"{work}/routes").select(
         "record_id", "topic", "key", "value", "ts")
     return written, reports

@@ -7,15 +7,13 @@ micro-batches and restarts.  Rows older than the watermark are dropped by
 Spark and counted from the query progress.
 
 A bounded run (``availableNow``) ends with windows still open, since no
-later record moves the watermark past them.  :func:`drain` closes them once
-the input is exhausted: it computes exactly the windows the stream has not
-emitted (those ending after the final watermark) from the same input, in
-batch, and appends them.
+later record moves the watermark past them.  :func:`drain` reads them from the
+query's checkpointed state once the input is exhausted.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,15 +27,6 @@ from countersign.streaming.runner import continuous_trigger, read_batches, run_a
 HOUR = "1 hour"
 
 
-def final_watermark(q: StreamingQuery) -> dt.datetime | None:
-    """The event-time watermark after the last micro-batch of ``q``, or None."""
-    for progress in reversed(q.recentProgress or []):
-        mark = (progress.get("eventTime") or {}).get("watermark")
-        if mark:
-            return dt.datetime.fromisoformat(mark.replace("Z", "+00:00"))
-    return None
-
-
 def dropped_rows(q: StreamingQuery) -> int:
     """Rows the stateful operators dropped as later than the watermark."""
     total = 0
@@ -62,40 +51,44 @@ def drained_path(out: str) -> str:
     return out.rstrip("/") + "-drained"
 
 
-def drain(spark: SparkSession, q: StreamingQuery, batch_result: DataFrame, out: str,
-          window_width_seconds: int = 3600) -> None:
-    """Write the windows a finished bounded run left open.
+def drain(spark: SparkSession, checkpoint: str, counts: str, finish: Callable[[DataFrame], DataFrame], out: str) -> None:
+    """Write the windows that a finished bounded run left open.
 
-    ``batch_result`` is the same aggregation computed in batch over the same
-    input, with a ``window_start`` column; windows ending after the final
-    watermark are the ones the stream never emitted.  They replace any
-    earlier drain, since a resumed run emits some of them itself.  A
-    continuously running job (see :data:`~countersign.streaming.runner.TRIGGER_CONF`)
-    is not drained: its open windows stay in the checkpointed state and close
-    as the watermark passes them.
+    They are the rows of the query's state: grouping columns and, in order, the
+    aggregates that ``counts`` names.  ``finish`` turns them into results.  They
+    replace those of an earlier run, since a resumed query emits or keeps them
+    itself.  A continuously running job (see
+    :data:`~countersign.streaming.runner.TRIGGER_CONF`) is not drained: its open
+    windows close as the watermark passes them.
     """
     if continuous_trigger(spark):
-        spark.createDataFrame([], batch_result.schema).write.mode("overwrite").parquet(drained_path(out))
+        state = None
+    else:
+        try:
+            state = spark.read.format("statestore").load(checkpoint)
+        except Exception as e:  # no micro-batch ever ran
+            if "STDS_" not in str(e):
+                raise
+            state = None
+    if state is None:
         return
-    mark = final_watermark(q)
-    end_us = F.unix_micros("window_start") + F.lit(window_width_seconds * 1_000_000)
-    rest = batch_result
-    if mark is not None:
-        # Windows ending at or before the watermark were emitted by the stream.
-        rest = batch_result.where(end_us > F.lit(int(round(mark.timestamp() * 1_000_000))))
-    rest.write.mode("overwrite").parquet(drained_path(out))
+    finish(state.select("key.*", F.col("value").cast(f"struct<{counts}>").alias("value")).select("*", "value.*").drop("value")) \
+        .write.mode("overwrite").parquet(drained_path(out))
 
 
-def read_windows(spark: SparkSession, out: str, schema) -> DataFrame:
-    """The windows a stream emitted together with those drained at the end."""
-    emitted = spark.read.schema(schema).parquet(out)
+def read_drained(spark: SparkSession, out: str, schema) -> DataFrame:
+    """The windows drained at the end of the latest run; none if nothing was left open."""
     try:
-        drained = spark.read.schema(schema).parquet(drained_path(out))
-    except Exception as e:  # nothing was left open
+        return spark.read.schema(schema).parquet(drained_path(out))
+    except Exception as e:
         if "PATH_NOT_FOUND" not in str(e):
             raise
-        return emitted
-    return emitted.unionByName(drained)
+        return spark.createDataFrame([], schema)
+
+
+def read_windows(spark: SparkSession, out: str, schema) -> DataFrame:
+    """The windows a stream emitted together with those drained at the end."""
+    return spark.read.schema(schema).parquet(out).unionByName(read_drained(spark, out, schema))
 
 
 def meter_stream(records: DataFrame, cluster_id: str = "lab", client_type: str = "CONSUMER",
@@ -105,11 +98,15 @@ def meter_stream(records: DataFrame, cluster_id: str = "lab", client_type: str =
     per = (records.withWatermark("ts", watermark)
            .groupBy(F.window("ts", width), "topic")
            .agg(F.count(F.lit(1)).alias("msg_count"), F.sum(size).cast("long").alias("total_bytes")))
-    return per.select(F.col("window.start").alias("window_start"), F.lit(cluster_id).alias("cluster_id"),
-                      F.lit(client_type).alias("client_type"), "topic", "msg_count", "total_bytes")
+    return metered_windows(per, cluster_id, client_type)
+
 
+def metered_windows(counts: DataFrame, cluster_id: str, client_type: str) -> DataFrame:
+    return counts.select(F.col("window.start").alias("window_start"), F.lit(cluster_id).alias("cluster_id"),
+                         F.lit(client_type).alias("client_type"), "topic", "msg_count", "total_bytes")
 
-def run_meter(spark: SparkSession, stream: DataFrame, batch: DataFrame, work: str,
+
+def run_meter(spark: SparkSession, stream: DataFrame, work: str,
               cluster_id: str = "lab", client_type: str = "CONSUMER", watermark: str = "10 minutes") -> DataFrame:
     """Meter a record stream into ``<work>/reports`` and append the reports to the
     monitoring log ``<work>/monitoring_log``; returns all reports.
@@ -129,12 +126,11 @@ def run_meter(spark: SparkSession, stream: DataFrame, batch: DataFrame, work: st
     q = run_available(meter_stream(stream, cluster_id, client_type, watermark=watermark)
                       .writeStream.outputMode("append").foreachBatch(per_batch), f"{work}/checkpoint")
     record_drops(spark, q, f"{work}/dropped")
-    drain(spark, q, X.meter(batch, cluster_id, client_type), out)
-    schema = X.meter(batch.limit(0), cluster_id, client_type).schema
-    drained = spark.read.schema(schema).parquet(drained_path(out))
+    drain(spark, f"{work}/checkpoint", "msg_count:long,total_bytes:long", lambda state: metered_windows(state, cluster_id, client_type), out)
+    schema = meter_stream(stream, cluster_id, client_type).schema
+    drained = read_drained(spark, out, schema)
     X.reports_as_log(drained).write.mode("overwrite").parquet(drained_path(log_out))
-    emitted = read_batches(spark, out, schema=schema)
-    return emitted.unionByName(spark.read.schema(schema).parquet(drained_path(out)))
+    return read_batches(spark, out, schema=schema).unionByName(drained)
 
 
 def reconcile_stream(log: DataFrame, roles: DataFrame, mappings: DataFrame, width: str = HOUR,
@@ -149,9 +145,14 @@ def reconcile_stream(log: DataFrame, roles: DataFrame, mappings: DataFrame, widt
     per = regenerated.groupBy("monitor", "topic", F.window("ts", width)).agg(
         F.coalesce(F.sum(F.when(F.col("role") == "source", F.col("msg_count"))), F.lit(0)).cast("long").alias("expected"),
         F.coalesce(F.sum(F.when(F.col("role") == "sink", F.col("msg_count"))), F.lit(0)).cast("long").alias("actual"))
-    return per.select("monitor", "topic", F.col("window.start").alias("window_start"), "expected", "actual",
-                      (F.col("actual") - F.col("expected")).alias("delta")).withColumn(
-        "status", delivery_status("delta"))
+    return reconciled_windows(per)
+
+
+def reconciled_windows(counts: DataFrame) -> DataFrame:
+    """Expected, actual, difference and status of each monitor, topic and window; missing counts are 0."""
+    expected, actual = (F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("expected", "actual"))
+    return counts.select("monitor", "topic", F.col("window.start").alias("window_start"), expected, actual).withColumn(
+        "delta", F.col("actual") - F.col("expected")).withColumn("status", delivery_status("delta"))
 
 
 def group_parts_stream(log: DataFrame, width: str = HOUR, watermark: str = "72 hours") -> DataFrame:
@@ -169,8 +170,11 @@ def group_parts_stream(log: DataFrame, width: str = HOUR, watermark: str = "72 h
     t = t.withColumn("group_id", F.when(F.col("client_type") == "PRODUCER", F.lit("")).otherwise(F.col("group_id")))
     per = t.groupBy("cluster_id", "topic", "client_type", "group_id", F.window("ts", width)).agg(
         F.sum("msg_count").cast("long").alias("records"))
-    return per.select("cluster_id", "topic", "client_type", "group_id",
-                      F.col("window.start").alias("window_start"), "records")
+    return group_windows(per)
+
+
+def group_windows(counts: DataFrame) -> DataFrame:
+    return counts.select("cluster_id", "topic", "client_type", "group_id", F.col("window.start").alias("window_start"), "records")
 
 
 def group_view(parts: DataFrame) -> DataFrame:

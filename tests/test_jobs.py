@@ -131,8 +131,9 @@ def test_dense_ids_are_consecutive(spark, small):
 def test_appended_ids_stay_above_the_log_across_batches(spark, small, tmp_path):
     log = inputs.log(spark, small)
     src = str(tmp_path / "log")
-    for i in range(3):
-        log.where(F.pmod(F.col("msg_id"), F.lit(3)) == i).write.parquet(f"{src}/part{i}")
+    third, two_thirds = log.approxQuantile("msg_id", [1 / 3, 2 / 3], 0.0)
+    for i, part in enumerate((F.col("msg_id") <= third, F.col("msg_id").between(third + 1, two_thirds), F.col("msg_id") > two_thirds)):
+        log.where(part).write.parquet(f"{src}/part{i}")
     work = new_work_folder(spark, "regen-ids")
     stream = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", 1).parquet(f"{src}/part*")
     monitor_jobs.regenerate_stream(stream, inputs.specs(spark, small), work)
