@@ -7,7 +7,9 @@ Pieces then find their place by their rank among those of their length.
 
 from __future__ import annotations
 
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -23,6 +25,9 @@ from countersign.llm.tables import slices, stored
 
 #: Pieces of one length are ranked in this many parts, so that no length has to fit into one task.
 PARTS = 256
+#: Words whose tokens a worker remembers, about; they take some 150 bytes each.
+KNOWN_WORDS = 1 << 20
+_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def complement(counts: np.ndarray, gap: int) -> tuple[int, ...] | None:
@@ -106,14 +111,25 @@ def places(patterns: list[tuple[tuple[int, ...], int]]) -> pd.DataFrame:
 
 
 @cache
-def _tokenizer(path: str) -> Tokenizer:
-    return Tokenizer.from_file(path)
+def _tokenizer(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
+    """The tokenizer and the ids of words that this process has met."""
+    return Tokenizer.from_file(path), {}
 
 
 def tokenized(texts: list[str | None], path: str) -> list[np.ndarray]:
-    """Token ids of each text."""
-    encoded = _tokenizer(path).encode_batch_fast([t or "" for t in texts], add_special_tokens=False)
-    return [np.array(e.ids, np.uint32) for e in encoded]
+    """Token ids of each text, for tokenizers whose tokens never span or hold white space.
+
+    Words, with whatever is attached to them, are tokenized once and looked up
+    from then on.
+    """
+    tokenizer, known = _tokenizer(path)
+    words = [_WORD.findall(t or "") for t in texts]
+    if len(known) > KNOWN_WORDS:
+        known.clear()
+    new = [w for w in set().union(*words) if w not in known]
+    for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        known[word] = array("I", found.ids).tobytes()
+    return [np.frombuffer(b"".join([known[w] for w in held]), np.uint32) for held in words]
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, size: int, end_id: int, keep_ids: bool = False) -> DataFrame:
