@@ -7,6 +7,7 @@ Pieces then find their place by their rank among those of their length.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from array import array
@@ -112,7 +113,11 @@ def places(patterns: list[tuple[tuple[int, ...], int]]) -> pd.DataFrame:
 
 @cache
 def _tokenizer(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    """The tokenizer and the ids of words that this process has met."""
+    """The tokenizer and the ids of words that this process has met.
+
+    Each task has one core, so the tokenizer starts no threads of its own.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Tokenizer.from_file(path), {}
 
 
