@@ -11,6 +11,7 @@ import os
 import re
 import zlib
 from array import array
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 
@@ -28,31 +29,59 @@ from countersign.llm.tables import slices, stored
 PARTS = 256
 #: Words whose tokens a worker remembers, about; they take some 150 bytes each.
 KNOWN_WORDS = 1 << 20
+#: Length and rank in one number: there are fewer pieces of one length than this.
+_LENGTH = 1 << 48
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
-def complement(counts: np.ndarray, gap: int) -> tuple[int, ...] | None:
-    """One, two or three available lengths that add up to ``gap``, or None.
+class Lengths:
+    """How many pieces of each length are left, and an index of their sums.
 
-    ``counts[n]`` is the number of pieces of length ``n``.
+    Bit ``n`` of ``held`` is set while length ``n`` is available, and bit
+    ``size - n`` of ``mirrored``.  Shifted against each other, they show every
+    pair with a given sum at once.
     """
-    if gap < len(counts) and counts[gap]:
-        return (gap,)
 
-    def pair(total: int) -> tuple[int, int] | None:
-        low = np.arange(1, total // 2 + 1)
-        fits = (counts[low] > 0) & (counts[total - low] > (low == total - low))
-        return (int(total - low[fits.argmax()]), int(low[fits.argmax()])) if fits.any() else None
-
-    if found := pair(gap):
-        return found
-    for first in np.flatnonzero(counts[: max(gap - 1, 0)])[::-1]:
-        counts[first] -= 1
-        found = pair(gap - int(first))
-        counts[first] += 1
-        if found:
-            return int(first), *found
-    return None
+    def __init__(self, counts: np.ndarray) -> None:
+        self.size, self.counts = len(counts) - 1, [0] * len(counts)
+        self.held = self.mirrored = 0
+        for length in np.flatnonzero(counts).tolist():
+            self.add(length, int(counts[length]))
+
+    def add(self, length: int, pieces: int) -> None:
+        """Put back ``pieces`` of a length, or take them if negative."""
+        before = self.counts[length]
+        self.counts[length] += pieces
+        if (before > 0) != (self.counts[length] > 0):
+            self.held ^= 1 << length
+            self.mirrored ^= 1 << (self.size - length)
+
+    def pair(self, total: int) -> tuple[int, int] | None:
+        """Two available lengths with this sum, the most unequal ones."""
+        fits = self.held & (self.mirrored >> (self.size - total))
+        if total % 2 == 0 and self.counts[total // 2] == 1:
+            fits &= ~(1 << total // 2)
+        low = (fits & -fits).bit_length() - 1
+        return (total - low, low) if fits else None
+
+    def complement(self, gap: int) -> tuple[int, ...] | None:
+        """One, two or three available lengths that add up to ``gap``, or None."""
+        if self.counts[gap]:
+            return (gap,)
+        if found := self.pair(gap):
+            return found
+        firsts = self.held & ((1 << max(gap - 1, 0)) - 1)
+        while firsts:
+            first = firsts.bit_length() - 1
+            if 3 * first < gap:  # the longest of three is a third at least
+                return None
+            self.add(first, -1)
+            found = self.pair(gap - first)
+            self.add(first, 1)
+            if found:
+                return first, *found
+            firsts ^= 1 << first
+        return None
 
 
 def plan_packing(counts: np.ndarray, size: int) -> list[tuple[tuple[int, ...], int]]:
@@ -62,30 +91,32 @@ def plan_packing(counts: np.ndarray, size: int) -> list[tuple[tuple[int, ...], i
     last.  What finds none goes, longest first, into the fullest sequence with
     room for it.
     """
-    counts, patterns, rest = counts.astype(np.int64).copy(), [], np.zeros(size + 1, np.int64)
+    left, patterns, rest = Lengths(counts), [], [0] * (size + 1)
     for length in range(size, 0, -1):
-        while counts[length]:
-            counts[length] -= 1
-            found = () if length == size else complement(counts, size - length)
-            counts[length] += 1
+        while left.counts[length]:
+            left.add(length, -1)
+            found = () if length == size else left.complement(size - length)
+            left.add(length, 1)
             if found is None:
-                rest[length], counts[length] = counts[length], 0
+                rest[length] = left.counts[length]
+                left.add(length, -rest[length])
                 break
-            lengths, times = np.unique((length, *found), return_counts=True)
-            turns = int((counts[lengths] // times).min())
-            counts[lengths] -= turns * times
+            times = Counter((length, *found))
+            turns = min(left.counts[n] // k for n, k in times.items())
+            for n, k in times.items():
+                left.add(n, -turns * k)
             patterns.append(((length, *found), turns))
     open_: dict[int, list[list]] = {}  # by room left: [pattern, number of sequences]
     for length in range(size, 0, -1):
         while rest[length]:
             room = min((r for r in open_ if r >= length), default=size)
-            pattern, turns = open_[room].pop() if room in open_ else ((), int(rest[length]))
+            pattern, turns = open_[room].pop() if room in open_ else ((), rest[length])
             if room in open_ and not open_[room]:
                 del open_[room]
-            used = min(turns, int(rest[length]))
+            used = min(turns, rest[length])
             if not pattern:  # new sequences take as many of this length as they hold
                 each = min(size // length, used)
-                used = int(rest[length]) // each
+                used = rest[length] // each
                 pattern, length_used = (length,) * each, used * each
             else:
                 pattern, length_used = (*pattern, length), used
@@ -175,20 +206,19 @@ def pack(docs: DataFrame, tokenizer_path: str, size: int = 4096, end_id: int = 1
     pieces = pieces.withColumn("part", part)
     found = pieces.groupBy("length", "part").count().toPandas().sort_values(["length", "part"], ignore_index=True)
     found["before"] = found.groupby("length")["count"].cumsum() - found["count"]
+    before = np.zeros((size + 1, PARTS), np.int64)
+    before[found["length"], found["part"]] = found["before"]
     counts = np.bincount(found["length"], weights=found["count"], minlength=size + 1).astype(np.int64)
-    planned = places(plan_packing(counts, size))
-    starts = docs.sparkSession.sparkContext.broadcast(
-        ({(r.length, r.part): r.before for r in found.itertuples()}, {n: g for n, g in planned.groupby("length")}))
+    planned = places(plan_packing(counts, size)).sort_values(["length", "first"], ignore_index=True)
+    starts = docs.sparkSession.sparkContext.broadcast((before, planned))
 
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        before, spans = starts.value
-        for frame in frames:
-            for (length, part), rows in frame.groupby(["length", "part"]):
-                rank = rows["rank"].to_numpy() - 1 + before[length, part]
-                span = spans[length]
-                k = np.searchsorted(span["first"].to_numpy(), rank, "right") - 1
-                yield rows.assign(sequence_id=span["sequence"].to_numpy()[k] + rank - span["first"].to_numpy()[k],
-                                  offset=span["offset"].to_numpy()[k]).drop(columns=["part", "rank"])
+        before, planned = starts.value
+        key, first, sequence, offset = (x.to_numpy(np.int64) for x in (planned["length"] * _LENGTH + planned["first"], planned["first"], planned["sequence"], planned["offset"]))
+        for rows in frames:
+            rank = rows["rank"].to_numpy() - 1 + before[rows["length"], rows["part"]]
+            k = np.searchsorted(key, rows["length"].to_numpy() * _LENGTH + rank, "right") - 1
+            yield rows.assign(sequence_id=sequence[k] + rank - first[k], offset=offset[k]).drop(columns=["part", "rank"])
 
     ranked = pieces.withColumn("rank", F.row_number().over(Window.partitionBy("length", "part").orderBy("doc_id", "piece")).cast("long"))
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.drop("part").schema)
