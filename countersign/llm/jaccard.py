@@ -104,8 +104,8 @@ def frequent_shingles(docs: DataFrame, words: int) -> np.ndarray:
             yield often()
 
     counted = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = counted.orderBy(F.desc("n"), "shingle").limit(FREQUENT).toPandas()
-    return np.sort(top["shingle"].to_numpy(np.int64).view(np.uint64))
+    top = counted.orderBy(F.desc("n"), "shingle").limit(FREQUENT).select("shingle").toArrow()
+    return np.sort(top["shingle"].to_numpy().view(np.uint64))
 
 
 def _short(keys: np.ndarray) -> np.ndarray:
