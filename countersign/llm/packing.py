@@ -204,7 +204,7 @@ def pack(docs: DataFrame, tokenizer_path: str, size: int = 4096, end_id: int = 1
     pieces = stored(cut_pieces(docs, tokenizer_path, size, end_id, keep_ids), "token-pieces")
     part = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(PARTS)).cast("int")
     pieces = pieces.withColumn("part", part)
-    found = pieces.groupBy("length", "part").count().toPandas().sort_values(["length", "part"], ignore_index=True)
+    found = pieces.groupBy("length", "part").count().toArrow().to_pandas().sort_values(["length", "part"], ignore_index=True)
     found["before"] = found.groupby("length")["count"].cumsum() - found["count"]
     before = np.zeros((size + 1, PARTS), np.int64)
     before[found["length"], found["part"]] = found["before"]
