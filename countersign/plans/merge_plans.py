@@ -3,8 +3,8 @@
 Tables are Parquet folders.  Updates use two Spark idioms that make a rerun
 harmless: dynamic partition overwrite (a job rewrites exactly the partitions
 its output touches) and insert-only merges (an anti join keeps keys that are
-already present).  Daily batches are the log rows of one UTC arrival date;
-the jobs apply them in date order, as a daily scheduler would.
+already present).  Daily batches are the log rows of one UTC arrival date; all
+batches that wait are applied by one job, however many days they are.
 """
 
 from __future__ import annotations
@@ -36,70 +36,53 @@ def batch_dates(log: DataFrame) -> list:
     return [r["d"] for r in rows]
 
 
-def daily_batch(log: DataFrame, day) -> DataFrame:
-    """The log rows that arrived on UTC date ``day``.
+def daily_batches(log: DataFrame, days: list) -> DataFrame:
+    """The log rows that arrived on the UTC dates ``days``, with that date as ``batch``.
 
-    Written as a range on ``arrival_ts`` so the predicate reaches the Parquet
-    scan (row-group statistics, and partition pruning when the log is stored
-    by arrival date) instead of evaluating a date function on every row.
+    The dates' range on ``arrival_ts`` reaches the Parquet scan (row-group
+    statistics, and partition pruning when the log is stored by arrival date).
     """
-    start = dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc)
-    lo = int(start.timestamp()) * 1_000_000
-    hi = lo + MICROS_PER_DAY
-    return log.where((F.col("arrival_ts") >= F.timestamp_micros(F.lit(lo)))
-                     & (F.col("arrival_ts") < F.timestamp_micros(F.lit(hi))))
+    first, last = (int(dt.datetime.combine(d, dt.time(), tzinfo=dt.timezone.utc).timestamp()) * 1_000_000 for d in (min(days), max(days)))
+    arrived = log.where((F.col("arrival_ts") >= F.timestamp_micros(F.lit(first)))
+                        & (F.col("arrival_ts") < F.timestamp_micros(F.lit(last + MICROS_PER_DAY))))
+    return arrived.withColumn("batch", utc_day("arrival_ts")).where(F.col("batch").isin(days))
 
 
 # ------------------------------------------------------------ client inventory
 
 INVENTORY_SCHEMA = ("cluster_id string, client_type string, topic string, label string, first_seen timestamp, "
                     "last_seen timestamp, reports long, records long, first_batch date")
-#: The stored table also keeps, per client, the batch dates merged into it.
-STORED_INVENTORY_SCHEMA = INVENTORY_SCHEMA + ", batches array<date>"
 INVENTORY_COLUMNS = [c.split()[0] for c in INVENTORY_SCHEMA.split(", ")]
 
 
-def _batch_clients(batch: DataFrame, day) -> DataFrame:
-    d = batch.select(*[F.coalesce(c, F.lit("")).alias(c) for c in KEY], "msg_id", "arrival_ts", "msg_count").distinct()
+def _batch_clients(batches: DataFrame) -> DataFrame:
+    d = batches.select(*[F.coalesce(c, F.lit("")).alias(c) for c in KEY], "msg_id", "arrival_ts", "msg_count", "batch").distinct()
     return d.groupBy(*KEY).agg(
         F.min("arrival_ts").alias("first_seen"), F.max("arrival_ts").alias("last_seen"),
-        F.count(F.lit(1)).alias("reports"), F.sum("msg_count").cast("long").alias("records"),
-    ).withColumn("label", client_label(*KEY)).withColumn("first_batch", F.lit(day))
+        F.count(F.lit(1)).alias("reports"), F.sum("msg_count").cast("long").alias("records"), F.min("batch").alias("first_batch"))
 
 
-def merge_inventory(spark: SparkSession, table: str, version: int, batch: DataFrame, day) -> int:
-    """Merge one daily batch into the inventory; returns the new version number.
+def merge_inventory(spark: SparkSession, table: str, version: int, log: DataFrame, days: list) -> int:
+    """Merge the daily batches ``days`` of the log into the inventory; returns the new version number.
 
-    Each version is a folder ``v=<n>`` written by one job: the previous
-    version full-outer-joined with the batch's per-client aggregate on the
-    client key, so existing clients are updated (times widened, counts added)
-    and new ones inserted.  Every client row carries the batch dates merged
-    into it; a client whose row already holds ``day`` keeps its values, so
-    merging a batch again leaves the table unchanged.
+    Each version is a folder ``v=<n>``: the previous one's clients together with
+    those of the batches, times widened and counts added.  ``merged/v=<n>``
+    lists the dates that it holds; those are left out, so merging a batch again
+    changes nothing.
     """
-    if version > 0:
-        current = spark.read.schema(STORED_INVENTORY_SCHEMA).parquet(f"{table}/v={version}")
-    else:
-        current = spark.createDataFrame([], STORED_INVENTORY_SCHEMA)
-    c, n = current.alias("c"), _batch_clients(batch, day).alias("n")
-    seen = F.coalesce(F.array_contains("c.batches", F.lit(day)), F.lit(False))
-    fresh = F.col("n.reports").isNotNull() & ~seen
-
-    def add(name):
-        return F.coalesce(F.col(f"c.{name}"), F.lit(0)) + F.when(fresh, F.col(f"n.{name}")).otherwise(F.lit(0))
-
-    merged = c.join(n, KEY, "full").select(
-        *KEY,
-        F.coalesce("c.label", "n.label").alias("label"),
-        F.when(fresh, F.least("c.first_seen", "n.first_seen")).otherwise(F.col("c.first_seen")).alias("first_seen"),
-        F.when(fresh, F.greatest("c.last_seen", "n.last_seen")).otherwise(F.col("c.last_seen")).alias("last_seen"),
-        add("reports").alias("reports"),
-        add("records").alias("records"),
-        F.when(fresh, F.least("c.first_batch", "n.first_batch")).otherwise(F.col("c.first_batch")).alias("first_batch"),
-        F.when(fresh, F.array_union(F.coalesce("c.batches", F.array().cast("array<date>")), F.array(F.lit(day))))
-         .otherwise(F.col("c.batches")).alias("batches"))
-    # A failed attempt may leave a partial version folder; a retry replaces it.
-    merged.write.mode("overwrite").parquet(f"{table}/v={version + 1}")
+    held = [r["batch"] for r in spark.read.schema("batch date").parquet(f"{table}/merged/v={version}").collect()] if version else []
+    waiting = sorted(set(days) - set(held))
+    if not waiting:
+        return version
+    clients = _batch_clients(daily_batches(log, waiting))
+    if version:
+        clients = read_inventory(spark, table, version).select(*clients.columns).unionByName(clients)
+    merged = clients.groupBy(*KEY).agg(
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+        F.sum("reports").alias("reports"), F.sum("records").alias("records"), F.min("first_batch").alias("first_batch"))
+    # A failed attempt may leave a partial version; a retry replaces it.
+    merged.withColumn("label", client_label(*KEY)).select(*INVENTORY_COLUMNS).write.mode("overwrite").parquet(f"{table}/v={version + 1}")
+    spark.createDataFrame([(d,) for d in held + waiting], "batch date").coalesce(1).write.mode("overwrite").parquet(f"{table}/merged/v={version + 1}")
     return version + 1
 
 
@@ -107,82 +90,76 @@ def read_inventory(spark: SparkSession, table: str, version: int) -> DataFrame:
     """The inventory as of ``version`` (empty before the first merge)."""
     if version == 0:
         return spark.createDataFrame([], INVENTORY_SCHEMA)
-    return spark.read.schema(STORED_INVENTORY_SCHEMA).parquet(f"{table}/v={version}").select(*INVENTORY_COLUMNS)
+    return spark.read.schema(INVENTORY_SCHEMA).parquet(f"{table}/v={version}")
 
 
 def inventory_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The client inventory after merging every daily batch, in date order."""
+    """The client inventory after merging every daily batch."""
     log = inputs.log(spark, folder)
     table = new_work_folder(spark, "inventory")
-    version = 0
-    for day in batch_dates(log):
-        version = merge_inventory(spark, table, version, daily_batch(log, day), day)
-    return read_inventory(spark, table, version)
+    return read_inventory(spark, table, merge_inventory(spark, table, 0, log, batch_dates(log)))
 
 
 # ------------------------------------------------------ reconcile result upserts
 
 PARTIALS_SCHEMA = ("monitor string, topic string, window_start timestamp, expected long, actual long, "
-                   "batch date")
+                   "window_day date, batch date")
 RESULTS_SCHEMA = ("monitor string, topic string, window_start timestamp, expected long, actual long, "
                   "delta long, status string, revisions int, window_day date")
 
 
-def apply_results_batch(spark: SparkSession, table: str, batch: DataFrame, day, roles: DataFrame,
-                        mappings: DataFrame, window_seconds: int = HOUR, small: bool | None = None) -> None:
-    """Apply one daily batch to the hourly reconcile results.
+def apply_results_batches(spark: SparkSession, table: str, log: DataFrame, days: list, roles: DataFrame,
+                          mappings: DataFrame, window_seconds: int = HOUR, small: bool | None = None) -> None:
+    """Apply the daily batches ``days`` of the log to the hourly reconcile results.
 
-    The batch's regenerated reports are reduced to per-window partial sums
-    stored under the batch date (overwriting a replay of the same batch).
-    Every window the batch touches is then recomputed from the partials of
-    all batches, and the result table is rewritten only for the days of the
-    touched windows (dynamic partition overwrite).
+    Their regenerated reports are reduced to partial sums for each window and
+    batch, stored by the window's day; a replayed batch replaces its own.
+    Results are then recomputed for the days that these batches touch, from the
+    partial sums of those days alone, and replace the same days of the table
+    (dynamic partition overwrite).
     """
-    regenerated = R.regenerate_all(batch, roles, mappings, small=small)
-    partial = regenerated.groupBy("monitor", "topic", window_start("ts", window_seconds).alias("window_start")).agg(
+    if not days:
+        return
+    regenerated = R.regenerate_all(daily_batches(log, days), roles, mappings, small=small).withColumn("batch", utc_day("arrival_ts"))
+    partial = regenerated.groupBy("monitor", "topic", window_start("ts", window_seconds).alias("window_start"), "batch").agg(
         F.coalesce(F.sum(F.when(F.col("role") == "source", F.col("msg_count"))), F.lit(0)).cast("long").alias("expected"),
         F.coalesce(F.sum(F.when(F.col("role") == "sink", F.col("msg_count"))), F.lit(0)).cast("long").alias("actual"))
-    # The partial is a small aggregate: keep it while it is written and its days are read.
-    partial = partial.persist()
-    partial.write.mode("overwrite").parquet(f"{table}/partials/batch={day.isoformat()}")
-    # The days this batch touched: a short list of dates, bounded by the calendar.
-    touched_days = [r[0] for r in partial.select(utc_day("window_start")).distinct().collect()]
-    partial.unpersist()
-    partials = spark.read.schema(PARTIALS_SCHEMA).option("basePath", f"{table}/partials").parquet(f"{table}/partials")
-    if not touched_days:
-        return
-    recomputed = (partials.withColumn("window_day", utc_day("window_start"))
-                  .where(F.col("window_day").isin(touched_days))
+    (partial.withColumn("window_day", utc_day("window_start")).hint("rebalance", "window_day")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("window_day", "batch").parquet(f"{table}/partials"))
+    partials = spark.read.schema(PARTIALS_SCHEMA).parquet(f"{table}/partials")
+    # A short list of dates, read from the folders' names.
+    touched_days = [r[0] for r in partials.where(F.col("batch").isin(days)).select("window_day").distinct().collect()]
+    recomputed = (partials.where(F.col("window_day").isin(touched_days))
                   .groupBy("monitor", "topic", "window_start", "window_day")
                   .agg(F.sum("expected").cast("long").alias("expected"), F.sum("actual").cast("long").alias("actual"),
-                       F.countDistinct("batch").cast("int").alias("revisions")))
-    recomputed = recomputed.withColumn("delta", F.col("actual") - F.col("expected")).withColumn(
-        "status", delivery_status("delta"))
-    (recomputed.select("monitor", "topic", "window_start", "expected", "actual", "delta", "status", "revisions",
-                       "window_day")
+                       F.count("*").cast("int").alias("revisions")))
+    recomputed = recomputed.withColumn("delta", F.col("actual") - F.col("expected")).withColumn("status", delivery_status("delta"))
+    (recomputed.select("monitor", "topic", "window_start", "expected", "actual", "delta", "status", "revisions", "window_day")
+     .hint("rebalance", "window_day")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("window_day").parquet(f"{table}/results"))
 
 
-def delivery_results_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly reconcile results kept current batch by batch as late reports arrive."""
-    log, specs = inputs.log(spark, folder), inputs.specs(spark, folder)
-    roles, mappings = expand_roles(specs).cache(), expand_mappings(specs).cache()
-    small = config_is_small(specs)
-    table = new_work_folder(spark, "delivery-results")
-    for day in batch_dates(log):
-        apply_results_batch(spark, table, daily_batch(log, day), day, roles, mappings, small=small)
-    roles.unpersist()
-    mappings.unpersist()
+def read_results(spark: SparkSession, table: str) -> DataFrame:
+    """The hourly results; none before the first batch."""
     try:
-        results = spark.read.schema(RESULTS_SCHEMA).option("basePath", f"{table}/results").parquet(f"{table}/results")
-    except AnalysisException as e:  # no batch regenerated anything
+        results = spark.read.schema(RESULTS_SCHEMA).parquet(f"{table}/results")
+    except AnalysisException as e:
         if "PATH_NOT_FOUND" not in str(e):
             raise
         results = spark.createDataFrame([], RESULTS_SCHEMA)
     return results.drop("window_day")
 
 
+def delivery_results_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly reconcile results kept current as late reports arrive."""
+    log, specs = inputs.log(spark, folder), inputs.specs(spark, folder)
+    table = new_work_folder(spark, "delivery-results")
+    apply_results_batches(spark, table, log, batch_dates(log), expand_roles(specs), expand_mappings(specs), small=config_is_small(specs))
+    return read_results(spark, table)
+
+
 # ----------------------------------------------------------- regeneration backfill
 
 def backfill_monitor(spark: SparkSession, table: str, log: DataFrame, specs: DataFrame, monitor: str) -> None:

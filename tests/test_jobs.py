@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from countersign.operators import monitors as M
 from countersign.operators import regeneration as R
+from countersign.operators.monitors import expand_mappings, expand_roles
 from countersign.plans import merge_plans, monitor_jobs
 from countersign.plans import inputs
 from countersign.session import new_work_folder
@@ -83,11 +84,27 @@ def test_inventory_merge_is_idempotent(spark, small):
     table = new_work_folder(spark, "inventory-twice")
     v = 0
     for day in days[:3]:
-        v = merge_plans.merge_inventory(spark, table, v, merge_plans.daily_batch(log, day), day)
+        v = merge_plans.merge_inventory(spark, table, v, log, [day])
     before = Counter(spark_rows(merge_plans.read_inventory(spark, table, v)))
     for day in (days[1], days[0]):
-        v = merge_plans.merge_inventory(spark, table, v, merge_plans.daily_batch(log, day), day)
+        v = merge_plans.merge_inventory(spark, table, v, log, [day])
     assert Counter(spark_rows(merge_plans.read_inventory(spark, table, v))) == before
+    at_once = new_work_folder(spark, "inventory-at-once")
+    v = merge_plans.merge_inventory(spark, at_once, 0, log, days[:3])
+    assert v == 1 and Counter(spark_rows(merge_plans.read_inventory(spark, at_once, v))) == before
+
+
+def test_delivery_results_do_not_depend_on_how_batches_are_applied(spark, small):
+    log, specs = inputs.log(spark, small), inputs.specs(spark, small)
+    roles, mappings = expand_roles(specs), expand_mappings(specs)
+    days = merge_plans.batch_dates(log)[:4]
+    found = []
+    for steps in ([days], [days[1:2], days[:1], days[2:], days[1:2]]):
+        table = new_work_folder(spark, "results-in-steps")
+        for step in steps:
+            merge_plans.apply_results_batches(spark, table, log, step, roles, mappings)
+        found.append(Counter(spark_rows(merge_plans.read_results(spark, table))))
+    assert found[0] == found[1] and found[0]
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])

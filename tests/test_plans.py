@@ -38,7 +38,7 @@ def test_reconcile_reads_only_needed_columns(spark, small):
 def test_daily_batches_push_the_arrival_range_to_the_scan(spark, small):
     log = inputs.log(spark, small)
     day = merge_plans.batch_dates(log)[0]
-    plan = _plan(merge_plans.daily_batch(log, day))
+    plan = _plan(merge_plans.daily_batches(log, [day]))
     (scan,) = _log_scans(plan)
     pushed = scan.split("PushedFilters: [", 1)[1]
     assert pushed.startswith("IsNotNull(arrival_ts), GreaterThanOrEqual(arrival_ts")
