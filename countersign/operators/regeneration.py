@@ -89,13 +89,14 @@ def fresh_session(monitor, role, row_uid, salt: str = "") -> object:
                                                     row_uid.cast("string"))))
 
 
-def rewrite(matched: DataFrame, salt: str = "") -> DataFrame:
+def rewrite(matched: DataFrame, salt: str = "", keep: tuple[str, ...] = ()) -> DataFrame:
     """Rewrite matched reports: sources as expected, sinks as actual traffic.
 
     Sources become ``PRODUCER`` reports of cluster ``monitor``, keeping group
     and client id; sinks become ``CONSUMER`` reports with cluster, group and
     client id all set to the monitor.  Both take the mapped topic and a fresh
-    session.  Expects ``monitor``, ``role``, ``mapped_topic`` and ``_uid``.
+    session.  Expects ``monitor``, ``role``, ``mapped_topic`` and ``_uid``;
+    columns named in ``keep`` follow unchanged.
     """
     sink = F.col("role") == "sink"
     monitor = F.col("monitor")
@@ -109,11 +110,11 @@ def rewrite(matched: DataFrame, salt: str = "") -> DataFrame:
         "session": fresh_session(monitor, F.col("role"), F.col("_uid"), salt),
     }
     return matched.select("monitor", "role",
-                          *[values[c].alias(c) if c in values else F.col(c) for c in LOG_COLUMNS])
+                          *[values[c].alias(c) if c in values else F.col(c) for c in LOG_COLUMNS], *keep)
 
 
 def regenerate_all(log: DataFrame, roles: DataFrame, mappings: DataFrame, salt: str = "",
-                   row_uid=None, small: bool | None = None) -> DataFrame:
+                   row_uid=None, small: bool | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Run every monitor of ``roles`` over one pass of ``log``.
 
     Output is the multiset union of rewritten source and sink reports over all
@@ -123,12 +124,12 @@ def regenerate_all(log: DataFrame, roles: DataFrame, mappings: DataFrame, salt:
     ``row_uid`` numbers the log rows for fresh sessions; by default the
     position-based ``monotonically_increasing_id`` (stable when a task is
     re-run over the same input split).  Streaming plans, which cannot use
-    it, pass ``uuid()``.
+    it, pass ``uuid()``.  Further columns of ``log`` named in ``keep`` follow unchanged.
     """
     uid = F.monotonically_increasing_id() if row_uid is None else row_uid
     with_uid = log.withColumn("_uid", uid)
     matched = map_topic(match_roles(with_uid, roles, small=small), mappings, small)
-    return rewrite(matched, salt or uuid.uuid4().hex).select(*REGENERATED_COLUMNS)
+    return rewrite(matched, salt or uuid.uuid4().hex, keep).select(*REGENERATED_COLUMNS, *keep)
 
 
 def as_role(log: DataFrame, roles: DataFrame, mappings: DataFrame, role: str, salt: str = "",

@@ -16,10 +16,11 @@ from countersign.plans.sql_snippets import KEYED_LOG_CTE, MONITOR_TABLES_CTE, RE
 from countersign.plans.topic_plans import append_to_log_of
 from countersign.schema import LOG_COLUMNS, REGENERATED_COLUMNS
 from countersign.session import new_work_folder
+from countersign.sources import codec
 from countersign.sources.sinks import write_table
 from countersign.sources.tables import read_table
-from countersign.sources.topics import stream_table
-from countersign.streaming.runner import read_batches, run_available, write_batch
+from countersign.sources.topics import kafka_append, kafka_topic_stream, stream_table
+from countersign.streaming.runner import batch_folder, read_batches, run_available, write_batch
 
 EMPTY_MAPPINGS = "monitor string, from_topic string, to_topic string"
 
@@ -133,6 +134,59 @@ def monitor_regeneration(spark: SparkSession, folder: str, work: str | None = No
     return read_batches(spark, f"{work}/regenerated", schema=like.schema)
 
 
+ENCODED_REPORTS = "monitor string, role string, frame_id long, key binary, value binary"
+
+
+def regenerate_topic(raw_stream: DataFrame, specs: DataFrame, work: str, fail_fast: bool = False,
+                     servers: str | None = None, topic: str | None = None) -> None:
+    """Continuously regenerate every monitor over the binary monitoring topic.
+
+    Each micro-batch is decoded in one write (``<work>/decoded``; rejects are
+    under ``decoded=false``), regenerated with the safe roles and encoded into
+    ``<work>/regenerated``.  The encoded records then go back to the topic: to
+    Kafka if ``servers`` and ``topic`` are given, else to ``<work>/appended``
+    with the columns of a raw topic.  Files of a replayed batch are replaced;
+    Kafka may receive a replayed batch twice, since Spark writes to it at least once.
+    """
+    spark = specs.sparkSession
+    tables = setup_monitors(specs, f"{work}/setup")
+    small = config_is_small(specs)
+
+    def regenerate_batch(batch: DataFrame, batch_id: int) -> None:
+        decoded = codec.decode_frames(batch, fail_fast).withColumn("decoded", F.col("error").isNull())
+        stored = batch_folder(f"{work}/decoded", batch_id)
+        write_table(decoded, stored, ["decoded"], mode="overwrite")
+        reports = spark.read.schema(decoded.schema).parquet(stored).where("decoded")
+        log = reports.withColumnRenamed("frame_id", "msg_id").withColumn("total_bytes", F.lit(None).cast("long"))
+        rewritten = R.regenerate_all(log, tables["roles"], tables["mappings"], salt=f"{work}/{batch_id}", small=small, keep=("frame_key",))
+        encoded = codec.encode_messages(rewritten, keep=("monitor", "role", "frame_key")).select(
+            "monitor", "role", F.col("msg_id").alias("frame_id"), F.col("frame_key").alias("key"), "value")
+        write_batch(encoded, f"{work}/regenerated", batch_id)
+        written = spark.read.schema(ENCODED_REPORTS).parquet(batch_folder(f"{work}/regenerated", batch_id))
+        if servers and topic:
+            kafka_append(written, servers, topic)
+        else:
+            records = with_dense_ids(written, APPENDED_IDS + batch_id * IDS_PER_BATCH, "frame_id")
+            write_batch(records.select("frame_id", F.lit(0).alias("partition_id"), F.col("frame_id").alias("log_offset"),
+                                       F.current_timestamp().alias("ts"), "key", "value"), f"{work}/appended", batch_id)
+
+    run_available(raw_stream.writeStream.foreachBatch(regenerate_batch), f"{work}/checkpoint")
+
+
+def topic_regeneration(spark: SparkSession, folder: str, work: str | None = None, max_files_per_trigger: int | None = None,
+                       fail_fast: bool = False, servers: str | None = None, topic: str | None = None) -> DataFrame:
+    """The regenerator on the binary monitoring topic: one encoded record per monitor, role and matching frame.
+
+    Reads the table ``raw_frames``, or the Kafka ``topic`` at ``servers``.  Run
+    again with the same ``work`` folder, it resumes where it stopped.
+    """
+    work = work or new_work_folder(spark, "topic-regeneration")
+    stream = (kafka_topic_stream(spark, servers, topic) if servers and topic
+              else stream_table(spark, folder, "raw_frames", max_files_per_trigger))
+    regenerate_topic(stream, inputs.specs(spark, folder), work, fail_fast, servers, topic)
+    return read_batches(spark, f"{work}/regenerated", schema=spark.createDataFrame([], ENCODED_REPORTS).schema)
+
+
 #: Launched monitors' reports without sessions: roles from the form choices
 #: over every discovered client, no topic mappings.
 MONITOR_LAUNCH_WITHOUT_SESSION_SQL = f"""

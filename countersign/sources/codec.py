@@ -82,22 +82,23 @@ def _tag_hex(field: int, wire: int) -> str:
     return f"X'{(field << 3) | wire:02X}'"
 
 
-def encode_messages(log: DataFrame) -> DataFrame:
+def encode_messages(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``(msg_id, key, value)`` per report; the key is the client id as UTF-8 bytes.
 
+    Columns named in ``keep`` pass through between ``msg_id`` and ``key``.
+
     Fields are written in ascending number, each at most once, and omitted
     when null, empty or 0; the time is ``ts`` in epoch milliseconds rounded
     down.  Computed in two projections: the integers to encode (values and
     byte counts) first, then the bytes, so each varint's byte count is
     computed once.
     """
-    micros = F.unix_micros("ts")
     kind = (F.when(F.col("client_type") == "PRODUCER", F.lit(1))
             .when(F.col("client_type") == "CONSUMER", F.lit(2)).otherwise(F.lit(0)))
     ints = {8: F.col("msg_count").cast("long"),
-            9: ((micros - F.pmod(micros, F.lit(1000))) / F.lit(1000)).cast("long"),
+            9: F.unix_millis("ts"),
             10: F.col("partition_id").cast("long")}
-    cols = [F.col("msg_id"), F.encode("client_id", "UTF-8").alias("key")]
+    cols = [F.col("msg_id"), *keep, F.encode("client_id", "UTF-8").alias("key")]
     for field, name in STRING_FIELDS.items():
         data = F.encode(F.col(name), "UTF-8")
         cols.append(F.when(F.col(name).isNull() | (F.col(name) == ""), F.lit(None)).otherwise(data)
@@ -120,7 +121,7 @@ def encode_messages(log: DataFrame) -> DataFrame:
         else:
             body = f"concat({_tag_hex(field, 0)}, {_varint_sql(f'_v{field}', f'_n{field}')})"
             parts.append(f"coalesce(CASE WHEN _v{field} IS NOT NULL THEN {body} END, X'')")
-    return staged.select("msg_id", "key", F.expr(f"concat({', '.join(parts)})").alias("value"))
+    return staged.select("msg_id", *keep, "key", F.expr(f"concat({', '.join(parts)})").alias("value"))
 
 
 # ---------------------------------------------------------------- decoding
@@ -223,6 +224,7 @@ DECODE_RESULT_SCHEMA = T.StructType([
     *DECODED_SCHEMA.fields, T.StructField("error", T.StringType()),
     T.StructField("frame_partition", T.IntegerType()), T.StructField("frame_offset", T.LongType()),
     T.StructField("raw_value", T.BinaryType()),
+    T.StructField("frame_key", T.BinaryType()),
 ])
 
 _ARROW_SCHEMA = pa.schema([
@@ -231,6 +233,7 @@ _ARROW_SCHEMA = pa.schema([
     ("topic", pa.string()), ("partition_id", pa.int32()), ("group_id", pa.string()),
     ("client_id", pa.string()), ("session", pa.string()), ("msg_count", pa.int64()), ("error", pa.string()),
     ("frame_partition", pa.int32()), ("frame_offset", pa.int64()), ("raw_value", pa.binary()),
+    ("frame_key", pa.binary()),
 ])
 
 
@@ -239,17 +242,19 @@ _REPORT_FIELDS = ("cluster_id", "cluster_name", "client_type", "topic", "partiti
                   "client_id", "session", "msg_count")
 
 
-def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Decode Arrow batches of frames; id, arrival time and position pass through as Arrow columns."""
+def _decode_batches(batches: Iterator[pa.RecordBatch], fail_fast: bool) -> Iterator[pa.RecordBatch]:
+    """Decode Arrow batches of frames; id, arrival time, position and key pass through as Arrow columns."""
     for batch in batches:
         values = batch.column("value").to_pylist()
         cols = {k: [] for k in (*_REPORT_FIELDS, "ts", "error", "raw_value")}
-        for value in values:
+        for i, value in enumerate(values):
             try:
                 if value is None:
                     raise Undecodable("null value")
                 r = decode_report(value)
             except Undecodable as e:
+                if fail_fast:
+                    raise Undecodable(f"frame {batch.column('frame_id')[i]}: {e}") from e
                 for k in _REPORT_FIELDS:
                     cols[k].append(None)
                 cols["ts"].append(None)
@@ -267,6 +272,7 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             "arrival_ts": batch.column("ts").cast(pa.timestamp("us", tz="UTC")),
             "frame_partition": batch.column("partition_id"),
             "frame_offset": batch.column("log_offset"),
+            "frame_key": batch.column("key"),
         }
         arrays = []
         for f in _ARROW_SCHEMA:
@@ -279,14 +285,13 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays(arrays, schema=_ARROW_SCHEMA)
 
 
-def decode_frames(frames: DataFrame) -> DataFrame:
+def decode_frames(frames: DataFrame, fail_fast: bool = False) -> DataFrame:
     """Decode every frame; ``error`` is null for decoded rows and says why otherwise.
 
-    Only ``frame_id``, ``ts`` and ``value`` enter Python; the projection runs
-    before the Arrow step so the scan reads just those columns.
+    With ``fail_fast`` the job fails at a frame that does not decode.
     """
-    return (frames.select("frame_id", "ts", "value", "partition_id", "log_offset")
-            .mapInArrow(_decode_batches, DECODE_RESULT_SCHEMA))
+    return (frames.select("frame_id", "ts", "key", "value", "partition_id", "log_offset")
+            .mapInArrow(lambda batches: _decode_batches(batches, fail_fast), DECODE_RESULT_SCHEMA))
 
 
 def decoded_only(decoded: DataFrame) -> DataFrame:

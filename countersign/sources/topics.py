@@ -72,6 +72,12 @@ def kafka_topic_stream(spark: SparkSession, servers: str, topic: str,
         F.col("timestamp").alias("ts"), "key", "value")
 
 
+def kafka_append(df: DataFrame, servers: str, topic: str) -> None:
+    """Append the ``key`` and ``value`` of a finished table or micro-batch to a Kafka topic."""
+    (df.select("key", "value").write.format("kafka")
+     .option("kafka.bootstrap.servers", servers).option("topic", topic).save())
+
+
 def kafka_write(df: DataFrame, servers: str, topic: str | None = None):
     """A stream writer sending ``key``/``value`` (and ``topic`` per row when
     ``topic`` is None) to Kafka; the caller adds a checkpoint and starts it."""
