@@ -101,11 +101,17 @@ def group_consumption(log: DataFrame, window_seconds: int = HOUR) -> DataFrame:
     works on aggregates, never on raw reports, and a hot producer cannot skew
     it.
     """
-    t = _typed(log).withColumn("window_start", window_start("ts", window_seconds))
-    produced = (t.where(F.col("client_type") == "PRODUCER")
+    producer = F.col("client_type") == "PRODUCER"
+    consumer = (F.col("client_type") == "CONSUMER") & (F.col("group_id") != "")
+    # One pass over the log; everything below works on these totals.
+    t = (_typed(log).where(producer | consumer)
+         .groupBy("cluster_id", "client_type", "topic", F.when(consumer, F.col("group_id")).alias("group_id"),
+                  window_start("ts", window_seconds).alias("window_start"))
+         .agg(F.sum("msg_count").alias("msg_count")).checkpoint())
+    produced = (t.where(producer)
                 .groupBy("cluster_id", "topic", "window_start")
                 .agg(F.sum("msg_count").cast("long").alias("expected")))
-    consumed = (t.where((F.col("client_type") == "CONSUMER") & (F.col("group_id") != ""))
+    consumed = (t.where(consumer)
                 .groupBy("cluster_id", "topic", "group_id", "window_start")
                 .agg(F.sum("msg_count").cast("long").alias("actual")))
     groups = consumed.select("cluster_id", "topic", "group_id").distinct()

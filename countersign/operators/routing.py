@@ -48,6 +48,11 @@ def meter(records: DataFrame, cluster_id: str = "lab", client_type: str = "CONSU
     size = F.coalesce(F.octet_length("value"), F.lit(0)).cast("long")
     per = records.groupBy("topic", window_start("ts", window_seconds).alias("window_start")).agg(
         F.count(F.lit(1)).alias("msg_count"), F.sum(size).cast("long").alias("total_bytes"))
+    return as_reports(per, cluster_id, client_type)
+
+
+def as_reports(per: DataFrame, cluster_id: str, client_type: str) -> DataFrame:
+    """Counts per topic and window as reports of one client."""
     return per.select("window_start", F.lit(cluster_id).alias("cluster_id"),
                       F.lit(client_type).alias("client_type"), "topic", "msg_count", "total_bytes")
 

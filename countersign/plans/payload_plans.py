@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countersign.functions.columns import window_start
 from countersign.operators import accounting as A
 from countersign.operators import regeneration as R
 from countersign.operators import routing as X
@@ -59,12 +60,15 @@ def split_conservation_of(records: DataFrame, seed: int = 42, cluster_id: str =
     the regenerated reports are reconciled over the whole span.  The monitor
     tables are built with Spark from the distinct input topics.
     """
-    routed = X.random_split(records, seed).select("record_id", "topic", "ts", "value", "route")
-    counted = routed.groupBy("topic", "route").agg(F.count(F.lit(1)).alias("n"))
-    consumed = X.meter(routed, cluster_id, "CONSUMER")
-    produced = X.meter(routed.withColumn("topic", X.output_topic()), cluster_id, "PRODUCER")
+    size = F.coalesce(F.octet_length("value"), F.lit(0)).cast("long")
+    # One pass over the records; everything below works on these totals.
+    counted = (X.random_split(records, seed).groupBy("topic", "route", window_start("ts", X.HOUR).alias("window_start"))
+               .agg(F.count(F.lit(1)).alias("msg_count"), F.sum(size).alias("total_bytes")).checkpoint())
+    read = counted.groupBy("topic", "window_start").agg(*[F.sum(c).alias(c) for c in ("msg_count", "total_bytes")])
+    consumed = X.as_reports(read, cluster_id, "CONSUMER")
+    produced = X.as_reports(counted.withColumn("topic", X.output_topic()), cluster_id, "PRODUCER")
     reports = X.reports_as_log(consumed.unionByName(produced))
-    topics = records.select("topic").distinct()
+    topics = counted.select("topic").distinct()
     roles = (topics.select(F.col("topic").alias("monitor"), F.lit("source").alias("role"),
                            F.lit(cluster_id).alias("cluster_id"), F.lit("CONSUMER").alias("client_type"), "topic")
              .unionByName(topics.select(F.col("topic").alias("monitor"), F.lit("sink").alias("role"),
@@ -80,8 +84,8 @@ def split_conservation_of(records: DataFrame, seed: int = 42, cluster_id: str =
                                            F.col("topic").alias("to_topic"))))
     totals = A.reconcile(R.regenerate_all(reports, roles, mappings), None).where(F.col("monitor") == F.col("topic"))
     branches = counted.groupBy("topic").agg(
-        F.coalesce(F.sum(F.when(F.col("route") == "first", F.col("n"))), F.lit(0)).cast("long").alias("first"),
-        F.coalesce(F.sum(F.when(F.col("route") == "second", F.col("n"))), F.lit(0)).cast("long").alias("second"))
+        F.coalesce(F.sum(F.when(F.col("route") == "first", F.col("msg_count"))), F.lit(0)).cast("long").alias("first"),
+        F.coalesce(F.sum(F.when(F.col("route") == "second", F.col("msg_count"))), F.lit(0)).cast("long").alias("second"))
     return totals.join(branches, "topic", "inner").select(
         "topic", "expected", "actual", "delta", "status", "first", "second")
 
