@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countersign.functions.columns import as_text, client_label, window_start
+from countersign.operators.log_quality import distinct_records
 
 HOUR = 3600
 #: A robust z-score above this flags an hour (the usual cut for median/MAD scores).
@@ -76,6 +77,36 @@ def traffic_anomaly_scores(log: DataFrame, threshold: float = ANOMALY_SCORE) ->
         "anomalous", F.col("score") > F.lit(threshold))
 
 
+def seasonal_anomaly_scores(log: DataFrame) -> DataFrame:
+    """Score each topic-hour against what is usual for that hour of the week.
+
+    Usual is the median over all weeks of the same weekday and hour, missing
+    reports counting as zero.  A score is the difference from it in units of the
+    topic's typical difference, but of no less than the square root of the usual
+    volume, the noise of a plain count.  It is positive above the usual volume,
+    negative below.  Records delivered repeatedly count once.
+    """
+    sides = {"produced": "PRODUCER", "consumed": "CONSUMER"}
+    records = distinct_records(log, ["cluster_id", "topic", "client_type", "ts", "msg_count"])
+    hour = F.floor(F.unix_seconds("ts") / HOUR).alias("hour")
+    found = records.groupBy(as_text("cluster_id").alias("cluster_id"), as_text("topic").alias("topic"), hour).agg(
+        *[F.coalesce(F.sum(F.when(F.col("client_type") == kind, F.col("msg_count"))), F.lit(0)).alias(side)
+          for side, kind in sides.items()]).checkpoint()
+    low, high = found.agg(F.min("hour"), F.max("hour")).first()
+    hours = F.sequence(F.lit(low).cast("long"), F.lit(high).cast("long"))
+    topic = ["cluster_id", "topic"]
+    grid = found.select(*topic).distinct().withColumn("hour", F.explode(hours))
+    hourly = grid.join(found, [*topic, "hour"], "left").fillna(0, list(sides)).withColumn("slot", F.col("hour") % (7 * 24))
+    usual = hourly.groupBy(*topic, "slot").agg(*[F.median(side).alias(f"{side}_usual") for side in sides])
+    compared = hourly.join(usual, [*topic, "slot"])
+    off = {side: F.col(side) - F.col(f"{side}_usual") for side in sides}
+    typical = compared.groupBy(*topic).agg(*[F.percentile_approx(F.abs(off[side]), 0.5, ACCURACY).alias(f"{side}_off") for side in sides])
+    return compared.join(typical, topic).select(
+        *topic, F.timestamp_seconds(F.col("hour") * HOUR).alias("window_start"), *sides,
+        *[(off[side] / F.greatest(MAD_TO_SIGMA * F.col(f"{side}_off"), F.sqrt(1 + F.abs(f"{side}_usual")))).alias(f"{side}_score")
+          for side in sides])
+
+
 # ------------------------------------------------------------------ suggestions
 
 #: Topic-name relations between a source client and a sink client that the

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countersign.functions.columns import as_text, utc_day, whole_seconds_between
+from countersign.functions.columns import MICROS_PER_HOUR, as_text, utc_day, whole_seconds_between, window_start
 from countersign.schema import LOG_COLUMNS
 
 #: Columns that identify a report apart from its record id and arrival time.
@@ -72,3 +72,25 @@ def late_arrivals(log: DataFrame, threshold_seconds: float = 600) -> DataFrame:
         F.count(F.lit(1)).alias("late_reports"),
         F.sum("msg_count").cast("long").alias("late_records"),
         F.max(whole_seconds_between("ts", "arrival_ts")).alias("max_delay_s"))
+
+
+def compact(log: DataFrame, keep_seconds: float = 7 * 86400) -> DataFrame:
+    """The log with everything older than ``keep_seconds`` reduced to hourly totals.
+
+    Age is measured from the latest report, in full UTC hours.  An older hour
+    keeps one row per client, partition and consumer group, so hourly delivery
+    checks count the same; client ids and sessions are given up.  Compacting
+    again changes nothing until newer reports arrive.
+    """
+    latest = log.agg(F.unix_micros(F.max("ts"))).first()[0]
+    if latest is None:
+        return log.select(*LOG_COLUMNS)
+    kept_from = latest - int(keep_seconds * 1_000_000)
+    cut = F.timestamp_micros(F.lit(kept_from - kept_from % MICROS_PER_HOUR))
+    keys = [as_text(c).alias(c) for c in ("cluster_id", "client_type", "topic", "group_id")]
+    totals = log.where(F.col("ts") < cut).groupBy(window_start("ts", 3600).alias("hour"), "partition_id", *keys).agg(
+        F.min("msg_id").alias("msg_id"), F.max("arrival_ts").alias("arrival_ts"), F.max("cluster_name").alias("cluster_name"),
+        F.sum("msg_count").alias("msg_count"), F.sum("total_bytes").alias("total_bytes"))
+    nothing = F.lit(None).cast("string")
+    totals = totals.withColumnsRenamed({"hour": "ts"}).withColumns({"client_id": nothing, "session": nothing})
+    return log.where((F.col("ts") >= cut) | F.col("ts").isNull()).select(*LOG_COLUMNS).unionByName(totals.select(*LOG_COLUMNS))

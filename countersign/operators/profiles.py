@@ -93,3 +93,26 @@ def unpaired_topics(log: DataFrame) -> DataFrame:
         .when((F.col("_c") > 0) & (F.col("_p") == 0), F.lit("no_producer"))
     return per.withColumn("side", side).where(F.col("side").isNotNull()).select(
         "cluster_id", "topic", "side", "produced", "consumed")
+
+
+def client_session_churn(log: DataFrame, idle_seconds: float = 6 * 3600) -> DataFrame:
+    """Per client and day, the reporting processes that were active, started and stopped.
+
+    A process is one session of one client.  It stopped if its last report lies
+    more than ``idle_seconds`` before the log's end; ``lost`` says the same of
+    the whole client.  A restart therefore shows as a stop without a loss.
+    Reports without a session count for the client only.
+    """
+    daily = (_keyed(log).groupBy(*KEY, "session", utc_day("ts").alias("day"))
+             .agg(F.min("ts").alias("first"), F.max("ts").alias("last")).checkpoint())
+    end = daily.agg(F.unix_micros(F.max("last"))).first()[0]
+    idle_from = F.timestamp_micros(F.lit(None if end is None else end - int(idle_seconds * 1_000_000)).cast("long"))
+    process = Window.partitionBy(*KEY, "session")
+    seen = daily.withColumns({"starts": F.col("first") == F.min("first").over(process),
+                              "stops": (F.col("last") == F.max("last").over(process)) & (F.col("last") < idle_from)})
+    named = F.col("session").isNotNull()
+    days = seen.groupBy(*KEY, "day").agg(
+        F.count("session").alias("active"), F.count_if(named & F.col("starts")).alias("started"),
+        F.count_if(named & F.col("stops")).alias("stopped"), F.max("last").alias("last"))
+    lost = (F.col("last") == F.max("last").over(Window.partitionBy(*KEY))) & (F.col("last") < idle_from)
+    return days.withColumn("lost", lost).drop("last")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from countersign.operators import anomalies as N
 from countersign.plans import inputs
+from countersign.sources.tables import read_table
 
 
 def traffic_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -13,6 +14,11 @@ def traffic_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     return N.traffic_anomaly_scores(inputs.log(spark, folder))
 
 
+def seasonal_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every topic-hour of the archive scored against the same hour of other weeks, so regular peaks raise no alarm."""
+    return N.seasonal_anomaly_scores(read_table(spark, folder, "log_archive"))
+
+
 def monitor_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """Source and sink pairs whose hourly counts track each other, for new monitors."""
     return N.monitor_suggestions(inputs.log(spark, folder))

@@ -5,12 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countersign.functions.broadcast import config_is_small
+from countersign.functions.columns import as_text, window_start
 from countersign.operators import accounting as A
+from countersign.operators.log_quality import deduplicated_log as deduplicated_records
+from countersign.operators.monitors import expand_mappings, expand_roles
+from countersign.operators.regeneration import map_topic, match_roles
 from countersign.plans import inputs
 from countersign.plans.regeneration_plans import regenerate_all_of
 from countersign.plans.sql_snippets import (
     KEYED_LOG_CTE, MONITOR_TABLES_CTE, REGENERATED_CTE, hour_start, utc_date,
 )
+from countersign.schema import CLIENT_KEY
 from countersign.sources.sinks import write_and_read
 
 
@@ -24,6 +30,34 @@ def reconcile(spark: SparkSession, folder: str, window_seconds: int | None = A.H
     return reconcile_of(inputs.log(spark, folder), inputs.specs(spark, folder), window_seconds)
 
 
+def loss_causes_of(log: DataFrame, specs: DataFrame) -> DataFrame:
+    """Hours of loss or excess, with what repeated reports and silent clients explain.
+
+    ``repeated`` is the part of ``delta`` that vanishes once every report counts
+    once, ``remaining`` the rest.  The silent sources and sinks are selected
+    clients that reported nothing on the topic in that hour.
+    """
+    key, small = ["monitor", "topic", "window_start"], config_is_small(specs)
+    cleaned = reconcile_of(deduplicated_records(log), specs).select(*key, F.col("delta").alias("remaining"))
+    hours = reconcile_of(log, specs).join(cleaned, key, "left").fillna(0, ["remaining"])
+    roles, mappings = expand_roles(specs), expand_mappings(specs)
+    by_role = [F.count_if(F.col("role") == role).alias(role) for role in ("source", "sink")]
+    selected = map_topic(roles, mappings, small).groupBy("monitor", F.col("mapped_topic").alias("topic")).agg(*by_role)
+    heard = log.select(*[as_text(c).alias(c) for c in CLIENT_KEY], window_start("ts", A.HOUR).alias("window_start")).distinct()
+    active = (map_topic(match_roles(heard, roles, small=small), mappings, small)
+              .groupBy("monitor", F.col("mapped_topic").alias("topic"), "window_start").agg(*by_role)
+              .withColumnsRenamed({"source": "active_source", "sink": "active_sink"}))
+    silent = [(F.coalesce(role, F.lit(0)) - F.coalesce(f"active_{role}", F.lit(0))).cast("int").alias(f"silent_{role}s")
+              for role in ("source", "sink")]
+    return (hours.where("delta <> 0 OR remaining <> 0").join(selected, ["monitor", "topic"], "left").join(active, key, "left")
+            .select(*key, "delta", (F.col("delta") - F.col("remaining")).alias("repeated"), "remaining", *silent))
+
+
+def loss_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each hour of each monitor lost or gained records."""
+    return loss_causes_of(inputs.log(spark, folder), inputs.specs(spark, folder))
+
+
 def cumulative_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Running expected and actual totals: window-edge noise versus lasting loss."""
     return A.cumulative_delivery(reconcile(spark, folder))

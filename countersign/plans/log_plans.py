@@ -9,7 +9,7 @@ from countersign.operators import log_quality as Q
 from countersign.operators import profiles as C
 from countersign.operators import sketches as S
 from countersign.plans import inputs
-from countersign.plans.sql_snippets import utc_date
+from countersign.plans.sql_snippets import hour_start, utc_date
 from countersign.sources.sinks import write_and_read
 
 
@@ -31,11 +31,22 @@ def deduplicated_log(spark: SparkSession, folder: str) -> DataFrame:
     the returned rows.
     """
     clean = Q.deduplicated_log(inputs.log(spark, folder))
-    written = write_and_read(spark, clean.withColumn("report_day", utc_day("ts")), "deduplicated-log",
-                             partition_by=["report_day"])
+    # Rebalanced by day, a task writes files for few days; Spark splits the days that are large.
+    by_day = clean.withColumn("report_day", utc_day("ts")).hint("rebalance", "report_day")
+    written = write_and_read(spark, by_day, "deduplicated-log", partition_by=["report_day"])
     return written.drop("report_day")
 
 
+def log_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """The log with all but its last week reduced to hourly totals, written as a table of its own."""
+    return write_and_read(spark, Q.compact(inputs.log(spark, folder)), "compacted-log")
+
+
+def client_session_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Per client and day: reporting processes that started and stopped, and whether the client was lost."""
+    return C.client_session_churn(inputs.log(spark, folder))
+
+
 def late_arrivals(spark: SparkSession, folder: str, threshold_seconds: float = 600) -> DataFrame:
     """Reports arriving more than ten minutes after the time they describe."""
     return Q.late_arrivals(inputs.log(spark, folder), threshold_seconds)
@@ -178,3 +189,37 @@ SELECT coalesce(cluster_id, '') AS cluster_id, {utc_date("ts")} AS day, count(DI
 FROM monitoring_log GROUP BY 1, 2
 """
 
+
+LOG_COMPACTION_WITHOUT_NAME_SQL = f"""
+WITH cut AS (SELECT {hour_start("(max(ts) - INTERVAL 7 DAY)")} AS cut FROM monitoring_log)
+SELECT msg_id, ts, arrival_ts, cluster_id, client_type, topic, partition_id, group_id, client_id, session, msg_count, total_bytes
+FROM monitoring_log, cut WHERE ts >= cut
+UNION ALL
+SELECT min(msg_id), {hour_start("ts")}, max(arrival_ts), coalesce(cluster_id, ''), coalesce(client_type, ''),
+       coalesce(topic, ''), partition_id, coalesce(group_id, ''), NULL, NULL, CAST(sum(msg_count) AS BIGINT), CAST(sum(total_bytes) AS BIGINT)
+FROM monitoring_log, cut WHERE ts < cut
+GROUP BY {hour_start("ts")}, coalesce(cluster_id, ''), coalesce(client_type, ''), coalesce(topic, ''), partition_id, coalesce(group_id, '')
+"""
+
+CLIENT_SESSION_CHURN_SQL = f"""
+WITH log AS (
+  SELECT coalesce(cluster_id, '') AS cluster_id, coalesce(client_type, '') AS client_type, coalesce(topic, '') AS topic,
+         session, ts, {utc_date("ts")} AS day, (SELECT max(ts) FROM monitoring_log) - INTERVAL 6 HOUR AS idle_from
+  FROM monitoring_log
+),
+processes AS (
+  SELECT cluster_id, client_type, topic, session, {utc_date("min(ts)")} AS first_day, {utc_date("max(ts)")} AS last_day,
+         max(ts) < any_value(idle_from) AS gone
+  FROM log WHERE session IS NOT NULL GROUP BY ALL
+),
+days AS (SELECT cluster_id, client_type, topic, day, count(DISTINCT session) AS active FROM log GROUP BY ALL),
+clients AS (
+  SELECT cluster_id, client_type, topic, {utc_date("max(ts)")} AS last_day, max(ts) < any_value(idle_from) AS gone
+  FROM log GROUP BY ALL
+)
+SELECT d.*,
+       (SELECT count(*) FROM processes p WHERE (p.cluster_id, p.client_type, p.topic, p.first_day) = (d.cluster_id, d.client_type, d.topic, d.day)) AS started,
+       (SELECT count(*) FROM processes p WHERE p.gone AND (p.cluster_id, p.client_type, p.topic, p.last_day) = (d.cluster_id, d.client_type, d.topic, d.day)) AS stopped,
+       c.gone AND c.last_day = d.day AS lost
+FROM days d JOIN clients c USING (cluster_id, client_type, topic)
+"""

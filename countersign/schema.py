@@ -81,6 +81,7 @@ DECODED_SCHEMA = T.StructType([
 
 TABLE_SCHEMAS = {
     "monitoring_log": LOG_SCHEMA,
+    "log_archive": LOG_SCHEMA,
     "raw_frames": RAW_FRAMES_SCHEMA,
     "payload_records": PAYLOAD_SCHEMA,
     "monitor_specs": MONITOR_SPECS_SCHEMA,
