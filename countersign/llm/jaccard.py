@@ -31,8 +31,9 @@ from countersign.llm.tables import few, slices, stored, text_bytes
 
 #: Shingles that the global order puts last, at most; any choice gives the same result.
 FREQUENT = 1 << 20
-#: Keys of shingles and groups in the index have so many bytes.  Equal keys by chance only add candidates.
-KEY_BYTES = 6
+#: Shingles in the index have keys of so many bytes; equal ones by chance only add candidates.
+#: Groups have whole 64-bit keys, since documents of one group link without a further check.
+SHINGLE_BYTES, GROUP_BYTES = 6, 8
 #: Groups of one shingle in one task beyond which its list is spread over several tasks.
 LONG_LIST = 64
 #: Turns in which groups are compared with chosen ones, and how many each list chooses in a turn.
@@ -109,7 +110,7 @@ def frequent_shingles(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def _short(keys: np.ndarray) -> np.ndarray:
-    return keys & np.uint64((1 << 8 * KEY_BYTES) - 1)
+    return keys & np.uint64((1 << 8 * SHINGLE_BYTES) - 1)
 
 
 def _groups(found: Shingles, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
@@ -117,7 +118,7 @@ def _groups(found: Shingles, similarity: Similarity) -> tuple[np.ndarray, np.nda
     sums, start, sizes = prefix_sums(found.value), found.first[:-1], np.diff(found.first)
     whole = span_hashes(sums, start, start + sizes)
     agreed = span_hashes(sums, start, start + similarity.sure(sizes)) * np.uint64(3) + sizes.astype(np.uint64)
-    return whole, _short(agreed ^ (agreed >> np.uint64(29)))
+    return whole, agreed ^ (agreed >> np.uint64(29))
 
 
 def _sets(docs: DataFrame, similarity: Similarity, frequent: Broadcast) -> DataFrame:
@@ -134,13 +135,13 @@ def _sets(docs: DataFrame, similarity: Similarity, frequent: Broadcast) -> DataF
     return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, key long, size long, whole long, group long")
 
 
-def _pack(keys: np.ndarray) -> bytes:
-    return np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]).tobytes()
+def _pack(keys: np.ndarray, width: int) -> bytes:
+    return np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]).tobytes()
 
 
-def _unpack(held: bytes) -> np.ndarray:
-    out = np.zeros((len(held) // KEY_BYTES, 8), np.uint8)
-    out[:, :KEY_BYTES] = np.frombuffer(held, np.uint8).reshape(-1, KEY_BYTES)
+def _unpack(held: bytes, width: int) -> np.ndarray:
+    out = np.zeros((len(held) // width, 8), np.uint8)
+    out[:, :width] = np.frombuffer(held, np.uint8).reshape(-1, width)
     return out.view("<i8").ravel()
 
 
@@ -168,7 +169,7 @@ def _postings(docs: DataFrame, similarity: Similarity, frequent: Broadcast, part
             order = np.argsort(part, kind="stable")
             numbers, starts = np.unique(part[order], return_index=True)
             runs = np.split(order, starts[1:])
-            return pa.RecordBatch.from_arrays([pa.array(numbers), *(pa.array([_pack(x[r]) for r in runs], pa.binary()) for x in (shingle, group)),
+            return pa.RecordBatch.from_arrays([pa.array(numbers), *(pa.array([_pack(x[r], width) for r in runs], pa.binary()) for x, width in ((shingle, SHINGLE_BYTES), (group, GROUP_BYTES))),
                                                pa.array([place[r].astype(np.uint32).tobytes() for r in runs], pa.binary())], names=["part", "shingles", "groups", "places"])
 
         for batch in batches:
@@ -185,7 +186,7 @@ def _postings(docs: DataFrame, similarity: Similarity, frequent: Broadcast, part
             yield packed()
 
     def merge(runs: pd.DataFrame) -> pd.DataFrame:
-        shingle, group = (np.concatenate([_unpack(x) for x in runs[c]]) for c in ("shingles", "groups"))
+        shingle, group = (np.concatenate([_unpack(x, width) for x in runs[c]]) for c, width in (("shingles", SHINGLE_BYTES), ("groups", GROUP_BYTES)))
         place = np.concatenate([np.frombuffer(x, np.uint32) for x in runs["places"]])
         if runs["part"].iloc[0] < parts:
             order = np.lexsort((group, shingle))
