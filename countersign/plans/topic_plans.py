@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from countersign.functions.broadcast import config_is_small
 from countersign.functions.ids import with_dense_ids
@@ -11,13 +12,13 @@ from countersign.operators import discovery as D
 from countersign.operators import regeneration as R
 from countersign.operators.monitors import expand_mappings, expand_roles, safe_roles
 from countersign.plans import inputs
-from countersign.schema import DECODED_SCHEMA, LOG_COLUMNS, RAW_FRAMES_SCHEMA
+from countersign.schema import LOG_COLUMNS, RAW_FRAMES_SCHEMA
 from countersign.session import new_work_folder
 from countersign.sources import codec
 from countersign.sources.sinks import write_and_read, write_table
 from countersign.sources.tables import read_table
 from countersign.sources.topics import stream_table
-from countersign.streaming.runner import read_batches, run_available, write_batch
+from countersign.streaming.runner import batch_folder, read_batches, run_available
 
 
 def frames(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,21 +73,15 @@ def encode_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_stream(spark: SparkSession, raw_stream: DataFrame, work: str) -> None:
-    """Continuously decode a raw topic stream into a report table and a rejects table.
+    """Continuously decode a raw topic stream into ``<work>/frames``.
 
-    Each micro-batch is decoded once (persisted), then written to both tables
-    under its batch id, so a replayed batch overwrites its own output and a
-    restart from the checkpoint loses and repeats nothing.
+    Reports are under ``decoded=true`` and rejects under ``decoded=false`` of
+    each micro-batch, written together in one pass.  A replayed batch overwrites
+    its own output, so a restart from the checkpoint loses and repeats nothing.
     """
-    reports, rejects = f"{work}/reports", f"{work}/rejects"
-
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = codec.decode_frames(batch).persist()
-        try:
-            write_batch(codec.decoded_only(decoded), reports, batch_id)
-            write_batch(codec.rejected(decoded), rejects, batch_id)
-        finally:
-            decoded.unpersist()
+        decoded = codec.decode_frames(batch).withColumn("decoded", F.col("error").isNull())
+        write_table(decoded, batch_folder(f"{work}/frames", batch_id), ["decoded"], mode="overwrite")
 
     run_available(raw_stream.writeStream.foreachBatch(ingest_batch), f"{work}/checkpoint")
 
@@ -96,7 +91,8 @@ def monitoring_ingest(spark: SparkSession, folder: str, work: str | None = None,
     """Ingest the raw monitoring topic into typed reports, quarantining bad records."""
     work = work or new_work_folder(spark, "ingest")
     ingest_stream(spark, stream_table(spark, folder, "raw_frames", max_files_per_trigger), work)
-    return read_batches(spark, f"{work}/reports", schema=DECODED_SCHEMA)
+    schema = T.StructType([*codec.DECODE_RESULT_SCHEMA, T.StructField("decoded", T.BooleanType())])
+    return codec.decoded_only(read_batches(spark, f"{work}/frames", schema=schema).where("decoded"))
 
 
 def client_discovery(spark: SparkSession, folder: str, idle_seconds: float | None = 30,
