@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from countersign.llm import byte_repeats, exact, hosts, jaccard, language, lines, mixing, packing, passages, quality
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -206,6 +207,13 @@ def test_packing(docs, rows):
     assert len(sequences) <= len(room)
 
 
+def test_pipeline_returns_the_token_ids(spark, docs, rows):
+    found = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    want = Counter((i, np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 1], "<u4").tobytes()) for i, t, *_ in rows)
+    assert Counter((r.doc_id, bytes(r.ids)) for r in found) == want
+
+
 def test_packing_plans_use_every_piece_once():
     rng = np.random.default_rng(2)
     for _ in range(40):
