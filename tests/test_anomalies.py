@@ -77,3 +77,20 @@ def test_suggestions_find_replica_and_split(spark, medium):
     idx = a.index.union(b.index)
     r = np.corrcoef(a.reindex(idx, fill_value=0), b.reindex(idx, fill_value=0))[0, 1]
     assert abs(r - row.correlation) < 1e-9
+
+
+def test_suggestions_need_no_related_names(spark):
+    # Made-up reports: a topic copied to another cluster and split in two, all under unrelated names, among other producers.
+    rng = np.random.default_rng(3)
+    start, rows = dt.datetime(2026, 3, 1), []
+    for h in range(72):
+        n = int(rng.integers(100, 900))
+        clients = [("a", "PRODUCER", "orders", n), ("b", "PRODUCER", "warehouse", n - n // 50), ("a", "CONSUMER", "orders", n),
+                   ("a", "PRODUCER", "first", n // 2 + 3), ("a", "PRODUCER", "second", n - n // 2 - 3), ("b", "PRODUCER", "steady", 500)]
+        clients += [("b", "PRODUCER", f"other{i}", int(rng.integers(100, 900))) for i in range(20)]
+        at = start + dt.timedelta(hours=h)
+        rows += [(len(rows) + i, at, at, c, c, kind, topic, 0, "", "p", "s", count, 0) for i, (c, kind, topic, count) in enumerate(clients)]
+    found = N.monitor_suggestions(spark.createDataFrame(rows, LOG_SCHEMA)).where("suggested").collect()
+    assert sorted((r.kind, r.source_topic, r.sink_topic) for r in found) == [
+        ("consumption", "orders", "orders"), ("replica", "orders", "warehouse"), ("replica", "warehouse", "orders"),
+        ("split", "orders", "first"), ("split", "orders", "second")]
