@@ -1,9 +1,9 @@
-"""Removing long passages of words that occur more than once, with suffix trees.
+"""Removing long passages of words that occur more than once, by sorting suffixes.
 
-Suffixes that begin with the same words belong to one subtree.  Prefixes are
-made longer until the suffixes behind each fit into memory; then every subtree
-is built on its own.  The leaves below an inner node as deep as a window are the
-places where that window repeats.
+Suffixes that begin with the same words form a group.  Prefixes are made longer
+until the suffixes behind each fit into memory; then every group is sorted by
+its first words, as many as a window has.  Neighbours that agree in all of them
+are places where that window repeats.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from countersign.llm.hashing import find_words, word_hashes
 from countersign.llm.repeats import SHARD_BYTES, Search, Units, covered_units, with_runs
 from countersign.llm.tables import text_bytes
 
-#: Suffixes of the largest subtree that is built at once.
+#: Suffixes of the largest group that is sorted at once.
 SUBTREE = 1 << 15
 
 
@@ -41,7 +41,7 @@ def prefix_groups(units: np.ndarray, starts: np.ndarray, most: int, depth: int)
 
 
 def deep_nodes(units: np.ndarray, group: np.ndarray, shared: int, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The subtree's leaves in order, and for each but the first whether it hangs below the same node of ``depth`` as the one before."""
+    """The suffixes of a group in order, and for each but the first whether its first ``depth`` units equal those of the one before."""
     tails = units[group[:, None] + np.arange(shared, depth)]
     order = np.lexsort(tails.T[::-1]) if shared < depth else np.arange(len(group))
     return group[order], (tails[order[1:]] == tails[order[:-1]]).all(axis=1)
