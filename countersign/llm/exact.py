@@ -89,8 +89,10 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
                                  F.unhex(F.sha2(text, 256)).alias("digest")), "text-digests")
     blocks = max(256, digests.count() // BLOCK_DOCUMENTS)
     same = ["fingerprint", "n_bytes", "digest"]
-    groups = (digests.groupBy(same).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-              .join(repeated_fingerprints(digests, blocks), "fingerprint", "left_semi"))
+    repeated = few(stored(repeated_fingerprints(digests, blocks), "repeated-fingerprints"))
+    # Stored, so that the rows of a large group are counted where they lie and not in one task behind the join.
+    compared = stored(digests.join(repeated, "fingerprint", "left_semi"), "compared-digests")
+    groups = compared.groupBy(same).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     alone = F.col("group_size").isNull()
     keep_id = F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id"))
     return digests.join(stored(groups, "equal-texts"), same, "left").select(

@@ -207,6 +207,14 @@ def test_packing(docs, rows):
     assert len(sequences) <= len(room)
 
 
+def test_only_texts_with_repeated_fingerprints_are_compared(docs, rows, monkeypatch):
+    tables, store = {}, exact.stored
+    monkeypatch.setattr(exact, "stored", lambda df, name: tables.setdefault(name, store(df, name)))
+    exact.duplicate_groups(docs)
+    sizes = Counter(t or "" for _, t, *_ in rows)
+    assert tables["compared-digests"].count() == sum(n for n in sizes.values() if n > 1)
+
+
 def test_pipeline_returns_the_token_ids(spark, docs, rows):
     found = corpus_pipeline.pack_sequences(spark, docs, "").collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
