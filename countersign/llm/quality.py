@@ -61,18 +61,18 @@ def logistic(differences: np.ndarray, labels: np.ndarray, steps: int = 50) -> tu
 def train(labelled: DataFrame, rows_per_label: int = 2000, dictionary_bytes: int = 1 << 16) -> QualityModel:
     """Fit the model on ``text`` and ``quality`` (1 good, 0 bad).
 
-    At most about ``rows_per_label`` rows of each label are read, chosen by a
-    hash of their text.  Half of them builds the dictionaries; the other half,
+    Copies of a text with the same label count once.  At most about
+    ``rows_per_label`` texts of each label are read, chosen by a hash.  Half of them builds the dictionaries; the other half,
     unseen by those, calibrates the score.  Null texts and labels are left out.
-    Without both labels, every score is the share of good rows, or 0.5.
+    Without both labels, every score is the share of good texts, or 0.5.
     """
     labelled = labelled.select("text", "quality").where("quality IN (0, 1) AND length(text) > 0")
-    sizes = {r["quality"]: r["count"] for r in labelled.groupBy("quality").count().collect()}
+    sizes = {r["quality"]: r["count"] for r in labelled.groupBy("quality").agg(F.count_distinct(F.xxhash64("text")).alias("count")).collect()}
     if len(sizes) < 2:
         return QualityModel(b"", b"", 0.0, 30.0 if 1 in sizes else -30.0 if 0 in sizes else 0.0)
     share = F.when(F.col("quality") == 1, rows_per_label / sizes[1]).otherwise(rows_per_label / sizes[0])
     order = F.pmod(F.xxhash64("text"), F.lit(1 << 20))
-    sample = labelled.where(order < share * (1 << 20)).withColumn("order", F.xxhash64("text", F.lit(1))).toPandas().sort_values(["order", "text"])
+    sample = labelled.where(order < share * (1 << 20)).distinct().withColumn("order", F.xxhash64("text", F.lit(1))).toPandas().sort_values(["order", "text", "quality"])
     built, fitted = sample.iloc[::2], sample.iloc[1::2]
     dictionaries = []
     for label in (1, 0):

@@ -207,6 +207,13 @@ def test_packing(docs, rows):
     assert len(sequences) <= len(room)
 
 
+def test_quality_training_counts_copies_once(spark):
+    rng = random.Random(4)
+    labelled = [(" ".join(rng.choices(words.split(), k=30)), label) for words, label in (("clear plain useful", 1), ("buy click now", 0)) for _ in range(40)]
+    once, often = (quality.train(spark.createDataFrame(rows, "text string, quality int")) for rows in (labelled, labelled + labelled[:1] * 500))
+    assert once == often
+
+
 def test_only_texts_with_repeated_fingerprints_are_compared(docs, rows, monkeypatch):
     tables, store = {}, exact.stored
     monkeypatch.setattr(exact, "stored", lambda df, name: tables.setdefault(name, store(df, name)))
