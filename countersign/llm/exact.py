@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countersign.llm.tables import few, stored, text_or_empty
+from countersign.llm.tables import few, free_name, stored, text_or_empty
 
 REMAINDER_BITS = 32
 #: Documents that one block of the fingerprint range may hold on average.
@@ -106,8 +106,9 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
     Of rows that repeat text and ``doc_id``, one stays.
     """
     groups = stored(duplicate_groups(docs).where("group_size > 1"), "duplicates")
-    dropped = few(groups.where("NOT kept").select(F.xxhash64("doc_id", "text_sha256").alias("dropped")))
-    text_sha256 = F.sha2(text_or_empty(), 256)
-    rest = docs.join(dropped, F.xxhash64(docs["doc_id"], text_sha256) == F.col("dropped"), "left_anti")
+    gone_id, gone_text = free_name(docs, "gone_id"), free_name(docs, "gone_text")
+    dropped = few(groups.where("NOT kept").select(F.col("doc_id").alias(gone_id), F.xxhash64("text_sha256").alias(gone_text)))
+    text = F.xxhash64(F.sha2(text_or_empty(), 256))
+    rest = docs.join(dropped, F.col("doc_id").eqNullSafe(F.col(gone_id)) & (text == F.col(gone_text)), "left_anti")
     repeated = groups.where("kept").groupBy("doc_id", "text_sha256").count().where("count > 1")
     return rest if repeated.isEmpty() else rest.dropDuplicates(["doc_id", "text"])

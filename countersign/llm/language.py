@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countersign.llm.tables import free_name, slices, with_text_results
+from countersign.llm.tables import free_name, slices, with_text_values
 
 BUCKETS = 1 << 16
 ORDERS = (2, 3)
@@ -101,14 +101,17 @@ def with_language(docs: DataFrame, model: LanguageModel, language: str, score: s
     columns, repeated rows included, pass through unchanged.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    text, lettered = free_name(docs, "text_"), F.col("text").rlike(r"\p{L}")
-    out = with_text_results(docs.withColumn(text, F.col("text")), f"`{language}` string, `{score}` double",
-                            lambda texts: predict(shared.value, texts.to_pylist()))
-    out = out.withColumnRenamed(text, "text")
-    known = F.coalesce(lettered, F.lit(False))
+    guess = free_name(docs, "guess")
+
+    def run(texts: pa.Array) -> pa.Array:
+        languages, sure = predict(shared.value, texts.to_pylist())
+        return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(sure)], names=["language", "score"])
+
+    out = with_text_values(docs, guess, "language string, score double", run)
+    known = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return out.select(*(F.col(f"`{c}`") for c in docs.columns),
-                      F.when(known, F.col(language)).otherwise(UNKNOWN).alias(language),
-                      F.when(known, F.col(score)).otherwise(0.0).alias(score))
+                      F.when(known, F.col(f"{guess}.language")).otherwise(UNKNOWN).alias(language),
+                      F.when(known, F.col(f"{guess}.score")).otherwise(0.0).alias(score))
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.5) -> DataFrame:

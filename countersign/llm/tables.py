@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+from pyspark.sql.window import Window
 
 from countersign.session import new_work_folder
 
@@ -39,6 +41,20 @@ def few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= FEW else keys
 
 
+def in_order(rows: DataFrame, *columns: str) -> DataFrame:
+    """``rows`` with their ``position`` in the order of some columns, from 0, and the ``part`` of the order they lie in.
+
+    Rows are sorted in ranges; each starts where the rows before it end.
+    """
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    spread = rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
+    spread = stored(spread.withColumns({"part": F.spark_partition_id(), "row": row}), "ordered-rows")
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    counts = spread.groupBy("part").count()
+    starts = counts.select("part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    return spread.join(F.broadcast(starts), "part").withColumn("position", F.col("start") + F.col("row")).drop("start", "row")
+
+
 def free_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, lengthened until no column of ``df`` has that name."""
     taken = {c.lower() for c in df.columns}
@@ -74,19 +90,27 @@ def with_text_results(docs: DataFrame, schema: str, compute: Callable[[pa.Array]
     """``docs`` with columns of ``schema`` that ``compute`` derives from the ``text`` column, in one narrow pass.
 
     ``compute`` gets the texts of some rows as an Arrow array and returns one
-    array for each new column.  The text itself is dropped from the result;
-    select it under a second name to keep it.
+    array for each new column.  The text itself is dropped from the result.
     """
-    kept = [c for c in docs.columns if c != "text"]
-    fields = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept]
+    # Arrow functions can't take column names with dots, so columns go by number.
+    others = [c for c in docs.columns if c != "text"]
+    plain = docs.select("text", *(F.col(f"`{c}`").alias(f"column{i}") for i, c in enumerate(others)))
+    new = StructType.fromDDL(schema)
+    out = StructType([*plain.schema[1:], *new])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch):
-                texts = rows.column(rows.schema.get_field_index("text"))
-                columns = [rows.column(rows.schema.get_field_index(c)) for c in kept]
-                yield pa.RecordBatch.from_arrays([*columns, *map(pa.array, compute(texts))], names=names)
+                yield pa.RecordBatch.from_arrays([*rows.columns[1:], *map(pa.array, compute(rows.column(0)))], names=out.names)
+
+    return plain.mapInArrow(run, out).toDF(*others, *new.names)
+
+
+def with_text_values(docs: DataFrame, name: str, returns: str, compute: Callable[[pa.Array], pa.Array]) -> DataFrame:
+    """``docs`` with one more column that ``compute`` derives from the ``text`` column; only texts go to Python, and no text comes back."""
+    def run(texts: pa.Array) -> pa.Array:
+        rows = pa.RecordBatch.from_arrays([texts], names=["text"])
+        return pa.concat_arrays([compute(part.column(0)) for part in slices(rows)]) if len(texts) else compute(texts)
 
-    out = ", ".join([*fields, schema])
-    names = [*kept, *(part.split()[0].strip("`") for part in schema.split(", "))]
-    return docs.mapInArrow(run, out)
+    # Optimised as nondeterministic, so that later filters on the column don't compute it a second time.
+    return docs.withColumn(name, F.arrow_udf(run, returns).asNondeterministic()("text"))

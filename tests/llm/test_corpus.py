@@ -253,6 +253,13 @@ def test_language_model_on_held_out_text(spark):
     assert language.keep_identified(asked, model).count() == 15
 
 
+def test_other_columns_may_have_any_name(spark):
+    rows = [(i, "the same text" if i % 2 else f"text number {i}", "en", "x", i) for i in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, `dot.ted` string, dropped int")
+    left = exact.drop_duplicates(language.keep_identified(docs, language.train(docs)))
+    assert left.columns == docs.columns and sorted(map(tuple, left.collect())) == [r for r in rows if r[0] % 2 == 0 or r[0] == 7]
+
+
 def test_quality_model_on_held_out_text(spark):
     rng = random.Random(2)
     good = lambda: " ".join("".join(rng.choices("aeioulmnrst", k=5)) for _ in range(80))
