@@ -24,7 +24,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for each document; a quarter of the labels is held out from training."""
     docs = documents(spark, folder)
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(_remainder(4) != 2).select("doc_id", "quality")
-    model = quality.train(docs.join(labels, "doc_id"))
+    model = quality.train(docs, labels)
     scored = quality.score(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", (_remainder(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 

@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countersign.llm.tables import with_text_results
+from countersign.llm.tables import stored, with_text_results
 
 #: Texts are compressed in pieces of so many bytes: a dictionary helps most
 #: before a piece has text of its own to refer to.
@@ -58,21 +58,25 @@ def logistic(differences: np.ndarray, labels: np.ndarray, steps: int = 50) -> tu
     return float(w[0] * 100), float(w[1])
 
 
-def train(labelled: DataFrame, rows_per_label: int = 2000, dictionary_bytes: int = 1 << 16) -> QualityModel:
-    """Fit the model on ``text`` and ``quality`` (1 good, 0 bad).
+def train(docs: DataFrame, labels: DataFrame, rows_per_label: int = 2000, dictionary_bytes: int = 1 << 16) -> QualityModel:
+    """Fit the model on the ``text`` of documents and their ``quality`` in ``labels`` (1 good, 0 bad), matched by ``doc_id``.
 
     Copies of a text with the same label count once.  At most about
     ``rows_per_label`` texts of each label are read, chosen by a hash.  Half of them builds the dictionaries; the other half,
     unseen by those, calibrates the score.  Null texts and labels are left out.
     Without both labels, every score is the share of good texts, or 0.5.
     """
-    labelled = labelled.select("text", "quality").where("quality IN (0, 1) AND length(text) > 0")
-    sizes = {r["quality"]: r["count"] for r in labelled.groupBy("quality").agg(F.count_distinct(F.xxhash64("text")).alias("count")).collect()}
+    # Hashes stand for the texts until the sample is chosen.  Both sides are narrow but grow, so neither is broadcast.
+    known = docs.where("length(text) > 0").select("doc_id", F.xxhash64("text").alias("hash"))
+    labels = labels.where("quality IN (0, 1)").select("doc_id", "quality")
+    labelled = stored(known.join(labels.hint("shuffle_merge"), "doc_id").groupBy("hash", "quality").agg(F.min("doc_id").alias("doc_id")), "labelled-texts")
+    sizes = {r["quality"]: r["count"] for r in labelled.groupBy("quality").count().collect()}
     if len(sizes) < 2:
         return QualityModel(b"", b"", 0.0, 30.0 if 1 in sizes else -30.0 if 0 in sizes else 0.0)
     share = F.when(F.col("quality") == 1, rows_per_label / sizes[1]).otherwise(rows_per_label / sizes[0])
-    order = F.pmod(F.xxhash64("text"), F.lit(1 << 20))
-    sample = labelled.where(order < share * (1 << 20)).distinct().withColumn("order", F.xxhash64("text", F.lit(1))).toPandas().sort_values(["order", "text", "quality"])
+    chosen = labelled.where(F.pmod("hash", F.lit(1 << 20)) < share * (1 << 20))
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("hash")).join(F.broadcast(chosen), ["doc_id", "hash"])
+    sample = texts.select("text", "quality", F.xxhash64("text", F.lit(1)).alias("order")).distinct().toPandas().sort_values(["order", "text", "quality"])
     built, fitted = sample.iloc[::2], sample.iloc[1::2]
     dictionaries = []
     for label in (1, 0):
