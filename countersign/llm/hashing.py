@@ -1,8 +1,9 @@
 """Words and rolling hashes of whole batches of text, in numpy.
 
 A word is a run of bytes other than the ASCII white space ``[\\x20\\x09-\\x0D]``.
-Hashes are polynomials modulo 2**64, so the hash of any span follows from two
-prefix sums.
+Its hash weighs each byte by a random number for its place in the word.  Hashes
+of spans of words or bytes are polynomials modulo 2**64, so that of any span
+follows from two prefix sums.
 """
 
 from __future__ import annotations
@@ -17,8 +18,13 @@ _BASE = 0x9E3779B97F4A7C15
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[list(SPACES)] = False
 _BYTE_CODE = np.random.default_rng(7).integers(1, 2**63, 256, np.int64).astype(np.uint64)
-_LOWER_CODE = _BYTE_CODE.copy()
-_LOWER_CODE[ord("A"): ord("Z") + 1] = _BYTE_CODE[ord("a"): ord("z") + 1]
+_WORD_CODE = np.where(_IS_WORD, _BYTE_CODE, np.uint64(0))
+_LOWER_CODE = _WORD_CODE.copy()
+_LOWER_CODE[ord("A"): ord("Z") + 1] = _WORD_CODE[ord("a"): ord("z") + 1]
+#: Bytes whose words are hashed at once.
+_PART = 1 << 20
+#: Powers of the base that a process keeps for the next texts; longer tables are made anew.
+_KEPT = 1 << 21
 
 
 class Words(NamedTuple):
@@ -30,8 +36,7 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
-@cache
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def _new_powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse."""
     def of(base: int) -> np.ndarray:
         steps = np.full(size, base, np.uint64)
@@ -41,8 +46,11 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return of(_BASE), of(pow(_BASE, -1, 2**64))
 
 
+_kept_powers = cache(_new_powers)
+
+
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(1 << max(16, int(n).bit_length()))
+    return _kept_powers(1 << max(16, int(n).bit_length())) if n < _KEPT else _new_powers(n + 1)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -87,6 +95,22 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(start, end, np.repeat(np.arange(len(offsets) - 1), np.diff(first)), first)
 
 
+_PLACE_WEIGHT = mixed(np.arange(1, 1 << 12, dtype=np.uint64))
+
+
+def _place_weights(place: np.ndarray) -> np.ndarray:
+    return _PLACE_WEIGHT[place] if place.max() < len(_PLACE_WEIGHT) else mixed(place.astype(np.uint64) + np.uint64(1))
+
+
 def word_hashes(data: np.ndarray, words: Words, lower: bool = False) -> np.ndarray:
     """A 64-bit hash for each word; ``lower`` takes A-Z as a-z."""
-    return span_hashes(prefix_sums((_LOWER_CODE if lower else _BYTE_CODE)[data]), words.start, words.end)
+    codes, out = _LOWER_CODE if lower else _WORD_CODE, (words.end - words.start).astype(np.uint64)
+    for at in range(0, len(data), _PART):
+        to = min(at + _PART, len(data))
+        held = slice(np.searchsorted(words.end, at, "right"), np.searchsorted(words.start, to))
+        start = words.start[held]
+        if len(start):
+            cuts = np.maximum(start, at)  # a word may reach over several parts
+            place = np.arange(cuts[0], to) - np.repeat(start, np.diff(cuts, append=to))
+            out[held] += np.add.reduceat(codes[data[cuts[0]: to]] * _place_weights(place), cuts - cuts[0])
+    return mixed(out)

@@ -31,11 +31,13 @@ from countersign.llm.tables import few, slices, stored, text_bytes
 
 #: Shingles that the global order puts last, at most; any choice gives the same result.
 FREQUENT = 1 << 20
+#: Shingles that a task gathers before it sends them on; it holds several copies.
+HELD = 1 << 18
 #: Shingles in the index have keys of so many bytes; equal ones by chance only add candidates.
 #: Groups have whole 64-bit keys, since documents of one group link without a further check.
 SHINGLE_BYTES, GROUP_BYTES = 6, 8
 #: Groups of one shingle in one task beyond which its list is spread over several tasks.
-LONG_LIST = 64
+LONG_LIST = 16
 #: Turns in which groups are compared with chosen ones, and how many each list chooses in a turn.
 TURNS, CHOSEN = 2, 4
 
@@ -98,7 +100,7 @@ def frequent_shingles(docs: DataFrame, words: int) -> np.ndarray:
         for batch in batches:
             for part in slices(batch):
                 held.append(shingles(part.column("text"), words).value)
-                if sum(map(len, held)) > 1 << 21:
+                if sum(map(len, held)) > HELD:
                     yield often()
                     held = []
         if held:
@@ -179,7 +181,7 @@ def _postings(docs: DataFrame, similarity: Similarity, frequent: Broadcast, part
                 place = np.arange(len(found.row)) - found.first[found.row]
                 indexed = place < similarity.prefix(sizes)[found.row]
                 held.append(np.stack([_short(found.value[indexed]), _groups(found, similarity)[1][found.row[indexed]], place[indexed].astype(np.uint64)]))
-                if sum(h.shape[1] for h in held) > 1 << 20:
+                if sum(h.shape[1] for h in held) > HELD:
                     yield packed()
                     held = []
         if sum(h.shape[1] for h in held):

@@ -28,7 +28,7 @@ from countersign.llm.tables import slices, stored
 #: Pieces of one length are ranked in this many parts, so that no length has to fit into one task.
 PARTS = 256
 #: Words whose tokens a worker remembers, about; they take some 150 bytes each.
-KNOWN_WORDS = 1 << 20
+KNOWN_WORDS = 1 << 18
 #: Length and rank in one number: there are fewer pieces of one length than this.
 _LENGTH = 1 << 48
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from countersign.llm import byte_repeats, exact, hosts, jaccard, language, lines, mixing, packing, passages, quality
+from countersign.llm.hashing import find_words, word_hashes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, score string"
@@ -89,6 +90,19 @@ def test_long_prefixes_split_large_groups():
     assert {0, 3} <= {int(i) for g, _ in groups for i in g}
 
 
+def test_word_hashes_tell_crafted_words_apart():
+    word = b"a"
+    while len(word) < 1 << 21:  # a Thue-Morse sequence, whose complement has the same polynomial hash modulo a power of two
+        word += word.translate(bytes.maketrans(b"ab", b"ba"))
+    texts = [word, word.translate(bytes.maketrans(b"ab", b"ba")), word[:2048], word[2048:4096], b"x " * 9 + word]
+    data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+    found = find_words(data, offsets)
+    by_word = defaultdict(set)
+    for start, end, value in zip(found.start, found.end, word_hashes(data, found)):
+        by_word[data[start:end].tobytes()].add(int(value))
+    assert len(by_word) == 5 and len(set.union(*by_word.values())) == 5
+
+
 def test_suffix_array_and_common_prefixes():
     rng = np.random.default_rng(3)
     for _ in range(60):
@@ -207,10 +221,16 @@ def test_packing(docs, rows):
     assert len(sequences) <= len(room)
 
 
+def train_quality(spark, rows):
+    """A model trained on texts with their labels."""
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, quality int")
+    return quality.train(docs.select("doc_id", "text"), docs.select("doc_id", "quality"))
+
+
 def test_quality_training_counts_copies_once(spark):
     rng = random.Random(4)
     labelled = [(" ".join(rng.choices(words.split(), k=30)), label) for words, label in (("clear plain useful", 1), ("buy click now", 0)) for _ in range(40)]
-    once, often = (quality.train(spark.createDataFrame(rows, "text string, quality int")) for rows in (labelled, labelled + labelled[:1] * 500))
+    once, often = (train_quality(spark, rows) for rows in (labelled, labelled + labelled[:1] * 500))
     assert once == often
 
 
@@ -264,7 +284,7 @@ def test_quality_model_on_held_out_text(spark):
     rng = random.Random(2)
     good = lambda: " ".join("".join(rng.choices("aeioulmnrst", k=5)) for _ in range(80))
     bad = lambda: " ".join("".join(rng.choices("aeioulmnrst", k=5)).upper() + "!!" for _ in range(80))
-    model = quality.train(spark.createDataFrame([(f(), q) for f, q in ((good, 1), (bad, 0)) for _ in range(60)] + [(None, 1), ("x", None)], "text string, quality int"))
+    model = train_quality(spark, [(f(), q) for f, q in ((good, 1), (bad, 0)) for _ in range(60)] + [(None, 1), ("x", None)])
     asked = spark.createDataFrame([(i, (good, bad)[i % 2]()) for i in range(40)] + [(40, None), (41, "")], "doc_id long, text string")
     scores = {r.doc_id: r.score for r in quality.score(asked, model).collect()}
     assert all((scores[i] > 0.5) == (i % 2 == 0) for i in range(40)) and all(0 <= s <= 1 for s in scores.values()) and len(scores) == 42
