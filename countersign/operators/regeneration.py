@@ -134,10 +134,13 @@ def regenerate_all(log: DataFrame, roles: DataFrame, mappings: DataFrame, salt:
 
 def as_role(log: DataFrame, roles: DataFrame, mappings: DataFrame, role: str, salt: str = "",
             small: bool | None = None) -> DataFrame:
-    """Rewrite only the ``role`` side: ``source`` for as_source, ``sink`` for as_sink."""
+    """Rewrite only the ``role`` side: ``source`` for as_source, ``sink`` for as_sink.
+
+    Sessions are fresh for every call, or for every ``salt`` if one is given.
+    """
     with_uid = log.withColumn("_uid", F.monotonically_increasing_id())
     matched = map_topic(match_roles(with_uid, roles, role, small), mappings, small)
-    return rewrite(matched, salt).drop("role")
+    return rewrite(matched, salt or uuid.uuid4().hex).drop("role")
 
 
 def log_columns(regenerated: DataFrame) -> DataFrame:

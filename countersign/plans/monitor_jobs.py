@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countersign.functions.broadcast import config_is_small
-from countersign.functions.ids import with_dense_ids
+from countersign.functions.ids import next_free_id, reserved_ids, with_dense_ids
 from countersign.operators import discovery as D
 from countersign.operators import monitors as M
 from countersign.operators import regeneration as R
@@ -88,12 +88,11 @@ def monitor_launch(spark: SparkSession, folder: str) -> DataFrame:
     return launch_monitors(inputs.log(spark, folder), read_table(spark, folder, "monitor_choices"), work)
 
 
-#: Ids of continuously appended reports: above any id that a broker gives, and
-#: one range for each micro-batch, so that a replay gives the same ids again.
-APPENDED_IDS, IDS_PER_BATCH = 1 << 62, 1 << 36
+#: Ids of continuously appended reports begin here, above any id that a broker gives to reports still to come.
+APPENDED_IDS = 1 << 62
 
 
-def regenerate_stream(log_stream: DataFrame, specs: DataFrame, work: str) -> None:
+def regenerate_stream(log_stream: DataFrame, specs: DataFrame, work: str, first_id: int = APPENDED_IDS) -> None:
     """Continuously regenerate every monitor over a log stream and write the output back.
 
     Monitor tables are validated and written first; each micro-batch is then
@@ -101,6 +100,8 @@ def regenerate_stream(log_stream: DataFrame, specs: DataFrame, work: str) -> Non
     ``<work>/regenerated`` under its batch id and appended to the log copy in
     ``<work>/appended``.  A replayed batch overwrites its own output, so
     restarts neither lose nor repeat a report.  No report is dropped for age.
+    Appended reports get ids from ``first_id`` on, which must lie above those
+    that the log holds already, and keep them when a batch is replayed.
     """
     spark = specs.sparkSession
     tables = setup_monitors(specs, f"{work}/setup")
@@ -111,8 +112,7 @@ def regenerate_stream(log_stream: DataFrame, specs: DataFrame, work: str) -> Non
         out = R.regenerate_all(batch, roles, mappings, salt=f"{work}/{batch_id}", small=small)
         write_batch(out, f"{work}/regenerated", batch_id)
         written = spark.read.parquet(f"{work}/regenerated/batch={batch_id}")
-        top = batch.agg(F.max("msg_id")).collect()[0][0] or 0
-        base = max(top + 1, APPENDED_IDS + batch_id * IDS_PER_BATCH)
+        base = reserved_ids(spark, f"{work}/reserved-ids", batch_id, written.count(), max(first_id, next_free_id(batch, "msg_id")))
         appended = with_dense_ids(R.log_columns(written), base).withColumn("arrival_ts", F.current_timestamp())
         write_batch(appended.select(*LOG_COLUMNS), f"{work}/appended", batch_id)
 
@@ -127,7 +127,7 @@ def monitor_regeneration(spark: SparkSession, folder: str, work: str | None = No
     work = work or new_work_folder(spark, "monitor-regeneration")
     specs = inputs.specs(spark, folder)
     log_stream = stream_table(spark, folder, "monitoring_log", max_files_per_trigger)
-    regenerate_stream(log_stream, specs, work)
+    regenerate_stream(log_stream, specs, work, max(APPENDED_IDS, next_free_id(inputs.log(spark, folder), "msg_id")))
     no_roles = spark.createDataFrame([], M.expand_roles(specs).schema)
     like = R.regenerate_all(inputs.log(spark, folder).limit(0), no_roles,
                             spark.createDataFrame([], EMPTY_MAPPINGS), small=False)
@@ -138,14 +138,14 @@ ENCODED_REPORTS = "monitor string, role string, frame_id long, key binary, value
 
 
 def regenerate_topic(raw_stream: DataFrame, specs: DataFrame, work: str, fail_fast: bool = False,
-                     servers: str | None = None, topic: str | None = None) -> None:
+                     servers: str | None = None, topic: str | None = None, first_id: int = APPENDED_IDS) -> None:
     """Continuously regenerate every monitor over the binary monitoring topic.
 
     Each micro-batch is decoded in one write (``<work>/decoded``; rejects are
     under ``decoded=false``), regenerated with the safe roles and encoded into
     ``<work>/regenerated``.  The encoded records then go back to the topic: to
     Kafka if ``servers`` and ``topic`` are given, else to ``<work>/appended``
-    with the columns of a raw topic.  Files of a replayed batch are replaced;
+    with the columns of a raw topic and ids from ``first_id`` on, above those in use.  Files of a replayed batch are replaced;
     Kafka may receive a replayed batch twice, since Spark writes to it at least once.
     """
     spark = specs.sparkSession
@@ -166,7 +166,8 @@ def regenerate_topic(raw_stream: DataFrame, specs: DataFrame, work: str, fail_fa
         if servers and topic:
             kafka_append(written, servers, topic)
         else:
-            records = with_dense_ids(written, APPENDED_IDS + batch_id * IDS_PER_BATCH, "frame_id")
+            base = reserved_ids(spark, f"{work}/reserved-ids", batch_id, written.count(), max(first_id, next_free_id(batch, "frame_id")))
+            records = with_dense_ids(written, base, "frame_id")
             write_batch(records.select("frame_id", F.lit(0).alias("partition_id"), F.col("frame_id").alias("log_offset"),
                                        F.current_timestamp().alias("ts"), "key", "value"), f"{work}/appended", batch_id)
 
@@ -183,7 +184,8 @@ def topic_regeneration(spark: SparkSession, folder: str, work: str | None = None
     work = work or new_work_folder(spark, "topic-regeneration")
     stream = (kafka_topic_stream(spark, servers, topic) if servers and topic
               else stream_table(spark, folder, "raw_frames", max_files_per_trigger))
-    regenerate_topic(stream, inputs.specs(spark, folder), work, fail_fast, servers, topic)
+    first_id = APPENDED_IDS if servers and topic else max(APPENDED_IDS, next_free_id(read_table(spark, folder, "raw_frames"), "frame_id"))
+    regenerate_topic(stream, inputs.specs(spark, folder), work, fail_fast, servers, topic, first_id)
     return read_batches(spark, f"{work}/regenerated", schema=spark.createDataFrame([], ENCODED_REPORTS).schema)
 
 

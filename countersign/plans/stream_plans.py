@@ -103,7 +103,7 @@ def _reconcile_run(spark: SparkSession, folder: str, work: str, max_files_per_tr
     W.drain(spark, f"{work}/checkpoint", "expected:long,actual:long", lambda state: W.reconciled_windows(state).where(wanted), out)
     roles.unpersist()
     mappings.unpersist()
-    return W.read_windows(spark, out, live.schema)
+    return W.read_windows(spark, out, live.schema, ["monitor", "topic", "window_start"])
 
 
 def stream_reconcile(spark: SparkSession, folder: str, work: str | None = None,
@@ -130,4 +130,4 @@ def stream_group_consumption(spark: SparkSession, folder: str, work: str | None
     q = run_available(live.writeStream.format("parquet").outputMode("append"), f"{work}/checkpoint", path=out)
     W.record_drops(spark, q, f"{work}/dropped")
     W.drain(spark, f"{work}/checkpoint", "records:long", W.group_windows, out)
-    return W.group_view(W.read_windows(spark, out, live.schema))
+    return W.group_view(W.read_windows(spark, out, live.schema, ["cluster_id", "topic", "client_type", "group_id", "window_start"]))

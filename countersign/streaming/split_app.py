@@ -54,7 +54,7 @@ def run_split_app(spark: SparkSession, stream: DataFrame, work: str,
                       f"{work}/reports-checkpoint", path=reports_out)
     W.record_drops(spark, q, f"{work}/dropped")
     W.drain(spark, f"{work}/reports-checkpoint", "msg_count:long,total_bytes:long", side_windows, reports_out)
-    reports = W.read_windows(spark, reports_out, side_reports(metered_sides(stream, seed)).schema)
+    reports = W.read_windows(spark, reports_out, side_reports(metered_sides(stream, seed)).schema, ["client_type", "topic", "window_start"])
     written = spark.read.schema(ROUTES_SCHEMA).parquet(f"{work}/routes").select(
         "record_id", "topic", "key", "value", "ts")
     return written, reports

@@ -14,7 +14,10 @@ query's checkpointed state once the input is exhausted.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -57,38 +60,42 @@ def drain(spark: SparkSession, checkpoint: str, counts: str, finish: Callable[[D
     They are the rows of the query's state: grouping columns and, in order, the
     aggregates that ``counts`` names.  ``finish`` turns them into results.  They
     replace those of an earlier run, since a resumed query emits or keeps them
-    itself.  A continuously running job (see
-    :data:`~countersign.streaming.runner.TRIGGER_CONF`) is not drained: its open
-    windows close as the watermark passes them.
+    itself.  After a continuous run (see
+    :data:`~countersign.streaming.runner.TRIGGER_CONF`) none are left here: its
+    open windows close as the watermark passes them.
     """
-    if continuous_trigger(spark):
-        state = None
-    else:
-        try:
-            state = spark.read.format("statestore").load(checkpoint)
-        except Exception as e:  # no micro-batch ever ran
-            if "STDS_" not in str(e):
-                raise
-            state = None
-    if state is None:
+    try:
+        state = spark.read.format("statestore").load(checkpoint)
+    except Exception as e:  # no micro-batch ever ran
+        if "STDS_" not in str(e):
+            raise
         return
+    if continuous_trigger(spark):
+        state = state.where("false")
     finish(state.select("key.*", F.col("value").cast(f"struct<{counts}>").alias("value")).select("*", "value.*").drop("value")) \
         .write.mode("overwrite").parquet(drained_path(out))
 
 
-def read_drained(spark: SparkSession, out: str, schema) -> DataFrame:
-    """The windows drained at the end of the latest run; none if nothing was left open."""
+def read_drained(spark: SparkSession, out: str, emitted: DataFrame, key: list[str]) -> DataFrame:
+    """The windows left open by the latest bounded run, without those that the stream has ``emitted`` since.
+
+    ``key`` names the columns that tell windows apart.  A run that was killed
+    may have emitted some of them without replacing the table.
+    """
     try:
-        return spark.read.schema(schema).parquet(drained_path(out))
-    except Exception as e:
+        left = spark.read.schema(emitted.schema).parquet(drained_path(out))
+    except AnalysisException as e:
         if "PATH_NOT_FOUND" not in str(e):
             raise
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], emitted.schema)
+    seen = emitted.select(*(F.col(c).alias(f"seen_{c}") for c in key))
+    return left.join(seen, reduce(and_, (F.col(c).eqNullSafe(F.col(f"seen_{c}")) for c in key)), "left_anti")
 
 
-def read_windows(spark: SparkSession, out: str, schema) -> DataFrame:
-    """The windows a stream emitted together with those drained at the end."""
-    return spark.read.schema(schema).parquet(out).unionByName(read_drained(spark, out, schema))
+def read_windows(spark: SparkSession, out: str, schema, key: list[str]) -> DataFrame:
+    """The windows a stream emitted together with those drained at the end, each once."""
+    emitted = spark.read.schema(schema).parquet(out)
+    return emitted.unionByName(read_drained(spark, out, emitted, key))
 
 
 def meter_stream(records: DataFrame, cluster_id: str = "lab", client_type: str = "CONSUMER",
@@ -128,9 +135,10 @@ def run_meter(spark: SparkSession, stream: DataFrame, work: str,
     record_drops(spark, q, f"{work}/dropped")
     drain(spark, f"{work}/checkpoint", "msg_count:long,total_bytes:long", lambda state: metered_windows(state, cluster_id, client_type), out)
     schema = meter_stream(stream, cluster_id, client_type).schema
-    drained = read_drained(spark, out, schema)
+    emitted = read_batches(spark, out, schema=schema)
+    drained = read_drained(spark, out, emitted, ["topic", "window_start"])
     X.reports_as_log(drained).write.mode("overwrite").parquet(drained_path(log_out))
-    return read_batches(spark, out, schema=schema).unionByName(drained)
+    return emitted.unionByName(drained)
 
 
 def reconcile_stream(log: DataFrame, roles: DataFrame, mappings: DataFrame, width: str = HOUR,
