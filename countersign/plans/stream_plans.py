@@ -8,6 +8,9 @@ resumes from its checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +23,7 @@ from countersign.session import new_work_folder
 from countersign.sources.topics import stream_table
 from countersign.streaming import discovery as SD
 from countersign.streaming import windows as W
+from countersign.streaming.late import counted_rows, without_late_rows
 from countersign.streaming.runner import run_available
 
 
@@ -94,12 +98,12 @@ def _reconcile_run(spark: SparkSession, folder: str, work: str, max_files_per_tr
     roles, mappings = expand_roles(specs).cache(), expand_mappings(specs).cache()
     small = config_is_small(specs)
     stream = stream_table(spark, folder, "monitoring_log", max_files_per_trigger)
+    stream = without_late_rows(spark, stream, "msg_id", work, watermark)
     live = W.reconcile_stream(stream, roles, mappings, watermark=watermark, small=small)
     wanted = F.col("status") != "ok" if alerts_only else F.lit(True)
     live = live.where(wanted)
     out = f"{work}/results"
-    q = run_available(live.writeStream.format("parquet").outputMode("append"), f"{work}/checkpoint", path=out)
-    W.record_drops(spark, q, f"{work}/dropped")
+    run_available(live.writeStream.format("parquet").outputMode("append"), f"{work}/checkpoint", path=out)
     W.drain(spark, f"{work}/checkpoint", "expected:long,actual:long", lambda state: W.reconciled_windows(state).where(wanted), out)
     roles.unpersist()
     mappings.unpersist()
@@ -125,9 +129,36 @@ def stream_group_consumption(spark: SparkSession, folder: str, work: str | None
     """Live per-group produced versus consumed records per hour."""
     work = work or new_work_folder(spark, "live-groups")
     stream = stream_table(spark, folder, "monitoring_log", max_files_per_trigger)
+    stream = without_late_rows(spark, stream, "msg_id", work, watermark)
     live = W.group_parts_stream(stream, watermark=watermark)
     out = f"{work}/parts"
-    q = run_available(live.writeStream.format("parquet").outputMode("append"), f"{work}/checkpoint", path=out)
-    W.record_drops(spark, q, f"{work}/dropped")
+    run_available(live.writeStream.format("parquet").outputMode("append"), f"{work}/checkpoint", path=out)
     W.drain(spark, f"{work}/checkpoint", "records:long", W.group_windows, out)
     return W.group_view(W.read_windows(spark, out, live.schema, ["cluster_id", "topic", "client_type", "group_id", "window_start"]))
+
+
+def stream_dropped_rows(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Rows read, and dropped as later than the watermark, of every live windowed job, so that late reports don't pass for lost records."""
+    def counts(name: str, job: Callable[..., DataFrame], watermark: str) -> DataFrame:
+        work = new_work_folder(spark, "live-drops")
+        job(spark, folder, work, max_files_per_trigger, watermark)
+        return counted_rows(spark, work).select(F.lit(name).alias("job"), "rows_read", "rows_dropped")
+
+    return reduce(DataFrame.unionByName, (
+        counts("stream_reconcile", stream_reconcile, "24 hours"),
+        counts("stream_delivery_alerts", stream_delivery_alerts, "24 hours"),
+        counts("stream_group_consumption", stream_group_consumption, "24 hours"),
+        counts("stream_meter_traffic", stream_meter_traffic, "10 minutes")))
+
+
+#: Rows more than the watermark behind the newest row with a smaller id.
+STREAM_DROPPED_ROWS_SQL = """
+WITH log AS (
+    SELECT ts, max(ts) OVER (ORDER BY msg_id RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM monitoring_log
+), records AS (
+    SELECT ts, max(ts) OVER (ORDER BY record_id RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM payload_records
+), counts AS (SELECT count(*) AS rows_read, count(*) FILTER (seen > ts + INTERVAL 24 HOURS) AS rows_dropped FROM log)
+SELECT job, counts.* FROM counts, unnest(['stream_reconcile', 'stream_delivery_alerts', 'stream_group_consumption']) AS jobs(job)
+UNION ALL
+SELECT 'stream_meter_traffic', count(*), count(*) FILTER (seen > ts + INTERVAL 10 MINUTES) FROM records
+"""

@@ -32,16 +32,16 @@ def continuous_trigger(spark: SparkSession | None = None) -> str | None:
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = None,
-                  path: str | None = None) -> StreamingQuery:
+                  path: str | None = None, bounded: bool = False) -> StreamingQuery:
     """Run a streaming query from ``checkpoint``.
 
     By default it processes everything available now and stops.  With
-    :data:`TRIGGER_CONF` set it runs on that processing-time trigger until
+    :data:`TRIGGER_CONF` set and unless ``bounded`` it runs on that processing-time trigger until
     :data:`RUN_SECONDS_CONF` (or ``timeout_s``) elapses, then stops; a later
     run resumes from the checkpoint.
     """
     spark = SparkSession.getActiveSession()
-    interval = continuous_trigger(spark)
+    interval = None if bounded else continuous_trigger(spark)
     writer = writer.option("checkpointLocation", checkpoint)
     if interval:
         writer = writer.trigger(processingTime=interval)

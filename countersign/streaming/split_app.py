@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from countersign.operators import routing as X
 from countersign.streaming import windows as W
+from countersign.streaming.late import without_late_rows
 from countersign.streaming.runner import run_available
 
 ROUTES_SCHEMA = "record_id long, topic string, key binary, value binary, ts timestamp"
@@ -49,10 +50,10 @@ def run_split_app(spark: SparkSession, stream: DataFrame, work: str,
     run_available(routes.writeStream.format("parquet").partitionBy("topic"), f"{work}/routes-checkpoint",
                   path=f"{work}/routes")
     reports_out = f"{work}/reports"
-    q = run_available(side_reports(metered_sides(stream, seed), watermark=watermark)
+    stream = without_late_rows(spark, stream, "record_id", work, watermark)
+    run_available(side_reports(metered_sides(stream, seed), watermark=watermark)
                       .writeStream.format("parquet").outputMode("append"),
                       f"{work}/reports-checkpoint", path=reports_out)
-    W.record_drops(spark, q, f"{work}/dropped")
     W.drain(spark, f"{work}/reports-checkpoint", "msg_count:long,total_bytes:long", side_windows, reports_out)
     reports = W.read_windows(spark, reports_out, side_reports(metered_sides(stream, seed)).schema, ["client_type", "topic", "window_start"])
     written = spark.read.schema(ROUTES_SCHEMA).parquet(f"{work}/routes").select(

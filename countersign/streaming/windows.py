@@ -3,8 +3,8 @@
 Each job is a Structured Streaming aggregation over an event-time watermark
 in append mode: a window is written once, when the watermark passes its
 end, and Spark's state store (checkpointed) carries the open windows across
-micro-batches and restarts.  Rows older than the watermark are dropped by
-Spark and counted from the query progress.
+micro-batches and restarts.  Rows older than the watermark are left out and
+counted ahead of it, see :mod:`countersign.streaming.late`.
 
 A bounded run (``availableNow``) ends with windows still open, since no
 later record moves the watermark past them.  :func:`drain` reads them from the
@@ -20,34 +20,16 @@ from operator import and_
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from countersign.functions.columns import as_text, delivery_status
 from countersign.operators import regeneration as R
 from countersign.operators import routing as X
+from countersign.streaming.late import without_late_rows
 from countersign.streaming.runner import continuous_trigger, read_batches, run_available, write_batch
 
 HOUR = "1 hour"
 
 
-def dropped_rows(q: StreamingQuery) -> int:
-    """Rows the stateful operators dropped as later than the watermark."""
-    total = 0
-    for progress in q.recentProgress or []:
-        for op in progress.get("stateOperators") or []:
-            total += int(op.get("numRowsDroppedByWatermark", 0) or 0)
-    return total
-
-
-def record_drops(spark: SparkSession, q: StreamingQuery, path: str) -> None:
-    """Side output: rows dropped as too late in this run, appended as ``(run_id, dropped_rows)``.
-
-    A resumed query appends its own row, so the total over runs is the sum.
-    """
-    spark.createDataFrame([(str(q.runId), dropped_rows(q))], "run_id string, dropped_rows long") \
-        .write.mode("append").parquet(path)
-
-
 def drained_path(out: str) -> str:
     """Where :func:`drain` writes: beside the sink, since readers of a streaming
     file sink's folder see only the files its own log committed."""
@@ -130,9 +112,9 @@ def run_meter(spark: SparkSession, stream: DataFrame, work: str,
         write_batch(X.reports_as_log(closed), log_out, batch_id)
         closed.unpersist()
 
-    q = run_available(meter_stream(stream, cluster_id, client_type, watermark=watermark)
+    stream = without_late_rows(spark, stream, "record_id", work, watermark)
+    run_available(meter_stream(stream, cluster_id, client_type, watermark=watermark)
                       .writeStream.outputMode("append").foreachBatch(per_batch), f"{work}/checkpoint")
-    record_drops(spark, q, f"{work}/dropped")
     drain(spark, f"{work}/checkpoint", "msg_count:long,total_bytes:long", lambda state: metered_windows(state, cluster_id, client_type), out)
     schema = meter_stream(stream, cluster_id, client_type).schema
     emitted = read_batches(spark, out, schema=schema)
