@@ -88,6 +88,30 @@ def test_long_prefixes_split_large_groups():
     groups = list(passages.prefix_groups(units, np.arange(8), most=2, depth=3))
     assert all(len(g) <= 2 or shared == 3 for g, shared in groups)
     assert {0, 3} <= {int(i) for g, _ in groups for i in g}
+    assert sorted(int(i) for g, _ in groups for i in g) == list(range(8))
+    assert any({0, 3} <= set(g.tolist()) for g, _ in groups)
+
+
+@pytest.mark.parametrize("most", [3, 1000])
+def test_deep_nodes_are_the_maximal_repeats(most):
+    rng = np.random.default_rng(8)
+    for _ in range(40):
+        size, least = int(rng.integers(5, 60)), 2
+        words = np.append(rng.integers(0, 3, size), np.full(size + 1, 9)).astype(np.int32)
+        words[size] = 8  # ends the text
+        places = defaultdict(list)
+        for start in range(size):
+            for end in range(start + least, size + 1):
+                places[tuple(words[start:end].tolist())].append(start)
+        want = {passage: set(at) for passage, at in places.items() if len(at) > 1
+                and len({int(words[i - 1]) for i in at}) > 1 and len({int(words[i + len(passage)]) for i in at}) > 1}
+        got = {}
+        for group, shared in passages.prefix_groups(words, np.arange(size), most, least):
+            leaves, common = passages.sorted_leaves(words, group, shared, size + 1)
+            nodes = passages.maximal_repeats(words, leaves, passages.inner_nodes(common, least))
+            for depth, first, last in zip(*nodes):
+                got[tuple(words[leaves[first]: leaves[first] + depth].tolist())] = set(leaves[first: last + 1].tolist())
+        assert got == want
 
 
 def test_word_hashes_tell_crafted_words_apart():
