@@ -20,20 +20,23 @@ A report is a protocol-buffer message (wire format only, no schema file):
 Absent fields mean empty or 0.  Encoding is pure Spark SQL (the bytes are
 assembled with ``concat``, ``encode`` and ``unhex`` inside the JVM).
 Decoding walks a variable-length byte layout, which Spark SQL cannot
-express, so it runs as an Arrow-batched ``mapInArrow`` step: one small
-per-record parser over columnar batches, with no per-row Python UDF calls.
+express, so it runs as an Arrow-batched ``mapInArrow`` step that reads one field
+of all records at a time.  Only unusual and undecodable records are parsed singly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from countersign.schema import DECODED_SCHEMA
+from countersign.sources.wire import read_fields
 
 #: Field numbers of the string fields, in the report's column names.
 STRING_FIELDS = {1: "cluster_id", 2: "cluster_name", 4: "topic", 5: "group_id", 6: "client_id", 7: "session"}
@@ -237,52 +240,53 @@ _ARROW_SCHEMA = pa.schema([
 ])
 
 
-
-_REPORT_FIELDS = ("cluster_id", "cluster_name", "client_type", "topic", "partition_id", "group_id",
-                  "client_id", "session", "msg_count")
+def _decode_columns(values: pa.BinaryArray) -> tuple[dict[str, pa.Array], np.ndarray]:
+    """Report columns of plain records, and which records :func:`decode_report` must judge."""
+    found = read_fields(values, STRING_FIELDS, VARINT_FIELDS)
+    kind, millis = found.ints[3], found.ints[9].view(np.int64)
+    single = found.odd | (kind > max(CLIENT_TYPES)) | (millis >= _MAX_MILLIS) | (millis <= -_MAX_MILLIS)
+    names = pa.array([CLIENT_TYPES.get(k, "") for k in range(max(CLIENT_TYPES) + 1)])
+    columns = {name: found.strings[field] for field, name in STRING_FIELDS.items()}
+    columns |= {"client_type": names.take(pa.array(np.where(single, 0, kind).astype(np.int64))),
+                "msg_count": pa.array(found.ints[8].view(np.int64)),
+                "partition_id": pa.array(found.ints[10].astype(np.uint32).view(np.int32)),
+                "ts": pa.array(np.where(single, 0, millis) * 1000)}
+    return columns, single
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch], fail_fast: bool) -> Iterator[pa.RecordBatch]:
     """Decode Arrow batches of frames; id, arrival time, position and key pass through as Arrow columns."""
     for batch in batches:
-        values = batch.column("value").to_pylist()
-        cols = {k: [] for k in (*_REPORT_FIELDS, "ts", "error", "raw_value")}
-        for i, value in enumerate(values):
+        values = batch.column("value")
+        columns, single = _decode_columns(values)
+        reports, errors = [], []
+        for i in np.flatnonzero(single).tolist():
             try:
-                if value is None:
+                if not values[i].is_valid:
                     raise Undecodable("null value")
-                r = decode_report(value)
+                report = decode_report(values[i].as_py())
+                reports.append(report | {"ts": report["millis"] * 1000})
+                errors.append(None)
             except Undecodable as e:
                 if fail_fast:
                     raise Undecodable(f"frame {batch.column('frame_id')[i]}: {e}") from e
-                for k in _REPORT_FIELDS:
-                    cols[k].append(None)
-                cols["ts"].append(None)
-                cols["error"].append(str(e))
-                # The original bytes travel on only for records that failed.
-                cols["raw_value"].append(value)
-                continue
-            for k in _REPORT_FIELDS:
-                cols[k].append(r[k])
-            cols["ts"].append(r["millis"] * 1000)
-            cols["error"].append(None)
-            cols["raw_value"].append(None)
-        passed = {
+                reports.append({})
+                errors.append(str(e))
+        mask = pa.array(single)
+        columns = {name: pc.replace_with_mask(column, mask, pa.array([r.get(name) for r in reports], column.type))
+                   for name, column in columns.items()}
+        columns["error"] = pc.replace_with_mask(pa.nulls(len(values), pa.string()), mask, pa.array(errors, pa.string()))
+        failed = columns["error"].is_valid()
+        columns |= {
+            # The original bytes travel on only for records that failed.
+            "raw_value": pc.replace_with_mask(pa.nulls(len(values), values.type), failed, values.filter(failed)),
             "frame_id": batch.column("frame_id"),
-            "arrival_ts": batch.column("ts").cast(pa.timestamp("us", tz="UTC")),
+            "arrival_ts": batch.column("ts"),
             "frame_partition": batch.column("partition_id"),
             "frame_offset": batch.column("log_offset"),
             "frame_key": batch.column("key"),
         }
-        arrays = []
-        for f in _ARROW_SCHEMA:
-            if f.name in passed:
-                arrays.append(passed[f.name].cast(f.type))
-            elif pa.types.is_timestamp(f.type):
-                arrays.append(pa.array(cols[f.name], pa.int64()).cast(f.type))
-            else:
-                arrays.append(pa.array(cols[f.name], f.type))
-        yield pa.RecordBatch.from_arrays(arrays, schema=_ARROW_SCHEMA)
+        yield pa.RecordBatch.from_arrays([columns[f.name].cast(f.type) for f in _ARROW_SCHEMA], schema=_ARROW_SCHEMA)
 
 
 def decode_frames(frames: DataFrame, fail_fast: bool = False) -> DataFrame:
