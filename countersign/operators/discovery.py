@@ -8,6 +8,8 @@ client holding a large share of the reports does not skew the job.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from countersign.functions.broadcast import bounded_broadcast
 from countersign.functions.columns import MICROS_PER_SECOND, as_text, client_label
 
 KEY = ["cluster_id", "client_type", "topic"]
+#: Parts in which first sightings are put in order.
+_PARTS = 200
 
 
 def keyed(log: DataFrame) -> DataFrame:
@@ -58,6 +62,27 @@ def new_clients(log: DataFrame) -> DataFrame:
     return f.select(*KEY, "label", F.col("first_id").alias("first_msg_id"), "first_seen")
 
 
+def _with_ends(intervals: DataFrame) -> DataFrame:
+    """Add where the next interval begins, ``end_id`` and ``end_tiebreak`` (null for the last).
+
+    Quantiles of ``first_id`` cut the intervals into parts that are sorted
+    apart; only the first interval of each part goes to Spark's driver.
+    """
+    shares = [i / _PARTS for i in range(1, _PARTS)]
+    cuts = sorted(set(intervals.agg(F.percentile_approx("first_id", shares)).first()[0] or []))
+    part = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut <= F.col("first_id"))) if cuts else F.lit(0)
+    intervals = intervals.withColumn("part", part)
+    heads = sorted(intervals.groupBy("part").agg(F.min(F.struct("first_id", "first_tiebreak")).alias("head")).collect())
+    following = intervals.sparkSession.createDataFrame(
+        [(this["part"], *after["head"]) for this, after in zip(heads, heads[1:])], "part int, next_id long, next_tiebreak long")
+    w = Window.partitionBy("part").orderBy("first_id", "first_tiebreak")
+    ahead = F.lead(F.struct("first_id", "first_tiebreak")).over(w)
+    return (intervals.withColumn("ahead", ahead).join(F.broadcast(following), "part", "left")
+            .withColumns({"end_id": F.coalesce("ahead.first_id", "next_id"),
+                          "end_tiebreak": F.when(F.col("ahead").isNull(), F.col("next_tiebreak")).otherwise(F.col("ahead.first_tiebreak"))})
+            .drop("part", "ahead", "next_id", "next_tiebreak"))
+
+
 def bounded_stop(log: DataFrame, first: DataFrame, idle_seconds: float | None,
                  limit_seconds: float | None, order_col: str = "msg_id",
                  time_col: str = "arrival_ts", tiebreak_col: str | None = None,
@@ -116,10 +141,7 @@ def bounded_stop(log: DataFrame, first: DataFrame, idle_seconds: float | None,
     def bucket_of(c):
         return F.floor((F.greatest(c, F.lit(lo)) - F.lit(lo)) / F.lit(width)).cast("long")
 
-    w = Window.orderBy("first_id", "first_tiebreak")
-    intervals = (intervals
-                 .withColumn("end_id", F.lead("first_id").over(w))
-                 .withColumn("end_tiebreak", F.lead("first_tiebreak").over(w))
+    intervals = (_with_ends(intervals)
                  .withColumn("bucket", F.explode(F.sequence(
                      bucket_of(F.col("first_id")),
                      bucket_of(F.least(F.coalesce(F.col("end_id"), F.lit(hi)), F.lit(hi)))))))
@@ -143,26 +165,53 @@ def bounded_stop(log: DataFrame, first: DataFrame, idle_seconds: float | None,
     return None if stop is None else (stop["_o"], stop["_b"])
 
 
+def growing_ranges(log: DataFrame, order_col: str, first_ids: int) -> Iterator[DataFrame]:
+    """The log in order, in ranges of ``first_ids`` ids and then eight times as many each time."""
+    low, high = log.agg(F.min(order_col), F.max(order_col)).first()
+    while low is not None and low <= high:
+        last = min(low + first_ids - 1, high)
+        yield log.where(F.col(order_col).between(low, last))
+        low, first_ids = last + 1, first_ids * 8
+
+
 def bounded_discovery(log: DataFrame, idle_seconds: float | None = 30,
                       limit_seconds: float | None = 120, order_col: str = "msg_id",
-                      time_col: str = "arrival_ts", tiebreak_col: str | None = None) -> DataFrame:
+                      time_col: str = "arrival_ts", tiebreak_col: str | None = None,
+                      first_ids: int | None = 1 << 20) -> DataFrame:
     """Clients recorded up to and including the stopping row.
 
     Columns: client key, ``label``, ``first_id``, ``first_seen``, and
     ``stop_id`` / ``stop_tiebreak`` of the stopping row (null when the log
     ends first).  Clients first seen at or before the stopping row are kept.
     Repeated rows share their order values and cannot change the result.
+
+    The log is searched in growing ranges of ``order_col``, the first of
+    ``first_ids`` ids, and not beyond the one that holds the stopping row: of
+    later rows only the order column is read.  Pass None to take the log as
+    one range where a filter on that column cannot reach the scan.
     """
-    first = first_sightings(log, order_col, time_col, tiebreak_col).checkpoint()
-    stop = bounded_stop(log, first, idle_seconds, limit_seconds, order_col, time_col, tiebreak_col)
-    if stop is None:
-        kept = first
-    else:
-        kept = first.where(F.struct("first_id", "first_tiebreak")
-                           <= F.struct(F.lit(stop[0]).alias("first_id"), F.lit(stop[1]).alias("first_tiebreak")))
-    return kept.select(*KEY, "label", "first_id", "first_tiebreak", "first_seen",
-                       F.lit(None if stop is None else stop[0]).cast("long").alias("stop_id"),
-                       F.lit(None if stop is None else stop[1]).cast("long").alias("stop_tiebreak"))
+    known = first_sightings(log.limit(0), order_col, time_col, tiebreak_col)
+    stop = carry = None
+    for rows in growing_ranges(log, order_col, first_ids) if first_ids else [log]:
+        first = first_sightings(rows, order_col, time_col, tiebreak_col)
+        first = (first if carry is None else first.join(known, KEY, "left_anti").select(known.columns)).checkpoint()
+        stop = bounded_stop(rows, first, idle_seconds, limit_seconds, order_col, time_col, tiebreak_col, carry)
+        known = first if carry is None else known.unionByName(first)
+        if stop is not None:
+            break
+        place = F.struct("first_id", "first_tiebreak")
+        clock = first.agg(F.unix_micros(F.min_by("first_seen", place)).alias("start_us"),
+                          F.unix_micros(F.max_by("first_seen", place)).alias("reset_us")).first().asDict()
+        if carry is None:
+            carry = clock
+        elif clock["reset_us"] is not None:
+            carry["reset_us"] = clock["reset_us"]
+    if stop is not None:
+        known = known.where(F.struct("first_id", "first_tiebreak")
+                            <= F.struct(F.lit(stop[0]).alias("first_id"), F.lit(stop[1]).alias("first_tiebreak")))
+    return known.select(*KEY, "label", "first_id", "first_tiebreak", "first_seen",
+                        F.lit(None if stop is None else stop[0]).cast("long").alias("stop_id"),
+                        F.lit(None if stop is None else stop[1]).cast("long").alias("stop_tiebreak"))
 
 
 def assign_roles(clients: DataFrame, choices: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -106,7 +106,7 @@ def client_discovery(spark: SparkSession, folder: str, idle_seconds: float | Non
     decoded = codec.decoded_only(codec.decode_frames(frames(spark, folder)))
     decoded = decoded.withColumn("_order", F.unix_micros("arrival_ts"))
     found = D.bounded_discovery(decoded, idle_seconds, limit_seconds, order_col="_order",
-                                time_col="arrival_ts", tiebreak_col="frame_id")
+                                time_col="arrival_ts", tiebreak_col="frame_id", first_ids=None)
     inventory = found.select(*D.KEY, "label", F.col("first_tiebreak").alias("first_frame_id"),
                              "first_seen", F.col("stop_tiebreak").alias("stop_frame_id"))
     return write_and_read(spark, inventory, "client-inventory")
