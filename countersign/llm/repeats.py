@@ -227,12 +227,14 @@ def covered_units(size: int, runs: list[dict], length: int) -> np.ndarray:
     """A flag for each of a text's ``size`` units: whether a repeated window covers it."""
     edges = np.zeros(size + 1, np.int64)
     for run in runs:
-        starts = np.arange(run["start"], run["start"] + run["count"])
-        if run["repeated"] is not None:
-            starts = starts[: len(run["repeated"]) * 8]
-            starts = starts[np.unpackbits(np.frombuffer(run["repeated"], np.uint8))[: len(starts)].astype(bool)]
-        np.add.at(edges, starts, 1)
-        np.add.at(edges, starts + length, -1)
+        start, count = run["start"], run["count"]
+        if run["repeated"] is None:
+            edges[start] += 1
+            edges[start + count - 1 + length] -= 1
+        else:
+            starts = start + np.flatnonzero(np.unpackbits(np.frombuffer(run["repeated"], np.uint8))[:count])
+            edges[starts] += 1
+            edges[starts + length] -= 1
     return np.cumsum(edges)[:-1] > 0
 
 
