@@ -58,11 +58,15 @@ def match_counts_stream(spark: SparkSession, log_stream: DataFrame, roles: DataF
     out = f"{work}/counters"
 
     def per_batch(counts: DataFrame, batch_id: int) -> None:
+        # The join skips clients in partitions without selectors, but Spark fails a batch whose state is not read in full.
+        counts = counts.persist()
+        counts.count()
         joined = roles.join(counts, D.KEY, "left").select(
             "monitor", "role", *D.KEY,
             F.coalesce("reports", F.lit(0)).cast("long").alias("reports"),
             F.coalesce("records", F.lit(0)).cast("long").alias("records"))
         joined.write.mode("overwrite").parquet(out)
+        counts.unpersist()
 
     run_available(per_client.writeStream.outputMode("complete").foreachBatch(per_batch), f"{work}/checkpoint")
     roles.unpersist()

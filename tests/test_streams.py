@@ -86,6 +86,25 @@ def test_stream_match_audit(spark, small, tmp_path):
     _same(got, regeneration_plans.match_audit(spark, dst))
 
 
+def test_stream_match_audit_with_one_selector(spark, small, tmp_path):
+    # Without a broadcast, as on a large log, most partitions of the client counts meet no selector.
+    for name in ("monitoring_log", "monitor_specs"):
+        table = spark.read.parquet(f"{small}/{name}.parquet")
+        if name == "monitor_specs":
+            label = F.concat_ws(":", "cluster_id", "client_type", "topic")
+            client = spark.read.parquet(f"{small}/monitoring_log.parquet").agg(F.max(label)).first()[0]
+            table = table.limit(1).select("monitor", F.lit(client).alias("sources"), F.lit("").alias("sinks"), F.lit("").alias("mappings"))
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = stream_plans.stream_match_audit(spark, str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert got.count() == 1 and got.first()["reports"] > 0
+    _same(got, regeneration_plans.match_audit(spark, str(tmp_path)))
+
+
 def test_stream_meter_traffic(spark, small, tmp_path):
     got, dst = _restartable(spark, tmp_path, small, "payload_records", "record_id",
                             stream_plans.stream_meter_traffic)
