@@ -3,8 +3,9 @@
 Rows sharing a msg_id are redeliveries of one record and are identical.
 A client retry is the same report sent again under a new msg_id: equal in
 every column but msg_id and arrival_ts.  Both inflate counts downstream.
-Every operator here is a partial (map-side) aggregate, so even a record
-repeated a great many times is reduced inside each task before the shuffle.
+Every operator here but :func:`deduplicated_log` is a partial (map-side)
+aggregate, so even a record repeated a great many times is reduced inside each
+task before the shuffle.
 """
 
 from __future__ import annotations
@@ -50,8 +51,10 @@ def deduplicated_log(log: DataFrame) -> DataFrame:
     """The log without redeliveries and retries: the smallest msg_id of each report.
 
     Kept rows are unchanged, nulls included; msg_id is unique in the output.
+    Few reports are repeated, so grouping them before the shuffle would only
+    sort whole files in memory.
     """
-    groups = (log.groupBy(*REPORT_COLUMNS)
+    groups = (log.repartition(*REPORT_COLUMNS).groupBy(*REPORT_COLUMNS)
               .agg(F.min(F.struct("msg_id", "arrival_ts")).alias("_first")))
     return groups.select(F.col("_first.msg_id").alias("msg_id"), "ts",
                          F.col("_first.arrival_ts").alias("arrival_ts"),

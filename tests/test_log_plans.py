@@ -4,6 +4,8 @@ from collections import Counter
 
 import pytest
 
+from countersign.operators.log_quality import deduplicated_log
+from countersign.plans import inputs
 from countersign.plans import log_plans as P
 from tests.conftest import assert_same_rows, duck_rows, spark_rows
 
@@ -29,6 +31,12 @@ def test_matches_sql(spark, request, which, job, sql):
     assert_same_rows(job(spark, folder), folder, sql)
 
 
+def test_deduplication_sorts_no_whole_files(spark, small):
+    plan = deduplicated_log(inputs.log(spark, small))._jdf.queryExecution().executedPlan().toString()
+    before, after = plan.rsplit("Exchange", 1)  # operators are listed from the last to the first
+    assert "Aggregate" in before and "Aggregate" not in after and "Sort" not in after
+
+
 @pytest.mark.parametrize("which", ["medium", "odd"])
 def test_distinct_estimates_within_five_percent(spark, request, which):
     folder = request.getfixturevalue(which)
