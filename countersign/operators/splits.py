@@ -17,6 +17,8 @@ from countersign.operators.log_quality import distinct_records
 
 #: Hours are dealt into so many blocks; the first half of them gives one coarse sum, the second half the other.
 BLOCKS = 16
+#: Candidates are compared by so many sums each before their hours are.
+FINE_BLOCKS = 256
 SERIES = ["cluster_id", "group_id", "topic"]
 
 
@@ -85,6 +87,24 @@ def split_candidates(flows: DataFrame) -> DataFrame:
         (F.col("smaller") != F.col("topic")) & ordered & (10 * off <= F.col("total"))).select(*SERIES, "total", "larger", "smaller")
 
 
+def closer_candidates(candidates: DataFrame, flows: DataFrame) -> DataFrame:
+    """The candidates that still fit when every 256th hour makes a block.
+
+    Steady topics often fit by a few sums and fail by the hour.  One row for
+    each of them is compared here, where comparing hours takes hundreds.
+    """
+    sums = flows.groupBy(*SERIES, F.pmod("hour", F.lit(FINE_BLOCKS)).cast("int").alias("block")).agg(F.sum("records").alias("records"))
+    held = sums.groupBy(*SERIES).agg(F.map_from_entries(F.collect_list(F.struct("block", "records"))).alias("held"))
+    blocks = F.transform(F.sequence(F.lit(0), F.lit(FINE_BLOCKS - 1)), lambda b: F.coalesce(F.try_element_at("held", b), F.lit(0)))
+    series = held.select(*SERIES, blocks.alias("blocks")).checkpoint()
+    outputs = series.where("group_id = ''").drop("group_id")
+    left = candidates.join(series, SERIES).withColumnRenamed("blocks", "left")
+    for side in ("larger", "smaller"):
+        left = left.join(outputs.withColumnRenamed("topic", side), ["cluster_id", side]).withColumn(
+            "left", F.zip_with("left", "blocks", lambda a, b: a - b)).drop("blocks")
+    return left.where(10 * _sum(F.transform("left", F.abs)) <= F.col("total")).select(*candidates.columns)
+
+
 def split_suggestions(log: DataFrame) -> DataFrame:
     """One ready monitor for each consumer group on a topic and pair of topics that may be its split.
 
@@ -93,7 +113,7 @@ def split_suggestions(log: DataFrame) -> DataFrame:
     output alone comes that close.  Topic names play no part.
     """
     flows = hourly_flows(log).checkpoint()
-    found = split_candidates(flows).checkpoint()
+    found = closer_candidates(split_candidates(flows), flows).checkpoint()
     sides = F.array(*(F.struct(group.alias("group_id"), F.col(topic).alias("topic"), F.lit(sign).alias("sign"))
                       for group, topic, sign in ((F.col("group_id"), "topic", 1), (F.lit(""), "larger", -1), (F.lit(""), "smaller", -1))))
     triple = [F.col(c).alias(f"of_{c}") for c in ("group_id", "topic")]

@@ -42,5 +42,15 @@ def test_splits_under_unrelated_names_and_near_the_limits(spark, tmp_path):
     assert_same_rows(found, str(tmp_path), P.SPLIT_SUGGESTIONS_SQL)
 
 
+def test_candidates_that_fit_by_the_day_only_are_dropped_early(spark):
+    # Made-up volumes: one app writes what it reads in the same hour, the other an hour later.
+    flows = [("c", group, topic, hour + late, n) for hour in range(0, 300, 2) for k, late in (("a", 0), ("b", 1))
+             for group, topic, n, late in (("g", f"{k}-in", 100, 0), ("", f"{k}-1", 60, late), ("", f"{k}-2", 40, late))]
+    flows = spark.createDataFrame(flows, "cluster_id string, group_id string, topic string, hour long, records long")
+    triples = [("c", "g", f"{k}-in", 15000, f"{k}-1", f"{k}-2") for k in "ab"]
+    triples = spark.createDataFrame(triples, "cluster_id string, group_id string, topic string, total long, larger string, smaller string")
+    assert [r.topic for r in splits.closer_candidates(triples, flows).collect()] == ["a-in"]
+
+
 def test_an_empty_log(spark):
     assert splits.split_suggestions(spark.createDataFrame([], LOG_SCHEMA)).collect() == []
