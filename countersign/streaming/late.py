@@ -9,18 +9,25 @@ leaves out the late rows.  What is left never falls behind Spark's watermark.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from countersign.functions.broadcast import bounded_broadcast
 from countersign.streaming.runner import read_batches, run_available, write_batch
 
 COUNTS = T.StructType([T.StructField(c, T.LongType()) for c in ("batch_id", "rows_read", "dropped_rows", "newest")])
 LATE = T.StructType([T.StructField("late_id", T.LongType())])
 
 
+#: So many late ids are sent to every task; beyond that, the job's input is shuffled to meet them.
+MAX_LATE_IDS = 2_000_000
+#: Ids are cut into about so many ranges of equal width.
+RANGES = 10_000
+
+
 def newest_before(rows: DataFrame) -> DataFrame:
-    """``rows`` (``id``, ``ts``) with ``seen``, the newest time in microseconds among rows with a smaller id.
+    """``rows`` (``id``, ``ts`` and others) with ``seen``, the newest time in microseconds among rows with a smaller id.
 
     Ids are cut into ranges.  Each range starts from the newest time of those
     before it, so no task sees more than its own range.
@@ -30,7 +37,40 @@ def newest_before(rows: DataFrame) -> DataFrame:
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
     starts = rows.groupBy("part").agg(F.max(micros).alias("top")).select("part", F.max("top").over(before).alias("top"))
     smaller = Window.partitionBy("part").orderBy("id").rangeBetween(Window.unboundedPreceding, -1)
-    return rows.join(F.broadcast(starts), "part").select("id", "ts", F.greatest("top", F.max(micros).over(smaller)).alias("seen"))
+    return rows.join(F.broadcast(starts), "part").withColumn("seen", F.greatest("top", F.max(micros).over(smaller))).drop("part", "top")
+
+
+def id_ranges(rows: DataFrame, width: int, earlier: int | None) -> DataFrame:
+    """Each range of ids with its number of rows, ``oldest`` and ``newest`` time, and ``start``, the newest time before it.
+
+    ``earlier`` is the newest time before all ``rows``.  Times are in microseconds.
+    """
+    micros, before = F.unix_micros("ts"), Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = rows.groupBy(F.expr(f"id div {width}").alias("range")).agg(
+        F.count("*").alias("n_rows"), F.min(micros).alias("oldest"), F.max(micros).alias("newest"))
+    return ranges.withColumn("start", F.greatest(F.max("newest").over(before), F.lit(earlier).cast("long")))
+
+
+def late_rows_of(rows: DataFrame, ranges: DataFrame, width: int, watermark: str) -> DataFrame:
+    """The ``id`` of each late row.
+
+    The times of its range settle nearly every row.  Rows are put in order only
+    in ranges with a row that is late or not by its place in the range.
+    """
+    def late(seen: Column, ts: Column) -> Column:
+        return F.coalesce(F.timestamp_micros(seen) > ts + F.expr(f"INTERVAL {watermark}"), F.lit(False))
+
+    start, newest = F.col("start"), F.greatest("start", "newest")
+    rows = rows.withColumn("range", F.expr(f"id div {width}"))
+    held = ranges.where(late(newest, F.timestamp_micros("oldest"))).select("range", "start", "newest")
+    found = rows.join(F.broadcast(held), "range").where(late(newest, F.col("ts"))).select(
+        "id", "range", late(start, F.col("ts")).alias("settled")).checkpoint()
+    unclear = held.join(found.where("NOT settled").select("range").distinct(), "range").select("range", "start")
+    if unclear.isEmpty():
+        return found.select("id")
+    placed = newest_before(rows.join(F.broadcast(unclear), "range"))
+    placed = placed.where(late(F.greatest("start", "seen"), F.col("ts")) & ~late(start, F.col("ts")))
+    return found.where("settled").select("id").unionByName(placed.select("id"))
 
 
 def without_late_rows(spark: SparkSession, stream: DataFrame, id_col: str, work: str, watermark: str) -> DataFrame:
@@ -45,15 +85,18 @@ def without_late_rows(spark: SparkSession, stream: DataFrame, id_col: str, work:
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         earlier = read_batches(spark, counts, schema=COUNTS).where(F.col("batch_id") < batch_id).agg(F.max("newest")).first()[0]
-        rows = newest_before(batch.select(F.col(id_col).alias("id"), "ts"))
-        seen = F.timestamp_micros(F.greatest("seen", F.lit(earlier).cast("long")))
-        rows = rows.withColumn("late", F.coalesce(seen > F.col("ts") + F.expr(f"INTERVAL {watermark}"), F.lit(False))).checkpoint()
-        write_batch(rows.where("late").select(F.col("id").alias("late_id")).distinct(), late_rows, batch_id)
-        write_batch(rows.agg(F.lit(batch_id).cast("long").alias("batch_id"), F.count("*").alias("rows_read"), F.count_if("late").alias("dropped_rows"),
-                             F.greatest(F.max(F.unix_micros("ts")), F.lit(earlier).cast("long")).alias("newest")), counts, batch_id)
+        rows = batch.select(F.col(id_col).alias("id"), "ts")
+        least, most = rows.agg(F.min("id"), F.max("id")).first()
+        width = ((most or 0) - (least or 0)) // RANGES + 1
+        ranges = id_ranges(rows, width, earlier).checkpoint()
+        late = late_rows_of(rows, ranges, width, watermark).checkpoint()
+        write_batch(late.select(F.col("id").alias("late_id")).distinct(), late_rows, batch_id)
+        write_batch(ranges.agg(F.lit(batch_id).cast("long").alias("batch_id"), F.coalesce(F.sum("n_rows"), F.lit(0)).alias("rows_read"),
+                               F.lit(late.count()).cast("long").alias("dropped_rows"),
+                               F.greatest(F.max("newest"), F.lit(earlier).cast("long")).alias("newest")), counts, batch_id)
 
     run_available(stream.select(id_col, "ts").writeStream.foreachBatch(per_batch), f"{work}/late-checkpoint", bounded=True)
-    late = read_batches(spark, late_rows, schema=LATE)
+    late = bounded_broadcast(read_batches(spark, late_rows, schema=LATE), MAX_LATE_IDS)
     return stream.join(late, stream[id_col] == late["late_id"], "left_anti")
 
 
