@@ -23,7 +23,7 @@ LATE = T.StructType([T.StructField("late_id", T.LongType())])
 #: So many late ids are sent to every task; beyond that, the job's input is shuffled to meet them.
 MAX_LATE_IDS = 2_000_000
 #: Ids are cut into about so many ranges of equal width.
-RANGES = 10_000
+RANGES = 100_000
 
 
 def newest_before(rows: DataFrame) -> DataFrame:
