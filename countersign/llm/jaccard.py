@@ -4,8 +4,8 @@ Shingles have one global order: rare before frequent, then by hash.  Two sets
 similar enough share a shingle among the first of both, their index prefixes.
 Documents whose sets have equal sizes and agree in all but the last shingles are
 certainly similar; they form a group and are indexed once.  Groups that share
-index shingles are filtered by size and by how many they share; what passes is
-expanded to its members and verified on their texts.
+index shingles are filtered by size and by how many they can share; what passes
+is expanded to its members and verified on their texts.
 
 Of the groups that share a shingle, each is first compared with a few chosen
 ones only, in several turns.  Then those still in different components are
@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from countersign.llm.components import connected_components
 from countersign.llm.hashing import find_words, prefix_sums, run_hashes, span_hashes, word_hashes
@@ -40,6 +41,8 @@ SHINGLE_BYTES, GROUP_BYTES = 6, 8
 LONG_LIST = 16
 #: Turns in which groups are compared with chosen ones, and how many each list chooses in a turn.
 TURNS, CHOSEN = 2, 4
+#: Earlier shingles of a group that each of its index entries names.
+EARLIER = 8
 
 
 class Similarity(NamedTuple):
@@ -209,11 +212,16 @@ def _may_link(one: Column | dict[str, Column], other: Column, percent: int) -> C
     """Whether two groups can be similar if this shingle is the first that they share.
 
     Sizes must be close, and from the shingle's place on, both need enough
-    shingles left.  Every similar pair passes at its first common shingle.
+    shingles left and enough index shingles that other groups have too: similar
+    sets of equal sizes have a tenth of their shingles in both indexes, others
+    fewer.  Every similar pair passes at its first common shingle.
     """
+    small, large = F.least(one["size"], other["size"]), F.greatest(one["size"], other["size"])
     left = F.least(one["size"] - one["place"], other["size"] - other["place"])
-    return ((100 * F.least(one["size"], other["size"]) >= percent * F.greatest(one["size"], other["size"]))
-            & ((100 + percent) * left >= percent * (one["size"] + other["size"])))
+    shared = F.least(one["shared"], other["shared"])
+    return ((100 * small >= percent * large) & ((100 + percent) * left >= percent * (small + large))
+            # One in a hundred may be missing, since a set's shingles with equal keys have one entry.
+            & (101 * (100 + percent) * shared >= percent * (100 * small - percent * large)))
 
 
 def _verified(pairs: DataFrame, members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -241,13 +249,19 @@ def _verified(pairs: DataFrame, members: DataFrame, texts: DataFrame, similarity
 
 
 def _in_components(postings: DataFrame, components: DataFrame | None) -> DataFrame:
-    """The index with the ``component`` of each group, without lists that lie in one component."""
+    """The index with the ``component`` of each group, without lists that lie in one component.
+
+    Each entry also tells how many entries its group has from there on
+    (``shared``), and the shingles of the last few before it (``earlier``).
+    """
+    backwards = Window.partitionBy("group").orderBy(F.desc("place"), "shingle")
+    context = {"shared": F.row_number().over(backwards).cast("long"), "earlier": F.collect_list("shingle").over(backwards.rowsBetween(1, EARLIER))}
     if components is None:
-        return postings.withColumn("component", F.col("group"))
-    known = postings.drop("component").join(components.withColumnRenamed("node", "group"), "group", "left")
+        return stored(postings.withColumn("component", F.col("group")).withColumns(context), "open-entries")
+    known = postings.drop("component", *context).join(components.withColumnRenamed("node", "group"), "group", "left")
     known = stored(known.withColumn("component", F.coalesce("component", "group")), "list-components")
     several = known.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    return stored(known.join(stored(several.select("shingle"), "open-lists"), "shingle"), "open-entries")
+    return stored(known.join(stored(several.select("shingle"), "open-lists"), "shingle").withColumns(context), "open-entries")
 
 
 def _with_chosen(entries: DataFrame, turn: int, percent: int) -> DataFrame:
@@ -256,10 +270,10 @@ def _with_chosen(entries: DataFrame, turn: int, percent: int) -> DataFrame:
     A list prefers groups that have the shingle early: few of their shingles are
     rare, so they resemble the most others.
     """
-    group = F.struct("group", "component", "size", "place")
+    group = F.struct("group", "component", "size", "place", "shared")
     least = [F.min_by(group, F.struct(F.col("place") * (512 + F.pmod(F.xxhash64("group", F.lit(CHOSEN * turn + k)), F.lit(512))), "group")) for k in range(CHOSEN)]
     chosen = stored(entries.groupBy("shingle").agg(F.array_distinct(F.array(*least)).alias("chosen")), "chosen-groups")
-    own = {c: F.col(c) for c in ("size", "place")}
+    own = {c: F.col(c) for c in ("size", "place", "shared")}
     others = F.filter("chosen", lambda c: (c["component"] != F.col("component")) & _may_link(own, c, percent))
     pairs = entries.join(chosen, "shingle").withColumn("other", F.explode(others))
     return pairs.select(F.greatest("group", "other.group").alias("a"), F.least("group", "other.group").alias("b")).distinct()
@@ -269,14 +283,16 @@ def _between_components(entries: DataFrame, percent: int) -> DataFrame:
     """All pairs of groups in one list but in different components.
 
     One group of each pair lies outside the component that holds most of the list.
+    Where both name a common shingle before this one, its list has the pair already.
     """
     most = (entries.groupBy("shingle", "component").count().groupBy("shingle")
             .agg(F.max_by("component", F.struct("count", "component")).alias("main")))
     entries = entries.join(stored(most, "main-components"), "shingle")
-    one, other = (F.struct("group", "component", "size", "place").alias(side) for side in ("one", "other"))
+    one, other = (F.struct("group", "component", "size", "place", "shared", "earlier").alias(side) for side in ("one", "other"))
     outside, inside = entries.where("component <> main").select("shingle", one), entries.select("shingle", "main", other)
     once = (F.col("other.component") == F.col("main")) | (F.col("one.group") > F.col("other.group"))
-    pairs = outside.join(inside, "shingle").where((F.col("one.component") != F.col("other.component")) & once & _may_link(F.col("one"), F.col("other"), percent))
+    first = ~F.arrays_overlap("one.earlier", "other.earlier")
+    pairs = outside.join(inside, "shingle").where((F.col("one.component") != F.col("other.component")) & once & _may_link(F.col("one"), F.col("other"), percent) & first)
     return pairs.select(F.greatest("one.group", "other.group").alias("a"), F.least("one.group", "other.group").alias("b")).distinct()
 
 
