@@ -7,31 +7,39 @@ Pieces then find their place by their rank among those of their length.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import zlib
 from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from countersign.llm.tables import slices, stored
 
 #: Pieces of one length are ranked in this many parts, so that no length has to fit into one task.
 PARTS = 256
-#: Words whose tokens a worker remembers, about; they take some 150 bytes each.
+#: Words, and as many parts of words, whose tokens a worker remembers, about; they take some 150 bytes each.
 KNOWN_WORDS = 1 << 18
 #: Length and rank in one number: there are fewer pieces of one length than this.
 _LENGTH = 1 << 48
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
+#: Words given to the tokenizer at once; its results take some 1000 bytes each.
+AT_ONCE = 1 << 11
+#: How tokenizers prepare text that compose and lower-case it, then cut it into short endings, runs of letters, digits and the rest.
+_LOWER = ["NFC", "Replace", "Lowercase"]
+_CUT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: Words that are cut alike here: ASCII and Latin-1 letters, without the "<" that special tokens begin with.
+_PLAIN = "^[!-;=-~À-ÖØ-öø-ÿ]+$"
 
 
 class Lengths:
@@ -142,30 +150,83 @@ def places(patterns: list[tuple[tuple[int, ...], int]]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["length", "first", "last", "sequence", "offset"])
 
 
-@cache
-def _tokenizer(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    """The tokenizer and the ids of words that this process has met.
+class Known(NamedTuple):
+    """A tokenizer and the ids of words that this process has met; the same for parts of words, if they can be tokenized alone."""
 
-    Each task has one core, so the tokenizer starts no threads of its own.
-    """
+    tokenizer: Tokenizer
+    words: dict[str, bytes]
+    part_tokenizer: Tokenizer | None
+    parts: dict[str, bytes]
+
+
+@cache
+def _known(path: str) -> Known:
+    """Each task has one core, so the tokenizer starts no threads of its own."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_file(path), {}
+    tokenizer, parts = Tokenizer.from_file(path), None
+    if _cuts_parts(path):
+        parts = Tokenizer(tokenizer.model)
+        parts.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    return Known(tokenizer, {}, parts, {})
+
+
+def _cuts_parts(path: str) -> bool:
+    """Whether a tokenizer lower-cases words, cuts them by :data:`_CUT` and tokenizes each part by itself."""
+    with open(path, encoding="utf-8") as file:
+        held = json.load(file)
+    lower, cut = held["normalizer"] or {}, (held["pre_tokenizer"] or {}).get("pretokenizers", [])
+    return ([n["type"] for n in lower.get("normalizers", [])] == _LOWER and [c["type"] for c in cut] == ["Split", "ByteLevel"]
+            and cut[0]["pattern"] == {"Regex": _CUT} and cut[0]["behavior"] == "Removed" and cut[0]["invert"]
+            and not cut[1]["add_prefix_space"] and not cut[1]["use_regex"] and not held["post_processor"]
+            and all(t["content"].startswith("<") for t in held["added_tokens"]))
+
+
+def _looked_up(words: pa.Array, tokenizer: Tokenizer, known: dict[str, bytes]) -> pa.ListArray:
+    """The ids of each word; new ones are tokenized."""
+    held = words.to_pylist()
+    if len(known) > KNOWN_WORDS:
+        known.clear()
+    new = [w for w in held if w not in known]
+    for at in range(0, len(new), AT_ONCE):
+        some = new[at: at + AT_ONCE]
+        for word, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+            known[word] = array("I", found.ids).tobytes()
+    ids = [known[w] for w in held]
+    first = np.cumsum([0, *map(len, ids)]) // 4
+    return pa.LargeListArray.from_arrays(first, np.frombuffer(b"".join(ids), np.uint32))
 
 
-def tokenized(texts: list[str | None], path: str) -> list[np.ndarray]:
+def _joined(places: tuple[np.ndarray, np.ndarray], ids: pa.LargeListArray) -> pa.LargeListArray:
+    """The ids of each text, given those of the distinct words and the ``places`` from :func:`_distinct`."""
+    at, first = places
+    sizes = np.append(0, np.cumsum(pc.list_value_length(ids).to_numpy()[at]))
+    return pa.LargeListArray.from_arrays(sizes[first], ids.take(pa.array(at)).flatten())
+
+
+def _distinct(texts: pa.Array) -> tuple[pa.Array, tuple[np.ndarray, np.ndarray]]:
+    """The distinct words of some texts; for all words their places among those, and where each text's begin."""
+    split = pc.ascii_split_whitespace(texts)
+    words = split.flatten().dictionary_encode()
+    return words.dictionary, (words.indices.to_numpy(), np.append(0, np.cumsum(pc.list_value_length(split).to_numpy())))
+
+
+def tokenized(texts: pa.Array, path: str) -> list[np.ndarray]:
     """Token ids of each text, for tokenizers whose tokens never span or hold white space.
 
-    Words, with whatever is attached to them, are tokenized once and looked up
-    from then on.
+    Each distinct word, with whatever is attached to it, is looked up once.
+    Many new words consist of known parts, such as a word with other punctuation
+    or capitals; where the tokenizer allows it, only new parts are tokenized.
     """
-    tokenizer, known = _tokenizer(path)
-    words = [_WORD.findall(t or "") for t in texts]
-    if len(known) > KNOWN_WORDS:
-        known.clear()
-    new = [w for w in set().union(*words) if w not in known]
-    for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-        known[word] = array("I", found.ids).tobytes()
-    return [np.frombuffer(b"".join([known[w] for w in held]), np.uint32) for held in words]
+    known = _known(path)
+    words, places = _distinct(texts.fill_null("").cast(pa.large_string()))
+    plain = pc.match_substring_regex(words, _PLAIN) if known.part_tokenizer else pa.array(np.zeros(len(words), bool))
+    parts, part_places = _distinct(pc.replace_substring_regex(pc.utf8_lower(words.filter(plain)), _CUT, r"\0 "))
+    by_parts = _joined(part_places, _looked_up(parts, known.part_tokenizer or known.tokenizer, known.parts))
+    others = _looked_up(words.filter(pc.invert(plain)), known.tokenizer, known.words)
+    whole = ~plain.to_numpy(zero_copy_only=False)
+    order = np.where(whole, len(by_parts) + np.cumsum(whole), np.cumsum(~whole)) - 1
+    found = _joined(places, pa.concat_arrays([by_parts, others]).take(pa.array(order)))
+    return np.split(found.values.to_numpy(), found.offsets.to_numpy()[1:-1])
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, size: int, end_id: int, keep_ids: bool = False) -> DataFrame:
@@ -178,7 +239,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, size: int, end_id: int, kee
         for batch in batches:
             for rows in slices(batch):
                 found = []
-                for doc, ids in zip(rows.column("doc_id").to_pylist(), tokenized(rows.column("text").to_pylist(), tokenizer_path)):
+                for doc, ids in zip(rows.column("doc_id").to_pylist(), tokenized(rows.column("text"), tokenizer_path)):
                     ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                     for k, at in enumerate(range(0, len(ids), size)):
                         part = ids[at: at + size].tobytes()

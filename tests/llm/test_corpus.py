@@ -10,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -155,6 +156,29 @@ def test_similar_documents(docs, rows):
     assert set(kept) == {r[0] for r, c in zip(rows, component) if r[0] == c}
 
 
+def test_similar_documents_near_the_limit(spark):
+    """Made-up word lists of 100 to 400 words; each second one changes or lacks about as many as a similar text may."""
+    rng = random.Random(8)
+    texts = []
+    for i in range(120):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(rng.randint(100, 400))]
+        changed = [*words]
+        for at in rng.sample(range(len(words)), round(len(words) * rng.uniform(0.01, 0.04) * (i % 2))):
+            changed[at] = "changed"
+        texts += [" ".join(words), " ".join(changed[: round(len(words) * rng.uniform(0.72, 1 if i % 2 else 0.78))])]
+    sets = [{tuple(t.split()[i: i + 5]) for i in range(len(t.split()) - 4)} for t in texts]
+    linked = [100 * len(a & b) >= 75 * len(a | b) for a, b in zip(sets[::2], sets[1::2])]
+    found = {r.doc_id: r.component_id for r in jaccard.similar_documents(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()}
+    assert [found[2 * i + 1] == 2 * i for i in range(120)] == linked and 20 < sum(linked) < 100
+
+
+def test_only_groups_that_share_enough_are_compared(spark):
+    """Groups 1 and 2 share one shingle of 1000, groups 3 and 4 share 150 of them."""
+    entries = [(0, 1, 0, 1000), (0, 2, 0, 1000)] + [(1 + i, group, i, 1000) for i in range(150) for group in (3, 4)]
+    index = jaccard._in_components(spark.createDataFrame(entries, "shingle long, group long, place long, size long"), None)
+    assert [tuple(r) for r in jaccard._between_components(index, 75).collect()] == [(4, 3)]
+
+
 def test_equal_documents(docs, rows):
     groups = defaultdict(list)
     for doc_id, text, *_ in rows:
@@ -273,6 +297,20 @@ def test_pipeline_returns_the_token_ids(spark, docs, rows):
     assert Counter((r.doc_id, bytes(r.ids)) for r in found) == want
 
 
+def test_tokens_of_words_with_known_parts(rows):
+    """Made-up words of characters that are easily cut, composed or lower-cased in another way, and a special token."""
+    rng = random.Random(4)
+    pool = [*"abcSTé'\"<|>.,-_19 \n\t\x1c\x85\xa0ßÀ×÷ªº²½µſİΣσςКа漢\u0301\u2028\u212a", "'s", "'LL", "<|endoftext|>", " the", " don't"]
+    texts = ["".join(rng.choices(pool, k=rng.randint(0, 60))) for _ in range(3000)] + [t for _, t, *_ in rows]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    want = Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)
+    assert [ids.tolist() for ids in packing.tokenized(pa.array(texts), path)] == [e.ids for e in want]
+    packing._known.cache_clear()
+    packing.tokenized(pa.array(["Known words, (words) KNOWN!", "known, words!"]), path)
+    known = packing._known(path)
+    assert not known.words and {p for p in known.parts if p.isalpha()} == {"known", "words"}
+
+
 def test_packing_plans_use_every_piece_once():
     rng = np.random.default_rng(2)
     for _ in range(40):
