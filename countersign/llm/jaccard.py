@@ -28,10 +28,12 @@ from pyspark.sql.window import Window
 
 from countersign.llm.components import connected_components
 from countersign.llm.hashing import find_words, prefix_sums, run_hashes, span_hashes, word_hashes
-from countersign.llm.tables import few, slices, stored, text_bytes
+from countersign.llm.tables import few, slices, small_batches, stored, text_bytes
 
 #: Shingles that the global order puts last, at most; any choice gives the same result.
 FREQUENT = 1 << 20
+#: Text bytes whose shingles are found at once; each takes some 50 bytes meanwhile.
+TEXT_BYTES = 1 << 18
 #: Shingles that a task gathers before it sends them on; it holds several copies.
 HELD = 1 << 18
 #: Shingles in the index have keys of so many bytes; equal ones by chance only add candidates.
@@ -101,7 +103,7 @@ def frequent_shingles(docs: DataFrame, words: int) -> np.ndarray:
             return pa.RecordBatch.from_arrays([pa.array(values[seen].view(np.int64)), pa.array(times[seen])], names=["shingle", "n"])
 
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, most=TEXT_BYTES):
                 held.append(shingles(part.column("text"), words).value)
                 if sum(map(len, held)) > HELD:
                     yield often()
@@ -110,7 +112,8 @@ def frequent_shingles(docs: DataFrame, words: int) -> np.ndarray:
             yield often()
 
     counted = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = counted.orderBy(F.desc("n"), "shingle").limit(FREQUENT).select("shingle").toArrow()
+    with small_batches(docs.sparkSession):
+        top = counted.orderBy(F.desc("n"), "shingle").limit(FREQUENT).select("shingle").toArrow()
     return np.sort(top["shingle"].to_numpy().view(np.uint64))
 
 
@@ -130,7 +133,7 @@ def _sets(docs: DataFrame, similarity: Similarity, frequent: Broadcast) -> DataF
     """``doc_id``, ``key`` (of the row), ``size``, ``whole`` (key of the set) and ``group``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch):
+            for rows in slices(batch, most=TEXT_BYTES):
                 found = shingles(rows.column("text"), similarity.words, frequent.value)
                 whole, group = _groups(found, similarity)
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("key"), pa.array(np.diff(found.first)),
@@ -178,7 +181,7 @@ def _postings(docs: DataFrame, similarity: Similarity, frequent: Broadcast, part
                                                pa.array([place[r].astype(np.uint32).tobytes() for r in runs], pa.binary())], names=["part", "shingles", "groups", "places"])
 
         for batch in batches:
-            for rows in slices(batch):
+            for rows in slices(batch, most=TEXT_BYTES):
                 found = shingles(rows.column("text"), similarity.words, frequent.value)
                 sizes = np.diff(found.first)
                 place = np.arange(len(found.row)) - found.first[found.row]
@@ -236,7 +239,7 @@ def _verified(pairs: DataFrame, members: DataFrame, texts: DataFrame, similarity
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch, "text_a"):
+            for rows in slices(batch, "text_a", TEXT_BYTES):
                 one, other = (shingles(rows.column(c), similarity.words) for c in ("text_a", "text_b"))
                 row, value = np.concatenate([one.row, other.row]), np.concatenate([one.value, other.value])
                 order = np.lexsort((value, row))

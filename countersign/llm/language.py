@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countersign.llm.tables import free_name, slices, with_text_values
+from countersign.llm.tables import free_name, slices, small_batches, with_text_values
 
 BUCKETS = 1 << 16
 ORDERS = (2, 3)
@@ -74,8 +74,9 @@ def train(labelled: DataFrame, rows_per_language: int = 5000) -> LanguageModel:
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(held)), pa.array(held), pa.array(found[held])],
                                              names=["lang", "bucket", "n"])
 
-    counted = (sample.mapInArrow(count, "lang string, bucket long, n long")
-               .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
+    with small_batches(labelled.sparkSession):
+        counted = (sample.mapInArrow(count, "lang string, bucket long, n long")
+                   .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
     counts = np.zeros((len(languages), BUCKETS))
     counts[counted["lang"].map({x: i for i, x in enumerate(languages)}).to_numpy(int), counted["bucket"].to_numpy(int)] = counted["n"]
     smoothed = counts + 0.5

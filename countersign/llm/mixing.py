@@ -13,7 +13,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -121,24 +122,30 @@ def _in_blocks(rows: DataFrame, folds: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(folds), F.col("source").eqNullSafe(F.col("named"))).withColumn("block", cell.cast("int")).drop("named", "folds")
 
 
+def _table(spark: SparkSession, rows: list[tuple], **types: pa.DataType) -> DataFrame:
+    """A small table from Arrow columns, which executors read without starting Python."""
+    columns = list(zip(*rows)) or [()] * len(types)
+    return spark.createDataFrame(pa.table([pa.array(c, t) for c, t in zip(columns, types.values())], names=list(types)))
+
+
 def _planned(sized: DataFrame, weights: tuple[float, ...], most: float, shard_words: int, seed: int) -> tuple[DataFrame, DataFrame]:
     """The number of blocks of each source, and the plan of each block."""
     spark, name = sized.sparkSession, lambda s: s if isinstance(s, str) else None
     own = sized.groupBy("source").agg(F.sum("size").alias("words")).toPandas()
     share = BLOCKS / max(1, own["words"].sum())
-    folds = spark.createDataFrame([(name(s), max(1, int(w * share))) for s, w in zip(own["source"], own["words"])], "named string, folds int")
+    folds = _table(spark, [(name(s), max(1, int(w * share))) for s, w in zip(own["source"], own["words"])], named=pa.string(), folds=pa.int32())
     sized = _in_blocks(sized, folds)
     plan = plan_mix(sized.groupBy("source", "block").agg(F.sum("size").alias("words")).toPandas(), weights, most, shard_words, seed)
     figures = {name(s): (int(size), float(target)) for s, size, target in plan.sources.itertuples(index=False)}
     rows = [(name(b.source), int(b.block), int(b.passes), float(b.part), int(b.words), b.shards, *figures[name(b.source)])
             for b in plan.blocks.itertuples(index=False)]
-    blocks = spark.createDataFrame(rows, "from_source string, from_block int, passes int, part double, words long,"
-                                         " shards array<int>, source_size long, target double")
+    blocks = _table(spark, rows, from_source=pa.string(), from_block=pa.int32(), passes=pa.int32(), part=pa.float64(), words=pa.int64(),
+                    shards=pa.list_(pa.int32()), source_size=pa.int64(), target=pa.float64())
     split = blocks.where("part > 0 AND part < words").select("from_source", "from_block", "part")
     running = F.sum("size").over(Window.partitionBy("source", "block").orderBy(_turn()))
     last = (sized.join(F.broadcast(split), _same_block()).withColumn("turn", _turn()).withColumn("running", running)
             .where("running - size / 2 <= part").groupBy("from_source", "from_block").agg(F.max("turn").alias("last")).collect())
-    ends = spark.createDataFrame([tuple(r) for r in last], "s string, b int, last long")
+    ends = _table(spark, [tuple(r) for r in last], s=pa.string(), b=pa.int32(), last=pa.int64())
     whole = F.when(F.col("part") >= F.col("words"), F.lit((1 << 63) - 1)).otherwise(F.col("last"))
     return folds, (blocks.join(F.broadcast(ends), F.col("from_source").eqNullSafe(F.col("s")) & (F.col("from_block") == F.col("b")), "left")
                    .withColumn("last", F.when(F.col("part") > 0, whole)).drop("s", "b", "part", "words"))

@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from countersign.llm import byte_repeats, exact, hosts, jaccard, language, lines, mixing, packing, passages, quality
 from countersign.llm.hashing import find_words, word_hashes
+from countersign.llm.tables import BATCH_BYTES, stored
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, score string"
@@ -222,6 +223,18 @@ def test_host_rules(spark):
     assert tuple(found[42])[1:6] == (4, 7, 3, 1, 0) and found[41].n_words == 0
 
 
+def test_python_gets_long_texts_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["bytes"])
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before, long = spark.conf.get(setting), spark.range(0, 300, 1, 1).selectExpr("repeat('made up ', 10000) AS text")
+    found = [r["bytes"] for r in stored(long.mapInArrow(sizes, "bytes long"), "batch-sizes").collect()]
+    assert sum(found) >= 300 * 80_000 and max(found) < BATCH_BYTES + 200_000
+    assert spark.conf.get(setting) == before
+
+
 def test_mix_meets_its_targets(docs, rows):
     found = mixing.mix(docs, shard_words=500).collect()
     again = mixing.mix(docs.repartition(7), shard_words=500).collect()
